@@ -1,0 +1,25 @@
+"""Every batch query with reference SQL returns the same rows as DuckDB."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from metricgate.plans import jobs
+from metricgate.plans.reference import available
+from tests.helpers import assert_matches_reference
+
+# Queries whose rows are compared at sf0.01 as well as on the odd tables.
+MEDIUM = {"kpi_monthly", "quality_report", "stage_deduplicate"}
+
+
+@pytest.mark.parametrize("name", available())
+def test_odd_tables_match_reference(spark, data_root, name):
+    tables = os.path.join(data_root, "odd")
+    assert_matches_reference(getattr(jobs, name)(spark, tables), name, tables)
+
+
+@pytest.mark.parametrize("name", sorted(MEDIUM & set(available())))
+def test_medium_tables_match_reference(spark, medium_dir, name):
+    assert_matches_reference(getattr(jobs, name)(spark, medium_dir), name, medium_dir)
