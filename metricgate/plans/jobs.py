@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricgate.operators import measures, staging
+from metricgate.operators import measures, quality, reports, security, staging
 from metricgate.session import work_dir
-from metricgate.sources.tables import read_sales, read_targets, replace_table
+from metricgate.sources.tables import read_access, read_sales, read_targets, replace_table
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +98,164 @@ def measures_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
 def measures_grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven measures over everything, with the whole target table's total."""
     return measures.measures_by(_staged(spark, tables_dir), read_targets(spark, tables_dir), [])
+
+
+# --- quality -----------------------------------------------------------------
+
+def _one_check(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    check = next(c for c in quality.QUALITY_CHECKS if c.name == name)
+    raw = read_sales(spark, tables_dir)
+    report = quality.quality_report(raw, staging.stage_deduplicate(raw),
+                                    read_targets(spark, tables_dir), [check])
+    return report.drop("ordinal")
+
+
+def check_missing_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning: raw rows without an order date."""
+    return _one_check(spark, tables_dir, "raw: missing OrderDate")
+
+
+def check_raw_negative_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning: raw rows with negative Revenue."""
+    return _one_check(spark, tables_dir, "raw: negative Revenue")
+
+
+def check_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning: surplus exact copies among raw rows."""
+    return _one_check(spark, tables_dir, "raw: duplicate rows")
+
+
+def check_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocking: staged rows with a NULL date, territory or business unit."""
+    return _one_check(spark, tables_dir, "staging: null keys")
+
+
+def check_staged_negative_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocking: staged rows with negative Revenue."""
+    return _one_check(spark, tables_dir, "staging: negative Revenue")
+
+
+def check_duplicate_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocking: day-territory-unit keys held by more than one staged row."""
+    return _one_check(spark, tables_dir, "staging: duplicate grain (Date+Region+Department)")
+
+
+def check_profit_exceeds_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocking: staged rows whose Profit is above their Revenue."""
+    return _one_check(spark, tables_dir, "staging: profit exceeds revenue")
+
+
+def check_target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning: staged cells with no target row."""
+    return _one_check(spark, tables_dir, "targets: region-month without a target")
+
+
+def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_sales(spark, tables_dir)
+    return quality.quality_report(raw, staging.stage_deduplicate(raw), read_targets(spark, tables_dir))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight quality checks as one ordered report with pass flags."""
+    return _report(spark, tables_dir)
+
+
+def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The failed blocking checks (usually none)."""
+    return quality.quality_gate(_report(spark, tables_dir))
+
+
+def check_target_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged cells matched by more than one target row."""
+    return quality.check_target_repeats(_staged(spark, tables_dir), read_targets(spark, tables_dir))
+
+
+def reconcile_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged against published Revenue totals."""
+    staged = _staged(spark, tables_dir)
+    return quality.reconcile_revenue(staged, measures.kpi_monthly(staged, read_targets(spark, tables_dir)))
+
+
+def row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw, staged, rejected, null-dropped, fact and removed-duplicate row counts."""
+    raw = read_sales(spark, tables_dir)
+    staged = staging.stage_deduplicate(raw)
+    fact = measures.kpi_monthly(staged, read_targets(spark, tables_dir))
+    return quality.row_accounting(raw, staged, staging.quarantine_rows(raw),
+                                  staging.null_dropped_rows(raw), fact)
+
+
+# --- reports -----------------------------------------------------------------
+
+def kpi_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact in published order with its position."""
+    return reports.kpi_sorted(_fact(spark, tables_dir))
+
+
+def report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline totals with a good or bad status."""
+    return reports.report_totals(_fact(spark, tables_dir))
+
+
+def report_monthly_vs_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue against target per month, in month order."""
+    return reports.report_monthly_vs_target(_fact(spark, tables_dir))
+
+
+def report_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, margin and attainment per territory."""
+    return reports.report_by_region(_fact(spark, tables_dir))
+
+
+def report_quality_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality checks labelled for the report."""
+    return reports.report_quality_status(_report(spark, tables_dir))
+
+
+def regions_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Territories ranked by Revenue, with a stable tie order."""
+    return reports.regions_by_revenue(_fact(spark, tables_dir))
+
+
+def executive_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals, months, territories and labelled checks in one table."""
+    raw = read_sales(spark, tables_dir)
+    staged = staging.stage_deduplicate(raw)
+    targets = read_targets(spark, tables_dir)
+    return reports.executive_dashboard(measures.kpi_monthly(staged, targets),
+                                       quality.quality_report(raw, staged, targets))
+
+
+# --- security ----------------------------------------------------------------
+
+# The addresses used when a job is run without naming a user: the CFO, who is
+# mapped to every territory, and one area director.
+DEFAULT_USER = "cfo@corp.example"
+DEFAULT_DIRECTOR = "director.west@corp.example"
+
+
+def kpis_for_user(spark: SparkSession, tables_dir: str, email: str = DEFAULT_USER) -> DataFrame:
+    """The fact rows one user may see, in published order."""
+    return security.kpis_for_user(_fact(spark, tables_dir), read_access(spark, tables_dir), email)
+
+
+def user_report_by_region(spark: SparkSession, tables_dir: str,
+                          email: str = DEFAULT_DIRECTOR) -> DataFrame:
+    """The per-territory report over what one user may see."""
+    return security.user_report_by_region(_fact(spark, tables_dir), read_access(spark, tables_dir), email)
+
+
+def kpis_visible_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every user: territories, fact rows and Revenue they may see."""
+    return security.kpis_visible_per_user(_fact(spark, tables_dir), read_access(spark, tables_dir))
+
+
+def access_map_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access mappings that repeat or grant nothing."""
+    return security.access_map_audit(read_access(spark, tables_dir), _fact(spark, tables_dir))
+
+
+def user_fact_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user paired with every fact row they may see, written as one extract per user."""
+    pairs = security.user_fact_entitlements(_fact(spark, tables_dir), read_access(spark, tables_dir))
+    return replace_table(pairs, work_dir(spark, "entitlements"), partition_by=["UserEmail"])

@@ -83,5 +83,6 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema])
+    # Reading with the written schema keeps partition values as typed text
+    # instead of letting Spark guess numbers or dates from folder names.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
