@@ -9,9 +9,11 @@ shared checkpoint folder and return the rows read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from metricgate.operators import measures, quality, reports, security, staging
+from metricgate.operators import analysis, measures, quality, reports, security, staging
 from metricgate.session import work_dir
 from metricgate.sources.tables import read_access, read_sales, read_targets, replace_table
 
@@ -259,3 +261,109 @@ def user_fact_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user paired with every fact row they may see, written as one extract per user."""
     pairs = security.user_fact_entitlements(_fact(spark, tables_dir), read_access(spark, tables_dir))
     return replace_table(pairs, work_dir(spark, "entitlements"), partition_by=["UserEmail"])
+
+
+# --- publication ---------------------------------------------------------------
+
+def kpi_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole governed refresh and return the published monthly fact."""
+    from metricgate.plans.refresh import run_refresh
+
+    run = run_refresh(spark, tables_dir, work_dir(spark, "refresh"))
+    return spark.read.parquet(run.path("fact"))
+
+
+def kpi_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the monthly fact as a headed CSV extract and return the rows read back."""
+    from metricgate.plans.refresh import FACT_SCHEMA
+    from metricgate.sources.sinks import read_csv_extract, write_csv_extract
+
+    path = work_dir(spark, "extract")
+    write_csv_extract(_fact(spark, tables_dir), path)
+    return read_csv_extract(spark, path, FACT_SCHEMA)
+
+
+def refresh_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the refresh and return its JSON log record read back."""
+    from metricgate.plans.refresh import read_log, run_refresh
+
+    return read_log(spark, run_refresh(spark, tables_dir, work_dir(spark, "refresh")))
+
+
+# --- analyses ----------------------------------------------------------------
+
+# Default instants for the as-of restatement and the incremental merge: the
+# close of June's books and the start of the fourth quarter.
+DEFAULT_AS_OF = dt.datetime(2026, 7, 6, tzinfo=dt.timezone.utc)
+DEFAULT_CUTOFF = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def kpi_ytd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-to-date revenue, target and attainment per unit and month."""
+    return analysis.kpi_ytd(_fact(spark, tables_dir))
+
+
+def kpi_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month revenue change and growth per fact cell."""
+    return analysis.kpi_month_over_month(_fact(spark, tables_dir))
+
+
+def department_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each business unit's share of its territory's monthly revenue."""
+    return analysis.department_mix(_fact(spark, tables_dir))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows and revenue by reason, month and source system."""
+    return analysis.quarantine_summary(staging.quarantine_rows(read_sales(spark, tables_dir)))
+
+
+def source_system_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where rows are lost, per source system."""
+    return analysis.source_system_totals(read_sales(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows and revenue that arrived after their month closed."""
+    return analysis.late_arrivals(read_sales(spark, tables_dir))
+
+
+def redelivered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows delivered more than once, with copies and arrival span."""
+    return analysis.redelivered_rows(read_sales(spark, tables_dir))
+
+
+def kpi_monthly_as_of(spark: SparkSession, tables_dir: str,
+                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The monthly fact as it stood at ``as_of``, from rows landed before it."""
+    return analysis.kpi_monthly_as_of(read_sales(spark, tables_dir), read_targets(spark, tables_dir), as_of)
+
+
+def restatement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact cells whose revenue changed after their month closed."""
+    return analysis.restatement_report(read_sales(spark, tables_dir), read_targets(spark, tables_dir))
+
+
+def daily_revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days far (in MADs) from their unit's median revenue."""
+    return analysis.daily_revenue_anomalies(measures.kpi_daily(_staged(spark, tables_dir)))
+
+
+def approx_daily_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily revenue quantiles per business unit."""
+    return analysis.approx_daily_revenue_quantiles(measures.kpi_daily(_staged(spark, tables_dir)))
+
+
+def approx_distinct_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate reporting units per month."""
+    return analysis.approx_distinct_units(_staged(spark, tables_dir))
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's revenue forecast per territory and unit."""
+    return analysis.revenue_forecast(_fact(spark, tables_dir))
+
+
+def target_proposal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proposed monthly targets for next year per cell."""
+    return analysis.target_proposal(_fact(spark, tables_dir))

@@ -6,20 +6,41 @@ import os
 
 import pytest
 
+from metricgate.operators.quality import QualityGateError
 from metricgate.plans import jobs
-from metricgate.plans.reference import available
-from tests.helpers import assert_matches_reference
+from metricgate.plans.reference import available, reference_sql
+from tests.helpers import assert_matches_reference, duckdb_rows
 
 # Queries whose rows are compared at sf0.01 as well as on the odd tables.
-MEDIUM = {"kpi_monthly", "quality_report", "stage_deduplicate"}
+MEDIUM = {"kpi_monthly", "quality_report", "stage_deduplicate", "kpi_refresh", "restatement_report",
+          "late_arrivals", "kpis_visible_per_user", "regions_by_revenue", "kpi_ytd"}
+# Queries that publish, and so must stop when a gate fails.
+GATED = {"kpi_refresh"}
+# The median of an even count is the mean of two doubles; engines may differ in the last bit.
+TOLERANCE = {"daily_revenue_anomalies": 1e-12}
+
+
+def _gates_fail(tables: str) -> bool:
+    _, failed = duckdb_rows(reference_sql("quality_gate"), tables)
+    _, repeats = duckdb_rows(reference_sql("check_target_repeats"), tables)
+    _, reconciled = duckdb_rows(reference_sql("reconcile_revenue"), tables)
+    return bool(failed) or not repeats[0][1] or not reconciled[0][2]
+
+
+def _check(spark, name, tables):
+    if name in GATED and _gates_fail(tables):
+        with pytest.raises(QualityGateError):
+            getattr(jobs, name)(spark, tables)
+        return
+    assert_matches_reference(getattr(jobs, name)(spark, tables), name, tables,
+                             rel=TOLERANCE.get(name, 0.0))
 
 
 @pytest.mark.parametrize("name", available())
 def test_odd_tables_match_reference(spark, data_root, name):
-    tables = os.path.join(data_root, "odd")
-    assert_matches_reference(getattr(jobs, name)(spark, tables), name, tables)
+    _check(spark, name, os.path.join(data_root, "odd"))
 
 
 @pytest.mark.parametrize("name", sorted(MEDIUM & set(available())))
 def test_medium_tables_match_reference(spark, medium_dir, name):
-    assert_matches_reference(getattr(jobs, name)(spark, medium_dir), name, medium_dir)
+    _check(spark, name, medium_dir)
