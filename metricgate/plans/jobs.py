@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricgate.operators import analysis, measures, quality, reports, security, staging
 from metricgate.session import work_dir
-from metricgate.sources.tables import read_access, read_sales, read_targets, replace_table
+from metricgate.sources.tables import (read_access, read_drops, read_sales, read_targets,
+                                       replace_table)
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,3 +368,28 @@ def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def target_proposal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed monthly targets for next year per cell."""
     return analysis.target_proposal(_fact(spark, tables_dir))
+
+
+# --- received CSV exports ------------------------------------------------------
+
+def parse_sales_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received CSV lines parsed by their file's header into typed sales records."""
+    from metricgate.sources.drops import parse_sales_drops as parse
+
+    return parse(read_drops(spark, tables_dir))
+
+
+def ingest_sales_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the received files once each; the per-file summary of the ledger."""
+    from metricgate.plans.ingest import ingest_sales_drops as ingest
+
+    return ingest(spark, read_drops(spark, tables_dir), work_dir(spark, "landing"))
+
+
+def drops_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight quality checks on the parsed CSV exports."""
+    from metricgate.sources.drops import parse_sales_drops as parse
+    from metricgate.sources.tables import SALES_NAMES
+
+    raw = parse(read_drops(spark, tables_dir)).filter("parsed").select(*SALES_NAMES)
+    return quality.quality_report(raw, staging.stage_deduplicate(raw), read_targets(spark, tables_dir))
