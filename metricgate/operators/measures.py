@@ -78,9 +78,8 @@ def _rounded(sums_col: str, digits: int) -> Column:
     return round_half_away(F.col(sums_col), digits)
 
 
-def kpi_monthly(staged: DataFrame, targets: DataFrame) -> DataFrame:
-    """The monthly KPI fact: one row per (Month, Region, Department) of the staged rows."""
-    cells = sales_sums(with_month(staged), CELL_KEYS)
+def finish_monthly(cells: DataFrame, targets: DataFrame) -> DataFrame:
+    """Monthly fact rows from per-cell sums (``sales_sums`` on the cell keys) and targets."""
     joined = cells.join(cell_targets(targets), CELL_KEYS, "left")
     return joined.select(
         "Month", "Region", "Department",
@@ -94,9 +93,13 @@ def kpi_monthly(staged: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def kpi_daily(staged: DataFrame) -> DataFrame:
-    """Revenue, Profit, Orders and ProfitMargin per (OrderDate, Region, Department)."""
-    days = sales_sums(staged, DAY_KEYS)
+def kpi_monthly(staged: DataFrame, targets: DataFrame) -> DataFrame:
+    """The monthly KPI fact: one row per (Month, Region, Department) of the staged rows."""
+    return finish_monthly(sales_sums(with_month(staged), CELL_KEYS), targets)
+
+
+def finish_daily(days: DataFrame) -> DataFrame:
+    """Daily KPI rows from per-day sums (``sales_sums`` on the day keys)."""
     return days.select(
         *DAY_KEYS,
         _rounded("revenue_sum", 2).alias("Revenue"),
@@ -106,6 +109,11 @@ def kpi_daily(staged: DataFrame) -> DataFrame:
     )
 
 
+def kpi_daily(staged: DataFrame) -> DataFrame:
+    """Revenue, Profit, Orders and ProfitMargin per (OrderDate, Region, Department)."""
+    return finish_daily(sales_sums(staged, DAY_KEYS))
+
+
 def measures_by(staged: DataFrame, targets: DataFrame, dims: list[str]) -> DataFrame:
     """The seven measures under any grouping, with targets summed from their own table.
 

@@ -103,7 +103,11 @@ def check_counts(raw: DataFrame, staged: DataFrame, targets: DataFrame,
 def quality_report(raw: DataFrame, staged: DataFrame, targets: DataFrame,
                    checks: list[Check] = QUALITY_CHECKS) -> DataFrame:
     """All checks as one ordered report: ordinal, check, severity, failed_rows, passed."""
-    counts = check_counts(raw, staged, targets, checks)
+    return report_from_counts(check_counts(raw, staged, targets, checks), checks)
+
+
+def report_from_counts(counts: DataFrame, checks: list[Check] = QUALITY_CHECKS) -> DataFrame:
+    """Unpivot a one-row table of counts ``c1``..``cN`` into the ordered report."""
     entries = [F.struct(F.lit(i).cast("int").alias("ordinal"), F.lit(c.name).alias("check"),
                         F.lit(c.severity).alias("severity"),
                         F.col(f"c{i}").cast("bigint").alias("failed_rows"))

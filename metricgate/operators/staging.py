@@ -45,14 +45,15 @@ def rejection_reason(rules: list[tuple[str, Callable[[], Column]]] = REJECTION_R
     return reason
 
 
-def _standardized() -> list[Column]:
+def standardized_columns() -> list[Column]:
+    """The seven typed staging columns as expressions over a raw row."""
     return [(trim_spaces(F.col(name)) if name in TRIMMED_COLUMNS else F.col(name)).cast(kind).alias(name)
             for name, kind in SALES_COLUMNS]
 
 
 def standardize_columns(raw: DataFrame) -> DataFrame:
     """Project to the seven typed sales columns, trimming Region and Department."""
-    return raw.select(*_standardized())
+    return raw.select(*standardized_columns())
 
 
 def filter_valid_rows(raw: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def stage_with_arrival(raw: DataFrame) -> DataFrame:
     earliest LoadedAt is the staged row's arrival.
     """
     return (filter_valid_rows(raw)
-            .select(*_standardized(), F.col("LoadedAt"))
+            .select(*standardized_columns(), F.col("LoadedAt"))
             .groupBy(*SALES_NAMES)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("LoadedAt").alias("first_loaded"),

@@ -29,7 +29,9 @@ def build_session(app_name: str = "metricgate", master: str | None = None,
     ``master`` is only set when given, so ``spark-submit`` keeps control of it
     on a cluster. The web UI is switched off: batch refreshes need no server.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name)
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
