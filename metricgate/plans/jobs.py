@@ -393,3 +393,19 @@ def drops_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     raw = parse(read_drops(spark, tables_dir)).filter("parsed").select(*SALES_NAMES)
     return quality.quality_report(raw, staging.stage_deduplicate(raw), read_targets(spark, tables_dir))
+
+
+def kpi_monthly_merge(spark: SparkSession, tables_dir: str,
+                      cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Publish the fact from rows landed before ``cutoff``, merge the rest, return the result."""
+    from pyspark.sql import functions as F
+
+    from metricgate.plans import incremental
+
+    raw = read_sales(spark, tables_dir)
+    targets = read_targets(spark, tables_dir)
+    root = work_dir(spark, "incremental")
+    incremental.publish(raw.filter(F.col("LoadedAt") < F.lit(cutoff)), targets, root)
+    incremental.merge(raw.filter(F.col("LoadedAt") >= F.lit(cutoff)), targets, root,
+                      work_dir(spark, "incremental-scratch"))
+    return incremental.read_fact(spark, root)
