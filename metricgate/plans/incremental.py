@@ -16,13 +16,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from metricgate.operators import measures, staging
 from metricgate.sources.tables import SALES_COLUMNS, SALES_NAMES, replace_table
 
-STAGED_SCHEMA = StructType.fromDDL(", ".join(f"{n} {t}" for n, t in SALES_COLUMNS) + ", Month string")
-FACT_SCHEMA = StructType.fromDDL(", ".join(f"{n} {t}" for n, t in measures.FACT_COLUMNS))
+STAGED_SCHEMA = ", ".join(f"{n} {t}" for n, t in SALES_COLUMNS) + ", Month string"
+FACT_SCHEMA = ", ".join(f"{n} {t}" for n, t in measures.FACT_COLUMNS)
 
 
 def _write_months(df: DataFrame, path: str) -> None:

@@ -26,20 +26,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from metricgate.operators import measures, quality, reports, staging
 from metricgate.operators.quality import QualityGateError
 from metricgate.sources import sinks
 from metricgate.sources.tables import (read_access, read_sales, read_targets, replace_table)
 
-LOG_SCHEMA = StructType.fromDDL(
+LOG_SCHEMA = (
     "refreshed_at TIMESTAMP, raw_rows BIGINT, staged_rows BIGINT, rejected_rows BIGINT, "
     "null_dropped_rows BIGINT, duplicates_removed BIGINT, kpi_rows BIGINT, "
     "quality_checks ARRAY<STRUCT<check: STRING, severity: STRING, failed_rows: BIGINT, passed: BOOLEAN>>, "
     "staged_revenue DOUBLE, published_revenue DOUBLE, reconciled BOOLEAN, duration_s DOUBLE")
 
-FACT_SCHEMA = StructType.fromDDL(", ".join(f"{n} {t}" for n, t in measures.FACT_COLUMNS))
+FACT_SCHEMA = ", ".join(f"{n} {t}" for n, t in measures.FACT_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -45,10 +45,20 @@ def write_csv_extract(df: DataFrame, path: str, single_file: bool = False) -> No
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv_extract(spark, path: str, schema: StructType) -> DataFrame:
+# What the reader returns for a quoted empty field, so that it is told apart
+# from an empty field (NULL) and turned back into the empty text.
+_QUOTED_EMPTY = "\u0000"
+
+
+def read_csv_extract(spark, path: str, schema: StructType | str) -> DataFrame:
     """Read an extract written by ``write_csv_extract`` with its types."""
-    options = dict(_CSV_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST")
-    return spark.read.options(**options).schema(schema).csv(path)
+    options = dict(_CSV_OPTIONS, emptyValue=_QUOTED_EMPTY, multiLine="true", mode="FAILFAST")
+    df = spark.read.options(**options).schema(schema).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in df.schema
+    ])
 
 
 def write_json_record(df: DataFrame, path: str) -> None:
