@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing characters of Unicode category Zs (space, U+00A0,
-# U+3000, ...). Tabs and line breaks are not Zs and are kept. ``\z`` is the
-# true end of input; ``$`` would also match before a final line break.
-_ZS_EDGES = r"^\p{Zs}+|\p{Zs}+\z"
+# Every character of Unicode category Zs (space separators: U+0020, U+00A0,
+# U+2000..U+200A, U+3000, ...), taken from the Unicode database. Tabs and line
+# breaks are not Zs and are kept.
+SPACE_SEPARATORS = "".join(chr(c) for c in range(sys.maxunicode + 1)
+                           if unicodedata.category(chr(c)) == "Zs")
 
 
 def _col(c: Column | str) -> Column:
@@ -16,8 +20,12 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_spaces(c: Column | str) -> Column:
-    """Strip leading and trailing Unicode space separators; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _ZS_EDGES, "")
+    """Strip leading and trailing Unicode space separators; NULL stays NULL.
+
+    ``btrim`` with the fixed set of separators works on the UTF-8 bytes
+    directly, without a regular expression per value.
+    """
+    return F.btrim(_col(c), F.lit(SPACE_SEPARATORS))
 
 
 def month_key(date_col: Column | str) -> Column:

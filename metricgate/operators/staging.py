@@ -30,10 +30,18 @@ REJECTION_RULES: list[tuple[str, Callable[[], Column]]] = [
 TRIMMED_COLUMNS = ["Region", "Department"]
 
 
+def keep_rule() -> Column:
+    """A date, Revenue >= 0 and Orders >= 0 (NULL when Revenue or Orders is NULL; NaN passes).
+
+    Used as a filter, NULL drops the row like false, and the three plain
+    comparisons are pushed down into the Parquet scan.
+    """
+    return F.col("OrderDate").isNotNull() & (F.col("Revenue") >= 0) & (F.col("Orders") >= 0)
+
+
 def keep_predicate() -> Column:
-    """A date, Revenue >= 0 and Orders >= 0; NULL Revenue or Orders fails (NaN passes)."""
-    rule = F.col("OrderDate").isNotNull() & (F.col("Revenue") >= 0) & (F.col("Orders") >= 0)
-    return F.coalesce(rule, F.lit(False))
+    """``keep_rule`` with NULL turned into false, for use as a value."""
+    return F.coalesce(keep_rule(), F.lit(False))
 
 
 def rejection_reason(rules: list[tuple[str, Callable[[], Column]]] = REJECTION_RULES) -> Column:
@@ -58,7 +66,7 @@ def standardize_columns(raw: DataFrame) -> DataFrame:
 
 def filter_valid_rows(raw: DataFrame) -> DataFrame:
     """Raw rows that pass the keep predicate, unchanged, repeats kept."""
-    return raw.filter(keep_predicate())
+    return raw.filter(keep_rule())
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:
