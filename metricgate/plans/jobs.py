@@ -409,3 +409,44 @@ def kpi_monthly_merge(spark: SparkSession, tables_dir: str,
     incremental.merge(raw.filter(F.col("LoadedAt") >= F.lit(cutoff)), targets, root,
                       work_dir(spark, "incremental-scratch"))
     return incremental.read_fact(spark, root)
+
+
+# --- single measures -----------------------------------------------------------
+
+def _measure(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return _fact(spark, tables_dir).select("Month", "Region", "Department", name)
+
+
+def measure_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per monthly cell: the exact sum, 2 decimals."""
+    return _measure(spark, tables_dir, "Revenue")
+
+
+def measure_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit per monthly cell: the exact sum, 2 decimals; NULL when every input is NULL."""
+    return _measure(spark, tables_dir, "Profit")
+
+
+def measure_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per monthly cell: the sum of the Orders column."""
+    return _measure(spark, tables_dir, "Orders")
+
+
+def measure_profit_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit / Revenue per monthly cell, 4 decimals; NULL at zero Revenue."""
+    return _measure(spark, tables_dir, "ProfitMargin")
+
+
+def measure_revenue_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue / Orders per monthly cell, 2 decimals; NULL at zero Orders."""
+    return _measure(spark, tables_dir, "RevenuePerOrder")
+
+
+def measure_revenue_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly cell's target; NULL when it has none."""
+    return _measure(spark, tables_dir, "RevenueTarget")
+
+
+def measure_revenue_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue / RevenueTarget per monthly cell, 4 decimals; NULL without a target or at 0."""
+    return _measure(spark, tables_dir, "RevenueAttainment")
