@@ -71,8 +71,13 @@ def _count_where(predicate: Column) -> Column:
 
 
 def check_counts(raw: DataFrame, staged: DataFrame, targets: DataFrame,
-                 checks: list[Check] = QUALITY_CHECKS) -> DataFrame:
-    """One row with a column ``c<ordinal>`` holding each check's failed-row count."""
+                 checks: list[Check] = QUALITY_CHECKS,
+                 raw_extras: dict[str, Column] | None = None) -> DataFrame:
+    """One row with a column ``c<ordinal>`` holding each check's failed-row count.
+
+    ``raw_extras`` are further aggregates over the raw rows, computed in the
+    same scan as the raw predicate checks (for example row counts for a log).
+    """
     tables = {"raw": raw, "staged": staged}
     parts: list[DataFrame] = []
     for table_name, table in tables.items():
@@ -80,6 +85,8 @@ def check_counts(raw: DataFrame, staged: DataFrame, targets: DataFrame,
                  for i, c in enumerate(checks, 1) if c.kind == "predicate" and c.table == table_name]
         if any(c.kind == "surplus_copies" and c.table == table_name for c in checks):
             exprs.append(F.count(F.lit(1)).alias(f"{table_name}_rows"))
+        if table_name == "raw" and raw_extras:
+            exprs.extend(expr.alias(name) for name, expr in raw_extras.items())
         if exprs:
             parts.append(table.agg(*exprs))
     for i, c in enumerate(checks, 1):

@@ -450,3 +450,23 @@ def measure_revenue_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 def measure_revenue_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue / RevenueTarget per monthly cell, 4 decimals; NULL without a target or at 0."""
     return _measure(spark, tables_dir, "RevenueAttainment")
+
+
+def measures_by_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven measures per (Month, Region, Department), targets summed from their own table.
+
+    Unlike the monthly fact, cells that have targets but no sales are kept and
+    nothing is rounded: the semantic model's view at its finest grain.
+    """
+    return measures.measures_by(_staged(spark, tables_dir), read_targets(spark, tables_dir),
+                                ["Month", "Region", "Department"])
+
+
+def row_level_security(spark: SparkSession, tables_dir: str, email: str = DEFAULT_USER) -> DataFrame:
+    """The fact rows one user may see (the secured read), in published order."""
+    return kpis_for_user(spark, tables_dir, email)
+
+
+def refresh_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole governed refresh; returns the published fact."""
+    return kpi_refresh(spark, tables_dir)

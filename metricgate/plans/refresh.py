@@ -90,7 +90,11 @@ def run_refresh(spark: SparkSession, tables_dir: str, publish_root: str,
 
     rejected = replace_table(staging.quarantine_rows(raw), run.path("quarantine"))
     staged = replace_table(staging.stage_deduplicate(raw), run.path("staged"))
-    report = replace_table(quality.quality_report(raw, staged, targets), run.path("quality"))
+    null_dropped = F.count_if(~staging.keep_predicate() & staging.rejection_reason().isNull())
+    counts = replace_table(quality.check_counts(raw, staged, targets,
+                                                raw_extras={"null_dropped_rows": null_dropped}),
+                           run.path("check_counts"))
+    report = replace_table(quality.report_from_counts(counts), run.path("quality"))
     fact = replace_table(measures.kpi_monthly(staged, targets), run.path("fact"))
     repeats = quality.check_target_repeats(staged, targets)
     reconciliation = replace_table(quality.reconcile_revenue(staged, fact, tolerance),
@@ -101,9 +105,7 @@ def run_refresh(spark: SparkSession, tables_dir: str, publish_root: str,
     sinks.write_csv_extract(fact, run.path("extract"), single_file=single_file_extract)
     sinks.write_report_page(reports.executive_dashboard(fact, report), run.path("dashboard"))
 
-    raw_counts = raw.agg(F.count(F.lit(1)).alias("raw_rows"),
-                         F.count_if(~staging.keep_predicate() & staging.rejection_reason().isNull())
-                         .alias("null_dropped_rows"))
+    raw_counts = counts.select("raw_rows", "null_dropped_rows")
     accounting = raw_counts.crossJoin(staged.agg(F.count(F.lit(1)).alias("staged_rows"))) \
         .crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected_rows"))) \
         .crossJoin(fact.agg(F.count(F.lit(1)).alias("kpi_rows"))) \

@@ -15,7 +15,7 @@ from tests.helpers import assert_matches_reference, duckdb_rows
 MEDIUM = {"kpi_monthly", "quality_report", "stage_deduplicate", "kpi_refresh", "restatement_report",
           "late_arrivals", "kpis_visible_per_user", "regions_by_revenue", "kpi_ytd"}
 # Queries that publish, and so must stop when a gate fails.
-GATED = {"kpi_refresh"}
+GATED = {"kpi_refresh", "refresh_pipeline"}
 # The median of an even count is the mean of two doubles; engines may differ in the last bit.
 TOLERANCE = {"daily_revenue_anomalies": 1e-12}
 
