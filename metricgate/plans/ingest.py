@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricgate.sources.drops import file_headers, file_summary, parse_sales_drops
-from metricgate.sources.tables import SALES_NAMES
+from metricgate.sources.tables import SALES_NAMES, replace_table
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -55,30 +55,31 @@ def ingest_sales_drops(spark: SparkSession, drops: DataFrame, landing_root: str,
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     done = ledger(spark, landing_root)
     pending = drops if done is None else drops.join(done.select("file_name"), "file_name", "left_anti")
-    headers = file_headers(pending)
-    parsed = parse_sales_drops(pending)
-    summary = file_summary(headers, parsed)
     # A batch id from the set of pending files: the same files give the same id.
     # Hashes are reduced modulo 2^31 before summing, so the sums cannot overflow.
     bound = F.lit(2 ** 31)
-    batch = summary.agg(F.count(F.lit(1)).alias("n"),
-                        F.sum(F.pmod(F.xxhash64("file_name"), bound)).alias("h1"),
-                        F.sum(F.pmod(F.hash("file_name").cast("bigint"), bound)).alias("h2")).first()
+    files = pending.select("file_name").distinct()
+    batch = files.agg(F.count(F.lit(1)).alias("n"),
+                      F.sum(F.pmod(F.xxhash64("file_name"), bound)).alias("h1"),
+                      F.sum(F.pmod(F.hash("file_name").cast("bigint"), bound)).alias("h2")).first()
     if batch["n"] == 0:
         return spark.read.parquet(os.path.join(landing_root, "ledger")).drop("batch", "loaded_at")
     batch_id = f"{batch['n']}-{batch['h1']:x}-{batch['h2']:x}"
     stamp = F.lit(loaded_at).cast("timestamp")
     writer_options = {"partitionOverwriteMode": "dynamic"}
 
+    # Parse once; landed rows, rejected lines and the summary all read the stored result.
+    parsed = replace_table(parse_sales_drops(pending, keep_line=True),
+                           os.path.join(landing_root, "parsed", f"batch={batch_id}"))
     (parsed.filter(F.col("parsed"))
      .select(*SALES_NAMES, stamp.alias("LoadedAt"), F.lit(batch_id).alias("batch"))
      .write.mode("overwrite").options(**writer_options).partitionBy("batch")
      .parquet(os.path.join(landing_root, "landed")))
-    bad = parsed.filter(~F.col("parsed")).select("file_name", "line_no", "error")
-    (bad.join(pending.select("file_name", "line_no", "line"), ["file_name", "line_no"])
+    (parsed.filter(~F.col("parsed"))
      .select("file_name", "line_no", "line", "error", F.lit(batch_id).alias("batch"))
      .write.mode("overwrite").options(**writer_options).partitionBy("batch")
      .parquet(os.path.join(landing_root, "rejected_lines")))
+    summary = file_summary(file_headers(pending), parsed)
     (summary.withColumn("batch", F.lit(batch_id)).withColumn("loaded_at", stamp)
      .write.mode("append").parquet(os.path.join(landing_root, "ledger")))
     return spark.read.parquet(os.path.join(landing_root, "ledger")).drop("batch", "loaded_at")

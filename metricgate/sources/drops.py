@@ -88,13 +88,13 @@ def _conversion(name: str, kind: str, text: Column) -> tuple[Column, Column]:
     return value, F.when(bad, F.concat(F.lit(f"bad {name}: "), F.substring(text, 1, 80)))
 
 
-def parse_sales_drops(drops: DataFrame) -> DataFrame:
-    """One typed row per record line, with ``parsed`` and ``error``."""
+def parse_sales_drops(drops: DataFrame, keep_line: bool = False) -> DataFrame:
+    """One typed row per record line, with ``parsed`` and ``error`` (and ``line`` if kept)."""
     headers = file_headers(drops)
     records = (drops.join(headers, "file_name")
                .filter((F.col("line_no") > F.col("header_no")) & ~F.col("line").rlike(_BLANK)))
     tokens = csv_tokens(F.col("line"))
-    shaped = records.select("file_name", "line_no", "header", "header_ok",
+    shaped = records.select("file_name", "line_no", "header", "header_ok", "line",
                             fully_tokenized(F.col("line"), tokens).alias("_whole"),
                             F.transform(tokens, unquote).alias("_values"))
     converted = []
@@ -109,14 +109,15 @@ def parse_sales_drops(drops: DataFrame) -> DataFrame:
         value, error = _conversion(name, kind, _field(F.col("_values"), F.col("header"), name))
         converted.append(value.cast(kind).alias(name))
         errors.append(F.when(shape_ok, error))
-    typed = shaped.select("file_name", "line_no", *converted,
+    typed = shaped.select("file_name", "line_no", "line", *converted,
                           F.concat_ws("; ", *errors).alias("_error"))
     parsed = F.col("_error") == ""
     return typed.select(
         "file_name", "line_no",
         *[F.when(parsed, F.col(n)).alias(n) for n in SALES_NAMES],
         parsed.alias("parsed"),
-        F.when(~parsed, F.col("_error")).alias("error"))
+        F.when(~parsed, F.col("_error")).alias("error"),
+        *(["line"] if keep_line else []))
 
 
 def file_summary(headers: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The source is a folder where each received export is landed as its own
 Parquet file of ``(file_name, line_no, line)`` rows, so a micro-batch holds
-whole files. Each batch is parsed by the files' own headers; parsed records
-are appended to ``parsed`` and lines that do not parse, with their text and
-error, to ``rejected``. Both are written under ``_batch=<id>`` folders that a
+whole files. Each batch is parsed once by the files' own headers and stored
+in ``parsed``; lines that do not parse, with their text and error, are
+copied from it to ``rejected``. Both are written under ``_batch=<id>`` folders that a
 replayed batch overwrites, and the file source's checkpoint makes each file
 part of exactly one batch across restarts.
 """
@@ -34,13 +34,12 @@ def start_drops_file_stream(source: DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Parse each arriving batch of files; append parsed rows and rejected lines."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.persist()
-        parsed = parse_sales_drops(lines)
-        parsed.write.mode("overwrite").parquet(os.path.join(out_dir, "parsed", f"{BATCH}={batch_id}"))
-        rejected = (parsed.filter(~F.col("parsed")).select("file_name", "line_no", "error")
-                    .join(lines, ["file_name", "line_no"]))
-        rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected", f"{BATCH}={batch_id}"))
-        lines.unpersist()
+        folder = f"{BATCH}={batch_id}"
+        parse_sales_drops(batch, keep_line=True).write.mode("overwrite") \
+            .parquet(os.path.join(out_dir, "parsed", folder))
+        stored = batch.sparkSession.read.parquet(os.path.join(out_dir, "parsed", folder))
+        stored.filter(~F.col("parsed")).select("file_name", "line_no", "line", "error") \
+            .write.mode("overwrite").parquet(os.path.join(out_dir, "rejected", folder))
 
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     if interval:
