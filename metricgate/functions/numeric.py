@@ -1,20 +1,23 @@
 """Exact sums, exact rounding and safe ratios as Spark column expressions.
 
 Money arrives as doubles with at most two decimals. Summing doubles depends on
-the order in which partitions are combined, so sums are taken in DECIMAL and
-converted back once. Rounding is half away from zero on the exact binary value
-of a double (2.01 / 2 is stored just below 1.005, so it rounds to 1.0); it is
-computed with an error-free product so no digits are lost to the scaling.
+the order in which partitions are combined, so each value is turned into whole
+cents (a BIGINT), the cents are summed exactly, and the total is converted
+back once through DECIMAL, so the double is the correctly rounded total.
+Integer sums stay on the fast primitive path of the aggregation buffer.
+Rounding is half away from zero on the exact binary value of a double
+(2.01 / 2 is stored just below 1.005, so it rounds to 1.0); it is computed
+with an error-free product so no digits are lost to the scaling.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql.window import WindowSpec
 from pyspark.sql import functions as F
 
-# Decimal type used to sum money: 28 digits in, 38 digits for the sum, which
-# Spark widens automatically, so sums over trillions of rows cannot overflow.
-MONEY_DECIMAL = "decimal(28,2)"
+# One cent as a DECIMAL: a total in cents times this is the exact amount.
+_CENT = "0.01"
 
 _INF = float("inf")
 # Veltkamp splitting constant 2^27 + 1: splits a double into two halves of at
@@ -32,21 +35,31 @@ def is_finite(c: Column | str) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(_INF))
 
 
+def cents(c: Column | str) -> Column:
+    """A two-decimal amount as whole cents (BIGINT); NULL for NULL, NaN or infinity."""
+    c = _col(c)
+    return F.when(is_finite(c), F.rint(c * F.lit(100.0))).cast("bigint")
+
+
+def exact_decimal_sum(c: Column | str, window: WindowSpec | None = None) -> Column:
+    """Exact sum of a money column as DECIMAL(38,2), NULL if all NULL.
+
+    An aggregate, or a window function over ``window`` when one is given.
+    """
+    total = F.sum(cents(c))
+    if window is not None:
+        total = total.over(window)
+    return total.cast("decimal(38,0)") * F.lit(_CENT).cast("decimal(2,2)")
+
+
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: exact sum of a two-decimal money column, as a double.
 
-    NULLs are ignored and a sum over only NULLs is NULL. Each value is taken at
-    its two-decimal meaning, summed in DECIMAL and converted once. If any value
-    is NaN or infinite, the plain double sum is returned so the fault shows.
+    NULLs are ignored and a sum over only NULLs is NULL. If any value is NaN
+    or infinite, the plain double sum is returned so the fault shows.
     """
     c = _col(c)
-    decimal_sum = F.sum(F.when(is_finite(c), c).cast(MONEY_DECIMAL)).cast("double")
-    return F.when(F.max(~is_finite(c)), F.sum(c)).otherwise(decimal_sum)
-
-
-def exact_decimal_sum(c: Column | str) -> Column:
-    """Aggregate: exact DECIMAL sum of a money column (for re-aggregation)."""
-    return F.sum(_col(c).cast(MONEY_DECIMAL))
+    return F.when(F.max(~is_finite(c)), F.sum(c)).otherwise(exact_decimal_sum(c).cast("double"))
 
 
 def round_half_away(c: Column | str, digits: int) -> Column:

@@ -44,8 +44,8 @@ def kpi_ytd(fact: DataFrame) -> DataFrame:
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ytd = fact.select(
         *CELL_KEYS,
-        exact_decimal_sum("Revenue").over(to_date).cast("double").alias("YtdRevenue"),
-        exact_decimal_sum("RevenueTarget").over(to_date).cast("double").alias("YtdTarget"))
+        exact_decimal_sum("Revenue", to_date).cast("double").alias("YtdRevenue"),
+        exact_decimal_sum("RevenueTarget", to_date).cast("double").alias("YtdTarget"))
     return ytd.withColumn("YtdAttainment",
                           round_half_away(ratio("YtdRevenue", "YtdTarget"), 4))
 
@@ -67,7 +67,7 @@ def kpi_month_over_month(fact: DataFrame) -> DataFrame:
 def department_mix(fact: DataFrame) -> DataFrame:
     """Each unit's share of its territory's monthly Revenue (unrounded)."""
     territory_month = Window.partitionBy("Month", "Region")
-    total = exact_decimal_sum("Revenue").over(territory_month).cast("double")
+    total = exact_decimal_sum("Revenue", territory_month).cast("double")
     return fact.select(*CELL_KEYS, "Revenue", ratio("Revenue", total).alias("Share"))
 
 
