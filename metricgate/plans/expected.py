@@ -1,4 +1,4 @@
-"""Reference SQL for the batch queries, runnable on DuckDB over the same tables.
+"""Expected-result SQL for the batch queries, runnable on DuckDB over the same tables.
 
 Each query's SQL lives in ``sql/<query>.sql`` beside this module and states what
 the query returns in plain SQL; the tests run it on DuckDB with the input
@@ -20,12 +20,12 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have expected-result SQL."""
     return sorted(f[:-4] for f in os.listdir(SQL_DIR)
                   if f.endswith(".sql") and f != "common_ctes.sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``.
 
     A query file either is a plain SELECT over the shared definitions or

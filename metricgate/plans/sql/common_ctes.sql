@@ -1,4 +1,4 @@
--- Shared definitions for the DuckDB reference queries: staged rows, the
+-- Shared definitions for the DuckDB expected-result queries: staged rows, the
 -- monthly fact and the quality checks, written independently of the Spark code.
 staged AS (
     SELECT DISTINCT

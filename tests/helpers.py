@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL on DuckDB and compare rows as bags."""
+"""Comparison helpers: run expected-result SQL on DuckDB and compare rows as bags."""
 
 from __future__ import annotations
 
@@ -70,9 +70,9 @@ def assert_same_bag(spark_df, expected_rows, columns: list[str] | None = None, r
                 assert a == b, (g, w)
 
 
-def assert_matches_reference(spark_df, name: str, tables_dir: str, rel: float = 0.0):
-    from metricgate.plans.reference import reference_sql
+def assert_matches_sql(spark_df, name: str, tables_dir: str, rel: float = 0.0):
+    from metricgate.plans.expected import expected_sql
 
-    columns, rows = duckdb_rows(reference_sql(name), tables_dir)
+    columns, rows = duckdb_rows(expected_sql(name), tables_dir)
     assert list(spark_df.columns) == columns, (spark_df.columns, columns)
     assert_same_bag(spark_df, rows, rel=rel)

@@ -1,4 +1,4 @@
-"""Analyses without reference SQL, checked against brute-force pandas versions."""
+"""Analyses without expected-result SQL, checked against brute-force pandas versions."""
 
 from __future__ import annotations
 

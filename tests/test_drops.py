@@ -13,7 +13,7 @@ import pytest
 from metricgate.operators import quality, staging
 from metricgate.plans import jobs
 from metricgate.plans.ingest import ingest_sales_drops, landed_sales
-from metricgate.plans.reference import reference_sql
+from metricgate.plans.expected import expected_sql
 from metricgate.sources.drops import parse_sales_drops
 from metricgate.sources.tables import SALES_NAMES, read_drops, read_targets
 from tests.helpers import normalized
@@ -82,7 +82,7 @@ def _convert(name: str, text):
 
 
 def brute_force_parse(rows):
-    """The parse contract, line by line, in plain Python."""
+    """The parsing rules, line by line, in plain Python."""
     files: dict[str, list] = {}
     for file_name, line_no, line in rows:
         files.setdefault(file_name, []).append((line_no, line))
@@ -159,7 +159,7 @@ def test_ingest_loads_each_file_once(spark, data_root, scratch):
     assert totals["sum(records)"] == totals["sum(loaded_rows)"] + totals["sum(bad_rows)"]
 
 
-def test_drops_quality_report_matches_reference_checks(spark, data_root):
+def test_drops_quality_report_matches_expected_checks(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     report = jobs.drops_quality_report(spark, tables)
     parsed = parse_sales_drops(read_drops(spark, tables)).filter("parsed").select(*NAMES).toPandas()
@@ -167,7 +167,7 @@ def test_drops_quality_report_matches_reference_checks(spark, data_root):
     con.register("parsed_drops", parsed)
     con.execute("CREATE VIEW sales_ops AS SELECT * FROM parsed_drops")
     con.execute(f"CREATE VIEW kpi_targets AS SELECT * FROM read_parquet('{tables}/kpi_targets.parquet')")
-    expected = con.execute(reference_sql("quality_report")).fetchall()
+    expected = con.execute(expected_sql("quality_report")).fetchall()
     assert normalized(report.collect()) == normalized(expected)
     blocking = {r["check"]: r["failed_rows"] for r in report.collect() if r["severity"] == quality.BLOCKING}
     assert blocking["staging: duplicate grain (Date+Region+Department)"] > 0

@@ -1,4 +1,4 @@
-"""Every batch query with reference SQL returns the same rows as DuckDB."""
+"""Every batch query with expected-result SQL returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ import pytest
 
 from metricgate.operators.quality import QualityGateError
 from metricgate.plans import jobs
-from metricgate.plans.reference import available, reference_sql
-from tests.helpers import assert_matches_reference, duckdb_rows
+from metricgate.plans.expected import available, expected_sql
+from tests.helpers import assert_matches_sql, duckdb_rows
 
 # Queries whose rows are compared at sf0.01 as well as on the odd tables.
 MEDIUM = {"kpi_monthly", "quality_report", "stage_deduplicate", "kpi_refresh", "restatement_report",
@@ -21,9 +21,9 @@ TOLERANCE = {"daily_revenue_anomalies": 1e-12}
 
 
 def _gates_fail(tables: str) -> bool:
-    _, failed = duckdb_rows(reference_sql("quality_gate"), tables)
-    _, repeats = duckdb_rows(reference_sql("check_target_repeats"), tables)
-    _, reconciled = duckdb_rows(reference_sql("reconcile_revenue"), tables)
+    _, failed = duckdb_rows(expected_sql("quality_gate"), tables)
+    _, repeats = duckdb_rows(expected_sql("check_target_repeats"), tables)
+    _, reconciled = duckdb_rows(expected_sql("reconcile_revenue"), tables)
     return bool(failed) or not repeats[0][1] or not reconciled[0][2]
 
 
@@ -32,15 +32,15 @@ def _check(spark, name, tables):
         with pytest.raises(QualityGateError):
             getattr(jobs, name)(spark, tables)
         return
-    assert_matches_reference(getattr(jobs, name)(spark, tables), name, tables,
+    assert_matches_sql(getattr(jobs, name)(spark, tables), name, tables,
                              rel=TOLERANCE.get(name, 0.0))
 
 
 @pytest.mark.parametrize("name", available())
-def test_odd_tables_match_reference(spark, data_root, name):
+def test_odd_tables_match_expected_sql(spark, data_root, name):
     _check(spark, name, os.path.join(data_root, "odd"))
 
 
 @pytest.mark.parametrize("name", sorted(MEDIUM & set(available())))
-def test_medium_tables_match_reference(spark, medium_dir, name):
+def test_medium_tables_match_expected_sql(spark, medium_dir, name):
     _check(spark, name, medium_dir)
