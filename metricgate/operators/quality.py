@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricgate.functions.numeric import exact_sum, is_finite, round_half_away
-from metricgate.operators.measures import cells_without_target, repeated_target_cells
-from metricgate.sources.tables import DAY_KEYS
+from metricgate.functions.text import month_key
+from metricgate.operators.measures import repeated_target_cells
+from metricgate.sources.tables import CELL_KEYS, DAY_KEYS
 
 WARNING = "WARNING"
 BLOCKING = "BLOCKING"
@@ -60,7 +61,7 @@ QUALITY_CHECKS = [
           keys=tuple(DAY_KEYS)),
     Check("staging: profit exceeds revenue", BLOCKING, "predicate", "staged",
           lambda: F.col("Profit") > F.col("Revenue")),
-    Check("targets: region-month without a target", WARNING, "coverage"),
+    Check("targets: region-month without a target", WARNING, "coverage", "staged"),
 ]
 
 REPORT_COLUMNS = ["ordinal", "check", "severity", "failed_rows", "passed"]
@@ -70,40 +71,66 @@ def _count_where(predicate: Column) -> Column:
     return F.count_if(F.coalesce(predicate, F.lit(False)))
 
 
+def _table_counts(table: DataFrame, checks: list[tuple[int, Check]], group_keys: list[str],
+                  extras: dict[str, Column], targets: DataFrame | None) -> DataFrame:
+    """One row of counts for the checks on one table, from a single grouping.
+
+    The table is grouped by ``group_keys`` with a row count per group (partial
+    aggregation combines map-side first). Row predicates are counted per group
+    and summed; ``surplus_copies`` is rows minus groups (the keys being every
+    column); ``repeated_key`` counts groups of more than one row; ``coverage``
+    takes the groups' cells, anti-joined with the targets.
+    """
+    per_row = [(i, c) for i, c in checks if c.kind == "predicate"]
+    grouped = table.groupBy(*group_keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[_count_where(c.predicate()).alias(f"_p{i}") for i, c in per_row],
+        *[_count_where(expr).alias(f"_x_{name}") for name, expr in extras.items()])
+    exprs = [F.sum(f"_p{i}").alias(f"c{i}") for i, _ in per_row]
+    exprs += [F.sum(f"_x_{name}").alias(name) for name in extras]
+    for i, c in checks:
+        if c.kind == "surplus_copies":
+            exprs.append((F.sum("_rows") - F.count(F.lit(1))).alias(f"c{i}"))
+        elif c.kind == "repeated_key":
+            exprs.append(F.count_if(F.col("_rows") > 1).alias(f"c{i}"))
+    row = grouped.agg(*exprs) if exprs else None
+    for i, c in checks:
+        if c.kind == "coverage":
+            cells = measures_cells(grouped)
+            uncovered = cells.join(targets.select(*CELL_KEYS), CELL_KEYS, "left_anti") \
+                .agg(F.count(F.lit(1)).alias(f"c{i}"))
+            row = uncovered if row is None else row.crossJoin(uncovered)
+    return row
+
+
+def measures_cells(grouped: DataFrame) -> DataFrame:
+    """Distinct (Month, Region, Department) cells of rows grouped by at least the day key."""
+    return grouped.select(month_key("OrderDate").alias("Month"), "Region", "Department").distinct()
+
+
 def check_counts(raw: DataFrame, staged: DataFrame, targets: DataFrame,
                  checks: list[Check] = QUALITY_CHECKS,
                  raw_extras: dict[str, Column] | None = None) -> DataFrame:
     """One row with a column ``c<ordinal>`` holding each check's failed-row count.
 
-    ``raw_extras`` are further aggregates over the raw rows, computed in the
-    same scan as the raw predicate checks (for example row counts for a log).
+    Each table is read once: raw rows are grouped by all their columns (which
+    also yields the surplus copies), staged rows by the day key (which also
+    yields the repeated keys and the cells for the coverage check).
+    ``raw_extras`` are further row predicates over the raw rows, counted in the
+    same pass (for example the rows a refresh log reports).
     """
-    tables = {"raw": raw, "staged": staged}
-    parts: list[DataFrame] = []
-    for table_name, table in tables.items():
-        exprs = [_count_where(c.predicate()).alias(f"c{i}")
-                 for i, c in enumerate(checks, 1) if c.kind == "predicate" and c.table == table_name]
-        if any(c.kind == "surplus_copies" and c.table == table_name for c in checks):
-            exprs.append(F.count(F.lit(1)).alias(f"{table_name}_rows"))
-        if table_name == "raw" and raw_extras:
-            exprs.extend(expr.alias(name) for name, expr in raw_extras.items())
-        if exprs:
-            parts.append(table.agg(*exprs))
-    for i, c in enumerate(checks, 1):
-        if c.kind == "surplus_copies":
-            distinct_rows = tables[c.table].distinct().agg(F.count(F.lit(1)).alias(f"d{i}"))
-            parts.append(distinct_rows)
-        elif c.kind == "repeated_key":
-            per_key = tables[c.table].groupBy(*c.keys).agg(F.count(F.lit(1)).alias("n"))
-            parts.append(per_key.agg(F.count_if(F.col("n") > 1).alias(f"c{i}")))
-        elif c.kind == "coverage":
-            parts.append(cells_without_target(staged, targets).agg(F.count(F.lit(1)).alias(f"c{i}")))
+    numbered = list(enumerate(checks, 1))
+    raw_checks = [(i, c) for i, c in numbered if c.table == "raw"]
+    staged_checks = [(i, c) for i, c in numbered if c.table == "staged"]
+    parts = []
+    if raw_checks or raw_extras:
+        parts.append(_table_counts(raw, raw_checks, raw.columns, raw_extras or {}, None))
+    if staged_checks:
+        keyed = next((c.keys for _, c in staged_checks if c.kind == "repeated_key"), tuple(DAY_KEYS))
+        parts.append(_table_counts(staged, staged_checks, list(keyed), {}, targets))
     row = parts[0]
     for part in parts[1:]:
         row = row.crossJoin(part)
-    for i, c in enumerate(checks, 1):
-        if c.kind == "surplus_copies":
-            row = row.withColumn(f"c{i}", F.col(f"{c.table}_rows") - F.col(f"d{i}"))
     return row
 
 

@@ -90,9 +90,10 @@ def run_refresh(spark: SparkSession, tables_dir: str, publish_root: str,
 
     rejected = replace_table(staging.quarantine_rows(raw), run.path("quarantine"))
     staged = replace_table(staging.stage_deduplicate(raw), run.path("staged"))
-    null_dropped = F.count_if(~staging.keep_predicate() & staging.rejection_reason().isNull())
+    null_dropped = ~staging.keep_predicate() & staging.rejection_reason().isNull()
     counts = replace_table(quality.check_counts(raw, staged, targets,
-                                                raw_extras={"null_dropped_rows": null_dropped}),
+                                                raw_extras={"raw_rows": F.lit(True),
+                                                            "null_dropped_rows": null_dropped}),
                            run.path("check_counts"))
     report = replace_table(quality.report_from_counts(counts), run.path("quality"))
     fact = replace_table(measures.kpi_monthly(staged, targets), run.path("fact"))
