@@ -109,20 +109,31 @@ def _section(df: DataFrame, section: str, **columns) -> DataFrame:
 
 
 def executive_dashboard(fact: DataFrame, report: DataFrame) -> DataFrame:
-    """The dashboard's figures in one table: totals, months, territories and checks."""
-    totals = report_totals(fact)
-    months = report_monthly_vs_target(fact)
-    regions = report_by_region(fact)
-    checks = report_quality_status(report)
+    """The dashboard's figures in one table: totals, months, territories and checks.
+
+    The three fact sections come from one aggregation over the grouping sets
+    (Month), (Region) and (), so the fact is read and shuffled once;
+    ``grouping_id`` tells a section's NULL key from a rolled-up one.
+    """
+    sums = fact.groupingSets([["Month"], ["Region"], []], "Month", "Region").agg(
+        exact_sum("Revenue").alias("Revenue"),
+        exact_sum("Profit").alias("Profit"),
+        exact_sum(F.coalesce(F.col("RevenueTarget"), F.lit(0.0))).alias("Target"),
+        F.grouping_id("Month", "Region").alias("_set"))
     c = F.col
-    return (
-        _section(totals, "total", revenue=c("Revenue"), profit=c("Profit"), target=c("Target"),
-                 margin=c("ProfitMargin"), attainment=c("RevenueAttainment"), status=c("status"))
-        .unionByName(_section(months, "month", label=c("Month"), revenue=c("Revenue"), target=c("Target"),
-                              attainment=ratio("Revenue", "Target"), status=c("status")))
-        .unionByName(_section(regions, "region", label=c("Region"), revenue=c("Revenue"),
-                              profit=c("Profit"), target=c("Target"), margin=c("ProfitMargin"),
-                              attainment=c("RevenueAttainment"), status=c("status")))
-        .unionByName(_section(checks, "check", label=c("check"), failed_rows=c("failed_rows"),
-                              status=c("status")))
-    )
+    status = _status()
+    by_month, by_region, total = c("_set") == 1, c("_set") == 2, c("_set") == 3
+    section = F.when(total, F.lit("total")).when(by_month, F.lit("month")).otherwise(F.lit("region"))
+    figures = sums.select(
+        section.alias("section"),
+        F.when(by_month, c("Month")).when(by_region, c("Region")).cast("string").alias("label"),
+        c("Revenue").alias("revenue"),
+        F.when(~by_month, c("Profit")).alias("profit"),
+        c("Target").alias("target"),
+        F.when(~by_month, ratio("Profit", "Revenue")).alias("margin"),
+        ratio("Revenue", "Target").alias("attainment"),
+        F.lit(None).cast("bigint").alias("failed_rows"),
+        status.alias("status"))
+    checks = report_quality_status(report)
+    return figures.select(*[F.col(n).cast(k).alias(n) for n, k in DASHBOARD_COLUMNS]).unionByName(
+        _section(checks, "check", label=c("check"), failed_rows=c("failed_rows"), status=c("status")))
