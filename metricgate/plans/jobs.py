@@ -12,10 +12,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricgate.operators import analysis, measures, quality, reports, security, staging
+from metricgate.plans import incremental
+from metricgate.plans.ingest import ingest_sales_drops as land_drops
+from metricgate.plans.refresh import FACT_SCHEMA, read_log, run_refresh
 from metricgate.session import work_dir
-from metricgate.sources.tables import (read_access, read_drops, read_sales, read_targets,
+from metricgate.sources.drops import parse_sales_drops as parse_drops
+from metricgate.sources.sinks import read_csv_extract, write_csv_extract
+from metricgate.sources.tables import (SALES_NAMES, read_access, read_drops, read_sales, read_targets,
                                        replace_table)
 
 
@@ -268,17 +274,12 @@ def user_fact_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole governed refresh and return the published monthly fact."""
-    from metricgate.plans.refresh import run_refresh
-
     run = run_refresh(spark, tables_dir, work_dir(spark, "refresh"))
     return spark.read.parquet(run.path("fact"))
 
 
 def kpi_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the monthly fact as a headed CSV extract and return the rows read back."""
-    from metricgate.plans.refresh import FACT_SCHEMA
-    from metricgate.sources.sinks import read_csv_extract, write_csv_extract
-
     path = work_dir(spark, "extract")
     write_csv_extract(_fact(spark, tables_dir), path)
     return read_csv_extract(spark, path, FACT_SCHEMA)
@@ -286,8 +287,6 @@ def kpi_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the refresh and return its JSON log record read back."""
-    from metricgate.plans.refresh import read_log, run_refresh
-
     return read_log(spark, run_refresh(spark, tables_dir, work_dir(spark, "refresh")))
 
 
@@ -374,34 +373,23 @@ def target_proposal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_sales_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Received CSV lines parsed by their file's header into typed sales records."""
-    from metricgate.sources.drops import parse_sales_drops as parse
-
-    return parse(read_drops(spark, tables_dir))
+    return parse_drops(read_drops(spark, tables_dir))
 
 
 def ingest_sales_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the received files once each; the per-file summary of the ledger."""
-    from metricgate.plans.ingest import ingest_sales_drops as ingest
-
-    return ingest(spark, read_drops(spark, tables_dir), work_dir(spark, "landing"))
+    return land_drops(spark, read_drops(spark, tables_dir), work_dir(spark, "landing"))
 
 
 def drops_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight quality checks on the parsed CSV exports."""
-    from metricgate.sources.drops import parse_sales_drops as parse
-    from metricgate.sources.tables import SALES_NAMES
-
-    raw = parse(read_drops(spark, tables_dir)).filter("parsed").select(*SALES_NAMES)
+    raw = parse_drops(read_drops(spark, tables_dir)).filter("parsed").select(*SALES_NAMES)
     return quality.quality_report(raw, staging.stage_deduplicate(raw), read_targets(spark, tables_dir))
 
 
 def kpi_monthly_merge(spark: SparkSession, tables_dir: str,
                       cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Publish the fact from rows landed before ``cutoff``, merge the rest, return the result."""
-    from pyspark.sql import functions as F
-
-    from metricgate.plans import incremental
-
     raw = read_sales(spark, tables_dir)
     targets = read_targets(spark, tables_dir)
     root = work_dir(spark, "incremental")
