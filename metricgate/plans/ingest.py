@@ -1,18 +1,19 @@
 """Land received CSV exports into the raw sales table, each file exactly once.
 
-An ingest run takes the files not yet in the ledger, parses them, and writes
-in this order:
+An ingest run takes the files not yet in the ledger, parses them once, and
+writes in this order, each under ``batch=<id>/attempt=<attempt>``:
 
-1. ``landed``: the parsed records' seven sales columns plus ``LoadedAt``;
-2. ``rejected_lines``: lines that did not parse, with file, line number,
+1. ``parsed``: every record line with its values, flag, error and text;
+2. ``landed``: the parsed records' seven sales columns plus ``LoadedAt``;
+3. ``rejected_lines``: lines that did not parse, with file, line number,
    text and error;
-3. ``ledger``: one row per file of the batch with its counts.
+4. ``ledger``: one row per file of the batch with its counts, batch and
+   attempt, written last.
 
-Both data tables are partitioned by a batch id derived from the set of files
-in the batch, and written with dynamic partition overwrite. If a run stops
-before its ledger rows are written, the rerun finds the same unloaded files,
-derives the same batch id and overwrites the same partitions, so no record is
-landed twice. Readers take only batches present in the ledger. A file is
+Readers take only the attempts listed in the ledger. If a run stops before
+its ledger rows are written, its files are never read; the rerun finds the
+same unloaded files and lands them as a new attempt, so no record is landed
+twice and nothing is overwritten. A file is
 landed whole (its parsed rows) or not at all; a resent copy under another
 name is another file and is landed again, to be counted by the quality checks.
 """
@@ -21,32 +22,44 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricgate.sources.drops import file_headers, file_summary, parse_sales_drops
-from metricgate.sources.tables import SALES_NAMES, replace_table
+from metricgate.sources.tables import SALES_NAMES
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def ledger(spark: SparkSession, landing_root: str) -> DataFrame | None:
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+        return spark.read.parquet(os.path.join(landing_root, "ledger"))
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return None
+        raise
 
 
-def ledger(spark: SparkSession, landing_root: str) -> DataFrame | None:
-    path = os.path.join(landing_root, "ledger")
-    return spark.read.parquet(path) if _exists(spark, path) else None
+def _listed(spark: SparkSession, landing_root: str, table: str) -> DataFrame:
+    rows = spark.read.parquet(os.path.join(landing_root, table))
+    rows = rows.withColumn("batch", F.col("batch").cast("string")).withColumn("attempt", F.col("attempt").cast("string"))
+    committed = ledger(spark, landing_root).select("batch", "attempt").distinct()
+    return rows.join(committed, ["batch", "attempt"], "left_semi")
 
 
 def landed_sales(spark: SparkSession, landing_root: str) -> DataFrame:
-    """The landed raw sales rows of committed batches (the seven columns and LoadedAt)."""
-    committed = ledger(spark, landing_root).select("batch").distinct()
-    rows = spark.read.parquet(os.path.join(landing_root, "landed"))
-    return rows.join(committed, "batch", "left_semi").select(*SALES_NAMES, "LoadedAt")
+    """The landed raw sales rows of committed attempts (the seven columns and LoadedAt)."""
+    return _listed(spark, landing_root, "landed").select(*SALES_NAMES, "LoadedAt")
+
+
+def rejected_lines(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Lines of landed files that did not parse, with their text and error."""
+    return _listed(spark, landing_root, "rejected_lines").select("file_name", "line_no", "line", "error")
+
+
+def _summary(spark: SparkSession, landing_root: str) -> DataFrame:
+    return ledger(spark, landing_root).select("file_name", "header_ok", "records", "loaded_rows", "bad_rows")
 
 
 def ingest_sales_drops(spark: SparkSession, drops: DataFrame, landing_root: str,
@@ -63,23 +76,24 @@ def ingest_sales_drops(spark: SparkSession, drops: DataFrame, landing_root: str,
                       F.sum(F.pmod(F.xxhash64("file_name"), bound)).alias("h1"),
                       F.sum(F.pmod(F.hash("file_name").cast("bigint"), bound)).alias("h2")).first()
     if batch["n"] == 0:
-        return spark.read.parquet(os.path.join(landing_root, "ledger")).drop("batch", "loaded_at")
+        return _summary(spark, landing_root)
     batch_id = f"{batch['n']}-{batch['h1']:x}-{batch['h2']:x}"
+    attempt = "a" + uuid.uuid4().hex
     stamp = F.lit(loaded_at).cast("timestamp")
-    writer_options = {"partitionOverwriteMode": "dynamic"}
+
+    def folder(table: str) -> str:
+        return os.path.join(landing_root, table, f"batch={batch_id}", f"attempt={attempt}")
 
     # Parse once; landed rows, rejected lines and the summary all read the stored result.
-    parsed = replace_table(parse_sales_drops(pending, keep_line=True),
-                           os.path.join(landing_root, "parsed", f"batch={batch_id}"))
-    (parsed.filter(F.col("parsed"))
-     .select(*SALES_NAMES, stamp.alias("LoadedAt"), F.lit(batch_id).alias("batch"))
-     .write.mode("overwrite").options(**writer_options).partitionBy("batch")
-     .parquet(os.path.join(landing_root, "landed")))
-    (parsed.filter(~F.col("parsed"))
-     .select("file_name", "line_no", "line", "error", F.lit(batch_id).alias("batch"))
-     .write.mode("overwrite").options(**writer_options).partitionBy("batch")
-     .parquet(os.path.join(landing_root, "rejected_lines")))
+    parse_sales_drops(pending, keep_line=True).write.parquet(folder("parsed"))
+    parsed = spark.read.parquet(folder("parsed"))
+    parsed.filter(F.col("parsed")).select(*SALES_NAMES, stamp.alias("LoadedAt")) \
+        .write.parquet(folder("landed"))
+    parsed.filter(~F.col("parsed")).select("file_name", "line_no", "line", "error") \
+        .write.parquet(folder("rejected_lines"))
     summary = file_summary(file_headers(pending), parsed)
-    (summary.withColumn("batch", F.lit(batch_id)).withColumn("loaded_at", stamp)
+    (summary.select("file_name", "header_ok", "records", "loaded_rows", "bad_rows",
+                    F.lit(batch_id).alias("batch"), F.lit(attempt).alias("attempt"),
+                    stamp.alias("loaded_at"))
      .write.mode("append").parquet(os.path.join(landing_root, "ledger")))
-    return spark.read.parquet(os.path.join(landing_root, "ledger")).drop("batch", "loaded_at")
+    return _summary(spark, landing_root)

@@ -394,8 +394,7 @@ def kpi_monthly_merge(spark: SparkSession, tables_dir: str,
     targets = read_targets(spark, tables_dir)
     root = work_dir(spark, "incremental")
     incremental.publish(raw.filter(F.col("LoadedAt") < F.lit(cutoff)), targets, root)
-    incremental.merge(raw.filter(F.col("LoadedAt") >= F.lit(cutoff)), targets, root,
-                      work_dir(spark, "incremental-scratch"))
+    incremental.merge(raw.filter(F.col("LoadedAt") >= F.lit(cutoff)), targets, root)
     return incremental.read_fact(spark, root)
 
 

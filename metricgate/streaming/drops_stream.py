@@ -4,9 +4,9 @@ The source is a folder where each received export is landed as its own
 Parquet file of ``(file_name, line_no, line)`` rows, so a micro-batch holds
 whole files. Each batch is parsed once by the files' own headers and stored
 in ``parsed``; lines that do not parse, with their text and error, are
-copied from it to ``rejected``. Both are written under ``_batch=<id>`` folders that a
-replayed batch overwrites, and the file source's checkpoint makes each file
-part of exactly one batch across restarts.
+copied from it to ``rejected``. Both are appended as one committed attempt
+per batch (``metricgate.streaming.batches``), and the file source's
+checkpoint makes each file part of exactly one batch across restarts.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metricgate.sources.drops import PARSED_COLUMNS, parse_sales_drops
 from metricgate.sources.tables import DROP_COLUMNS, ddl
+from metricgate.streaming.batches import (ATTEMPT, BATCH, commit_batch, new_attempt, read_batch_table,
+                                          write_batch_table)
 
-BATCH = "_batch"
 
 
 def drop_files_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 10) -> DataFrame:
@@ -34,12 +35,14 @@ def start_drops_file_stream(source: DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Parse each arriving batch of files; append parsed rows and rejected lines."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{BATCH}={batch_id}"
-        parse_sales_drops(batch, keep_line=True).write.mode("overwrite") \
-            .parquet(os.path.join(out_dir, "parsed", folder))
-        stored = batch.sparkSession.read.parquet(os.path.join(out_dir, "parsed", folder))
-        stored.filter(~F.col("parsed")).select("file_name", "line_no", "line", "error") \
-            .write.mode("overwrite").parquet(os.path.join(out_dir, "rejected", folder))
+        spark = batch.sparkSession
+        attempt = new_attempt()
+        write_batch_table(parse_sales_drops(batch, keep_line=True), out_dir, "parsed", batch_id, attempt)
+        stored = spark.read.parquet(os.path.join(out_dir, "parsed", f"{BATCH}={batch_id}",
+                                                 f"{ATTEMPT}={attempt}"))
+        write_batch_table(stored.filter(~F.col("parsed")).select("file_name", "line_no", "line", "error"),
+                          out_dir, "rejected", batch_id, attempt)
+        commit_batch(spark, out_dir, batch_id, attempt)
 
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     if interval:
@@ -50,9 +53,9 @@ def start_drops_file_stream(source: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_parsed_drops(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All records parsed so far."""
-    return spark.read.parquet(os.path.join(out_dir, "parsed")).select(*PARSED_COLUMNS)
+    """All records parsed by committed batches."""
+    return read_batch_table(spark, out_dir, "parsed").select(*PARSED_COLUMNS)
 
 
 def read_rejected_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "rejected")).drop(BATCH)
+    return read_batch_table(spark, out_dir, "rejected").drop(BATCH)

@@ -43,11 +43,15 @@ def test_merge_equals_full_build_and_reruns_the_same(spark, data_root, scratch):
     root = os.path.join(scratch, "published")
     incremental.publish(raw.filter(F.col("LoadedAt") < F.lit(cutoff)), targets, root)
     later = raw.filter(F.col("LoadedAt") >= F.lit(cutoff))
-    months = incremental.merge(later, targets, root, os.path.join(scratch, "work1"))
+    before = normalized(incremental.read_fact(spark, root).collect())
+    months = incremental.merge(later, targets, root)
     full = normalized(measures.kpi_monthly(staging.stage_deduplicate(raw), targets).collect())
     assert months and normalized(incremental.read_fact(spark, root).collect()) == full
-    assert incremental.merge(later, targets, root, os.path.join(scratch, "work2")) == []
+    assert incremental.merge(later, targets, root) == []
     assert normalized(incremental.read_fact(spark, root).collect()) == full
+    # Untouched months keep their published cells.
+    untouched = [r for r in before if r[0] not in months]
+    assert set(untouched) <= set(full)
 
 
 def test_refresh_rerun_gives_the_same_publication(spark, data_root, scratch):
