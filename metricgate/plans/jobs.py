@@ -22,7 +22,7 @@ from metricgate.session import work_dir
 from metricgate.sources.drops import parse_sales_drops as parse_drops
 from metricgate.sources.sinks import read_csv_extract, write_csv_extract
 from metricgate.sources.tables import (SALES_NAMES, read_access, read_drops, read_sales, read_targets,
-                                       replace_table)
+                                       store_table)
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def filter_valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid raw rows with their first rejection reason, written as the quarantine table."""
     rejected = staging.quarantine_rows(read_sales(spark, tables_dir))
-    return replace_table(rejected, work_dir(spark, "quarantine"))
+    return store_table(rejected, work_dir(spark, "quarantine"))
 
 
 def null_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def null_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged sales table: valid, standardized, distinct rows, written and read back."""
-    return replace_table(_staged(spark, tables_dir), work_dir(spark, "staged"))
+    return store_table(_staged(spark, tables_dir), work_dir(spark, "staged"))
 
 
 # --- measures ----------------------------------------------------------------
@@ -267,7 +267,7 @@ def access_map_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_fact_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user paired with every fact row they may see, written as one extract per user."""
     pairs = security.user_fact_entitlements(_fact(spark, tables_dir), read_access(spark, tables_dir))
-    return replace_table(pairs, work_dir(spark, "entitlements"), partition_by=["UserEmail"])
+    return store_table(pairs, work_dir(spark, "entitlements"), partition_by=["UserEmail"])
 
 
 # --- publication ---------------------------------------------------------------

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from metricgate.operators import measures, quality, reports, staging
 from metricgate.operators.quality import QualityGateError
 from metricgate.sources import sinks
-from metricgate.sources.tables import (read_access, read_sales, read_targets, replace_table)
+from metricgate.sources.tables import (read_access, read_sales, read_targets, store_table)
 
 LOG_SCHEMA = (
     "refreshed_at TIMESTAMP, raw_rows BIGINT, staged_rows BIGINT, rejected_rows BIGINT, "
@@ -86,19 +86,19 @@ def run_refresh(spark: SparkSession, tables_dir: str, publish_root: str,
     raw = read_sales(spark, tables_dir)
     targets = read_targets(spark, tables_dir)
     # Secured reads of this publication use the access map as it was at refresh time.
-    replace_table(read_access(spark, tables_dir), run.path("access"))
+    store_table(read_access(spark, tables_dir), run.path("access"))
 
-    rejected = replace_table(staging.quarantine_rows(raw), run.path("quarantine"))
-    staged = replace_table(staging.stage_deduplicate(raw), run.path("staged"))
+    rejected = store_table(staging.quarantine_rows(raw), run.path("quarantine"))
+    staged = store_table(staging.stage_deduplicate(raw), run.path("staged"))
     null_dropped = ~staging.keep_predicate() & staging.rejection_reason().isNull()
-    counts = replace_table(quality.check_counts(raw, staged, targets,
+    counts = store_table(quality.check_counts(raw, staged, targets,
                                                 raw_extras={"raw_rows": F.lit(True),
                                                             "null_dropped_rows": null_dropped}),
                            run.path("check_counts"))
-    report = replace_table(quality.report_from_counts(counts), run.path("quality"))
-    fact = replace_table(measures.kpi_monthly(staged, targets), run.path("fact"))
+    report = store_table(quality.report_from_counts(counts), run.path("quality"))
+    fact = store_table(measures.kpi_monthly(staged, targets), run.path("fact"))
     repeats = quality.check_target_repeats(staged, targets)
-    reconciliation = replace_table(quality.reconcile_revenue(staged, fact, tolerance),
+    reconciliation = store_table(quality.reconcile_revenue(staged, fact, tolerance),
                                    run.path("reconciliation"))
 
     quality.enforce(quality.gate_failures(report, repeats, reconciliation))

@@ -34,7 +34,7 @@ def plain_number(c: Column) -> Column:
 
 
 def write_csv_extract(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as headed CSV part files (one file when ``single_file``)."""
+    """Write ``df`` as headed CSV part files (one file when ``single_file``) to a new ``path``."""
     out = df.select(*[
         plain_number(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (DoubleType, FloatType))
         else F.col(f.name)
@@ -42,7 +42,7 @@ def write_csv_extract(df: DataFrame, path: str, single_file: bool = False) -> No
     ])
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 # What the reader returns for a quoted empty field, so that it is told apart
@@ -63,7 +63,7 @@ def read_csv_extract(spark, path: str, schema: StructType | str) -> DataFrame:
 
 def write_json_record(df: DataFrame, path: str) -> None:
     """Write a one-row DataFrame as a single JSON record, NULL fields included."""
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def _escape_html(c: Column) -> Column:
@@ -103,4 +103,4 @@ def write_report_page(dashboard: DataFrame, path: str) -> None:
                                   "_s int, _l string, value string")
     page = (body.unionByName(frame).coalesce(1)
             .sortWithinPartitions(F.asc("_s"), F.asc_nulls_first("_l")).select("value"))
-    page.write.mode("overwrite").text(path)
+    page.write.mode("errorifexists").text(path)

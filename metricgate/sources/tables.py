@@ -73,13 +73,15 @@ def read_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sales_drops", DROP_COLUMNS)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Store a result as Parquet at ``path``, replacing what was there, and read it back.
+def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store a result as Parquet at a new ``path`` and read it back.
 
     Reading back cuts the lineage: later stages scan the stored rows instead of
-    recomputing them, and every consumer sees the same snapshot.
+    recomputing them, and every consumer sees the same snapshot. The path must
+    not exist yet; a table is replaced by publishing a new one, never by
+    deleting files in place.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
