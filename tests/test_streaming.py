@@ -110,3 +110,34 @@ def test_closed_books_freezes_months(spark, scratch, landed):
     late = ss.read_late_rows(spark, out).collect()
     # The 2026-01-20 row landed on 2026-03-01, after January closed on 2026-02-06.
     assert [(r["OrderDate"], r["Revenue"]) for r in late] == [(D(2026, 1, 20), 12.0)]
+
+
+def test_drop_files_stream_parses_each_file_once(spark, scratch):
+    from metricgate.sources.drops import parse_sales_drops
+    from metricgate.streaming import drops_stream as ds
+
+    # Made-up received files: one good, one with a bad header, one with a bad line.
+    files = {
+        "in/a.csv": ["OrderDate,Region,Department,Revenue,Profit,Orders,DataSource",
+                     "2026-01-05,West,Retail,100.00,20.00,4,POS", ""],
+        "in/b.csv": ["OrderDate,Region,Dept,Revenue,Profit,Orders,DataSource",
+                     "2026-01-05,West,Retail,1,1,1,POS"],
+        "in/c.csv": ["Revenue,Orders,Department,Region,DataSource,OrderDate,Profit",
+                     '7.5,2,"Cards, Co-brand",East,ERP,2026-02-01,1', "junk"],
+    }
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    landing = os.path.join(scratch, "drops")
+    for name in files:
+        part = [r for r in rows if r[0] == name]
+        spark.createDataFrame(part, "file_name string, line_no bigint, line string").coalesce(1) \
+            .write.mode("append").parquet(landing)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    for _ in range(2):
+        ds.start_drops_file_stream(ds.drop_files_stream(spark, landing, files_per_batch=1),
+                                   out, cp).awaitTermination()
+    expected = parse_sales_drops(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    assert normalized(ds.read_parsed_drops(spark, out).collect()) == normalized(expected.collect())
+    landed = ds.read_landed_sales(spark, out).collect()
+    assert sorted(r["Revenue"] for r in landed) == [7.5, 100.0]
+    rejected = {(r["file_name"], r["line_no"]) for r in ds.read_rejected_lines(spark, out).collect()}
+    assert rejected == {("in/b.csv", 2), ("in/c.csv", 3)}
