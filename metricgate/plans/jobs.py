@@ -21,8 +21,8 @@ from metricgate.plans.refresh import FACT_SCHEMA, read_log, run_refresh
 from metricgate.session import work_dir
 from metricgate.sources.drops import parse_sales_drops as parse_drops
 from metricgate.sources.sinks import read_csv_extract, write_csv_extract
-from metricgate.sources.tables import (SALES_NAMES, read_access, read_drops, read_sales, read_targets,
-                                       store_table)
+from metricgate.sources.tables import (SALES_NAMES, publish_table, read_access, read_drops,
+                                       read_published_table, read_sales, read_targets, store_table)
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,3 +457,28 @@ def row_level_security(spark: SparkSession, tables_dir: str, email: str = DEFAUL
 def refresh_pipeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole governed refresh; returns the published fact."""
     return kpi_refresh(spark, tables_dir)
+
+
+def replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the monthly fact as a named table, replacing the version before it.
+
+    The fact from the rows landed before the merge cutoff is published first,
+    then the fact from all rows replaces it; readers get the newest version.
+    """
+    raw = read_sales(spark, tables_dir)
+    targets = read_targets(spark, tables_dir)
+    root = work_dir(spark, "tables")
+    early = staging.stage_deduplicate(raw.filter(F.col("LoadedAt") < F.lit(DEFAULT_CUTOFF)))
+    publish_table(measures.kpi_monthly(early, targets), root, "fact_kpi_monthly")
+    publish_table(_fact(spark, tables_dir), root, "fact_kpi_monthly")
+    return read_published_table(spark, root, "fact_kpi_monthly", FACT_SCHEMA)
+
+
+def sink_kpi_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CSV extract of the monthly fact, read back (the extract sink)."""
+    return kpi_extract(spark, tables_dir)
+
+
+def sink_refresh_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON refresh log of a refresh, read back (the log sink)."""
+    return refresh_log(spark, tables_dir)

@@ -9,6 +9,8 @@ still read by meaning, and column pruning reaches the Parquet scan.
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,3 +90,26 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     # Reading with the written schema keeps partition values as typed text
     # instead of letting Spark guess numbers or dates from folder names.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def publish_table(df: DataFrame, root: str, name: str) -> str:
+    """Replace table ``name`` under ``root`` with ``df``: a new version, then the index.
+
+    The rows go to ``<root>/<name>/v=<version>``; only after they are written
+    is the version appended to ``<root>/<name>_versions``. Readers take the
+    newest listed version, so they see the old table or the new one whole,
+    and nothing already written is deleted.
+    """
+    spark = df.sparkSession
+    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    df.write.mode("errorifexists").parquet(os.path.join(root, name, f"v={version}"))
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append") \
+        .parquet(os.path.join(root, f"{name}_versions"))
+    return version
+
+
+def read_published_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """The newest listed version of table ``name`` under ``root``."""
+    newest = spark.read.parquet(os.path.join(root, f"{name}_versions")) \
+        .agg(F.max("version").alias("version")).first()["version"]
+    return spark.read.schema(schema).parquet(os.path.join(root, name, f"v={newest}"))
