@@ -150,11 +150,6 @@ def report_from_counts(counts: DataFrame, checks: list[Check] = QUALITY_CHECKS)
     return report.withColumn("passed", F.col("failed_rows") == 0).select(*REPORT_COLUMNS)
 
 
-def single_check(report: DataFrame, ordinal: int) -> DataFrame:
-    """One check's row of the report, without the ordinal."""
-    return report.filter(F.col("ordinal") == ordinal).select("check", "severity", "failed_rows", "passed")
-
-
 def quality_gate(report: DataFrame) -> DataFrame:
     """The failed BLOCKING checks of a report; warnings never appear."""
     return report.filter((F.col("severity") == BLOCKING) & ~F.col("passed"))
