@@ -12,6 +12,11 @@ Snapshot consistency: the raw table is listed once, and every later stage
 reads the stored staged rows and fact, so the rows checked are the rows
 published. Gates are all evaluated before stopping, so the error names every
 failed gate at once.
+
+Steps that do not depend on each other (quarantine, staging and the access
+snapshot; checks and the fact; extract and report page) are submitted to
+Spark together from separate threads, so one step's short stages do not leave
+the rest of the cluster idle.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ import os
 import sys
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +57,13 @@ class Publication:
         return os.path.join(self.run_dir, table)
 
 
+def _together(*steps):
+    """Run independent Spark steps concurrently; results in order, first error raised."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [future.result() for future in futures]
+
+
 def _run_id(started: dt.datetime) -> str:
     return started.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
@@ -85,26 +98,30 @@ def run_refresh(spark: SparkSession, tables_dir: str, publish_root: str,
 
     raw = read_sales(spark, tables_dir)
     targets = read_targets(spark, tables_dir)
-    # Secured reads of this publication use the access map as it was at refresh time.
-    store_table(read_access(spark, tables_dir), run.path("access"))
-
-    rejected = store_table(staging.quarantine_rows(raw), run.path("quarantine"))
-    staged = store_table(staging.stage_deduplicate(raw), run.path("staged"))
+    access = read_access(spark, tables_dir)
     null_dropped = ~staging.keep_predicate() & staging.rejection_reason().isNull()
-    counts = store_table(quality.check_counts(raw, staged, targets,
-                                                raw_extras={"raw_rows": F.lit(True),
-                                                            "null_dropped_rows": null_dropped}),
-                           run.path("check_counts"))
-    report = store_table(quality.report_from_counts(counts), run.path("quality"))
-    fact = store_table(measures.kpi_monthly(staged, targets), run.path("fact"))
+
+    # Secured reads of this publication use the access map as it was at refresh time.
+    _, rejected, staged = _together(
+        lambda: store_table(access, run.path("access")),
+        lambda: store_table(staging.quarantine_rows(raw), run.path("quarantine")),
+        lambda: store_table(staging.stage_deduplicate(raw), run.path("staged")))
+    counts, fact = _together(
+        lambda: store_table(quality.check_counts(raw, staged, targets,
+                                                 raw_extras={"raw_rows": F.lit(True),
+                                                             "null_dropped_rows": null_dropped}),
+                            run.path("check_counts")),
+        lambda: store_table(measures.kpi_monthly(staged, targets), run.path("fact")))
+    report, reconciliation = _together(
+        lambda: store_table(quality.report_from_counts(counts), run.path("quality")),
+        lambda: store_table(quality.reconcile_revenue(staged, fact, tolerance), run.path("reconciliation")))
     repeats = quality.check_target_repeats(staged, targets)
-    reconciliation = store_table(quality.reconcile_revenue(staged, fact, tolerance),
-                                   run.path("reconciliation"))
 
     quality.enforce(quality.gate_failures(report, repeats, reconciliation))
 
-    sinks.write_csv_extract(fact, run.path("extract"), single_file=single_file_extract)
-    sinks.write_report_page(reports.executive_dashboard(fact, report), run.path("dashboard"))
+    _together(
+        lambda: sinks.write_csv_extract(fact, run.path("extract"), single_file=single_file_extract),
+        lambda: sinks.write_report_page(reports.executive_dashboard(fact, report), run.path("dashboard")))
 
     raw_counts = counts.select("raw_rows", "null_dropped_rows")
     accounting = raw_counts.crossJoin(staged.agg(F.count(F.lit(1)).alias("staged_rows"))) \
