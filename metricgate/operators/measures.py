@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from metricgate.functions.numeric import exact_sum, ratio, round_half_away
 from metricgate.functions.text import month_key
+from metricgate.operators.single_rows import side_by_side
 from metricgate.sources.tables import CELL_KEYS, DAY_KEYS, SALES_NAMES
 
 
@@ -134,7 +135,7 @@ def measures_by(staged: DataFrame, targets: DataFrame, dims: list[str]) -> DataF
             *[F.coalesce(sales[d], planned[d]).alias(d) for d in dims],
             "revenue_sum", "profit_sum", "Orders", "Target")
     else:
-        joined = sales.crossJoin(planned)
+        joined = side_by_side(sales, planned)
     return joined.select(
         *dims,
         F.col("revenue_sum").alias("Revenue"),

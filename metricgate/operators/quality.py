@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from metricgate.functions.numeric import exact_sum, is_finite, round_half_away
 from metricgate.functions.text import month_key
 from metricgate.operators.measures import repeated_target_cells
+from metricgate.operators.single_rows import side_by_side
 from metricgate.sources.tables import CELL_KEYS, DAY_KEYS
 
 WARNING = "WARNING"
@@ -99,7 +100,7 @@ def _table_counts(table: DataFrame, checks: list[tuple[int, Check]], group_keys:
             cells = measures_cells(grouped)
             uncovered = cells.join(targets.select(*CELL_KEYS), CELL_KEYS, "left_anti") \
                 .agg(F.count(F.lit(1)).alias(f"c{i}"))
-            row = uncovered if row is None else row.crossJoin(uncovered)
+            row = uncovered if row is None else side_by_side(row, uncovered)
     return row
 
 
@@ -128,10 +129,7 @@ def check_counts(raw: DataFrame, staged: DataFrame, targets: DataFrame,
     if staged_checks:
         keyed = next((c.keys for _, c in staged_checks if c.kind == "repeated_key"), tuple(DAY_KEYS))
         parts.append(_table_counts(staged, staged_checks, list(keyed), {}, targets))
-    row = parts[0]
-    for part in parts[1:]:
-        row = row.crossJoin(part)
-    return row
+    return side_by_side(*parts)
 
 
 def quality_report(raw: DataFrame, staged: DataFrame, targets: DataFrame,
@@ -171,7 +169,7 @@ def reconcile_revenue(staged: DataFrame, fact: DataFrame, tolerance: float = 0.0
         round_half_away(exact_sum("Revenue"), 2).alias("staged_revenue"),
         F.count_if(~F.coalesce(is_finite("Revenue"), F.lit(True))).alias("non_finite"))
     published = fact.agg(round_half_away(exact_sum("Revenue"), 2).alias("published_revenue"))
-    both = staged_side.crossJoin(published)
+    both = side_by_side(staged_side, published)
     passed = F.coalesce(
         (F.abs(F.col("staged_revenue") - F.col("published_revenue")) < F.lit(tolerance))
         & (F.col("non_finite") == 0), F.lit(False))
@@ -181,11 +179,10 @@ def reconcile_revenue(staged: DataFrame, fact: DataFrame, tolerance: float = 0.0
 def row_accounting(raw: DataFrame, staged: DataFrame, rejected: DataFrame,
                    null_dropped: DataFrame, fact: DataFrame) -> DataFrame:
     """Row counts through the refresh; duplicates_removed = raw - staged - rejected."""
-    counts = None
-    for name, df in [("raw_rows", raw), ("staged_rows", staged), ("rejected_rows", rejected),
-                     ("null_dropped_rows", null_dropped), ("kpi_rows", fact)]:
-        one = df.agg(F.count(F.lit(1)).alias(name))
-        counts = one if counts is None else counts.crossJoin(one)
+    counts = side_by_side(*[
+        df.agg(F.count(F.lit(1)).alias(name))
+        for name, df in [("raw_rows", raw), ("staged_rows", staged), ("rejected_rows", rejected),
+                         ("null_dropped_rows", null_dropped), ("kpi_rows", fact)]])
     return counts.withColumn(
         "duplicates_removed", F.col("raw_rows") - F.col("staged_rows") - F.col("rejected_rows"))
 

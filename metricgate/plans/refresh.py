@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from metricgate.operators import measures, quality, reports, staging
 from metricgate.operators.quality import QualityGateError
+from metricgate.operators.single_rows import side_by_side
 from metricgate.sources import sinks
 from metricgate.sources.tables import (read_access, read_sales, read_targets, store_table)
 
@@ -76,7 +77,7 @@ def build_log(started: dt.datetime, duration_s: float, accounting: DataFrame, re
     checks = checks.select(F.transform("checks", lambda c: F.struct(
         c["check"].alias("check"), c["severity"].alias("severity"),
         c["failed_rows"].alias("failed_rows"), c["passed"].alias("passed"))).alias("quality_checks"))
-    row = accounting.crossJoin(checks).crossJoin(reconciliation)
+    row = side_by_side(accounting, checks, reconciliation)
     return row.select(
         F.lit(started).cast("timestamp").alias("refreshed_at"),
         "raw_rows", "staged_rows", "rejected_rows", "null_dropped_rows", "duplicates_removed",
@@ -124,10 +125,12 @@ def run_refresh(spark: SparkSession, tables_dir: str, publish_root: str,
         lambda: sinks.write_report_page(reports.executive_dashboard(fact, report), run.path("dashboard")))
 
     raw_counts = counts.select("raw_rows", "null_dropped_rows")
-    accounting = raw_counts.crossJoin(staged.agg(F.count(F.lit(1)).alias("staged_rows"))) \
-        .crossJoin(rejected.agg(F.count(F.lit(1)).alias("rejected_rows"))) \
-        .crossJoin(fact.agg(F.count(F.lit(1)).alias("kpi_rows"))) \
-        .withColumn("duplicates_removed", F.col("raw_rows") - F.col("staged_rows") - F.col("rejected_rows"))
+    accounting = side_by_side(
+        raw_counts,
+        staged.agg(F.count(F.lit(1)).alias("staged_rows")),
+        rejected.agg(F.count(F.lit(1)).alias("rejected_rows")),
+        fact.agg(F.count(F.lit(1)).alias("kpi_rows")),
+    ).withColumn("duplicates_removed", F.col("raw_rows") - F.col("staged_rows") - F.col("rejected_rows"))
     log = build_log(started, time.monotonic() - clock, accounting, report, reconciliation)
     sinks.write_json_record(log, run.path("log"))
 
