@@ -267,7 +267,10 @@ def access_map_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_fact_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user paired with every fact row they may see, written as one extract per user."""
     pairs = security.user_fact_entitlements(_fact(spark, tables_dir), read_access(spark, tables_dir))
-    return store_table(pairs, work_dir(spark, "entitlements"), partition_by=["UserEmail"])
+    # Grouping by user and territory before the per-user write gives each user
+    # few files, while a user who sees everything is still spread over tasks.
+    return store_table(pairs.repartition("UserEmail", "Region"), work_dir(spark, "entitlements"),
+                       partition_by=["UserEmail"])
 
 
 # --- publication ---------------------------------------------------------------
