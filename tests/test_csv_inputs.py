@@ -26,6 +26,7 @@ def _write(folder: str, name: str, text: str) -> str:
 
 
 def test_reordered_header_reads_by_name(spark, scratch):
+    # Made-up CSV files: the same two records with two header orders.
     plain = _write(scratch, "plain", "OrderDate,Region,Department,Revenue,Profit,Orders,DataSource\n"
                                      '2026-01-05,West,"Cards, Co-brand",100.5,20,4,POS\n'
                                      "2026-01-06, East ,Retail,,1.25,2,\n")
@@ -44,12 +45,14 @@ def test_reordered_header_reads_by_name(spark, scratch):
 @pytest.mark.parametrize("bad", ["2026-01-05,West,Retail,abc,1,1,POS", "2026-01,West,Retail,1,1,1,POS",
                                  "2026-01-05,West,Retail,1,1,2.7,POS"])
 def test_bad_values_are_errors_not_nulls(spark, scratch, bad):
+    # Deliberately broken made-up lines: a word for Revenue, a month for a date, a decimal count.
     path = _write(scratch, "bad", "OrderDate,Region,Department,Revenue,Profit,Orders,DataSource\n" + bad + "\n")
     with pytest.raises(ERRORS):
         scan_sales_csv(spark, path).collect()
 
 
 def test_files_with_different_orders_are_an_error(spark, scratch):
+    # Two made-up files whose headers disagree on the column order.
     path = os.path.join(scratch, "mixed")
     _write(path, "a", "OrderDate,Region,Department,Revenue,Profit,Orders,DataSource\n"
                       "2026-01-05,West,Retail,1,1,1,POS\n")
