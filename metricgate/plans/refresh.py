@@ -175,11 +175,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tolerance", type=float, default=0.05, help="reconciliation tolerance")
     parser.add_argument("--single-file-extract", action="store_true",
                         help="write the CSV extract as one file (small facts only)")
+    parser.add_argument("--shuffle-partitions", type=int, default=None,
+                        help="partitions of the largest shuffle (staging); adaptive execution "
+                             "coalesces smaller ones (about staged bytes / 200 MB)")
     args = parser.parse_args(argv)
 
     from metricgate.session import build_session
 
-    spark = build_session("metricgate-refresh")
+    spark = build_session("metricgate-refresh", shuffle_partitions=args.shuffle_partitions)
     try:
         run = run_refresh(spark, args.tables, args.publish, args.tolerance, args.single_file_extract)
     except QualityGateError as error:
