@@ -141,3 +141,17 @@ def test_drop_files_stream_parses_each_file_once(spark, scratch):
     assert sorted(r["Revenue"] for r in landed) == [7.5, 100.0]
     rejected = {(r["file_name"], r["line_no"]) for r in ds.read_rejected_lines(spark, out).collect()}
     assert rejected == {("in/b.csv", 2), ("in/c.csv", 3)}
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch, landed):
+    landing, raw, targets = landed
+    out, cp = os.path.join(scratch, "m"), os.path.join(scratch, "cm")
+    first = os.path.join(scratch, "first")
+    for rows in BATCHES[:2]:
+        spark.createDataFrame(rows, ddl(RAW_SALES_COLUMNS)).coalesce(1).write.mode("append").parquet(first)
+    ss.start_kpi_monthly_stream(_source(spark, first), targets, out, cp).awaitTermination()
+    assert ss.compact_changelog(spark, out, ["Month", "Region", "Department"]) is not None
+    spark.createDataFrame(BATCHES[2], ddl(RAW_SALES_COLUMNS)).coalesce(1).write.mode("append").parquet(first)
+    ss.start_kpi_monthly_stream(_source(spark, first), targets, out, cp).awaitTermination()
+    expected = measures.kpi_monthly(staging.stage_deduplicate(raw), targets)
+    assert normalized(ss.read_kpi_monthly(spark, out).collect()) == normalized(expected.collect())
