@@ -30,6 +30,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,7 +144,12 @@ def run_refresh(spark: SparkSession, tables_dir: str, publish_root: str,
 
 def latest_publication(spark: SparkSession, publish_root: str) -> Publication:
     """The newest completed refresh under ``publish_root``."""
-    listed = spark.read.parquet(os.path.join(publish_root, "publications"))
+    try:
+        listed = spark.read.parquet(os.path.join(publish_root, "publications"))
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            raise FileNotFoundError(f"no publication under {publish_root}") from error
+        raise
     newest = listed.agg(F.max("run_id").alias("run_id")).first()["run_id"]
     if newest is None:
         raise FileNotFoundError(f"no publication under {publish_root}")

@@ -155,3 +155,28 @@ def test_compacted_changelog_reads_the_same(spark, scratch, landed):
     ss.start_kpi_monthly_stream(_source(spark, first), targets, out, cp).awaitTermination()
     expected = measures.kpi_monthly(staging.stage_deduplicate(raw), targets)
     assert normalized(ss.read_kpi_monthly(spark, out).collect()) == normalized(expected.collect())
+
+
+def test_closed_books_after_compaction(spark, scratch, landed):
+    from metricgate.operators.analysis import staged_arrivals
+
+    _, raw, targets = landed
+    first = os.path.join(scratch, "first")
+    out, cp = os.path.join(scratch, "cb"), os.path.join(scratch, "ccb")
+    for rows in BATCHES[:2]:
+        spark.createDataFrame(rows, ddl(RAW_SALES_COLUMNS)).coalesce(1).write.mode("append").parquet(first)
+    ss.start_closed_books_stream(_source(spark, first), out, cp).awaitTermination()
+    ss.compact_closed_books(spark, out)
+    spark.createDataFrame(BATCHES[2], ddl(RAW_SALES_COLUMNS)).coalesce(1).write.mode("append").parquet(first)
+    ss.start_closed_books_stream(_source(spark, first), out, cp).awaitTermination()
+    on_time = staged_arrivals(raw).filter("arrival < close").select(*staging.stage_deduplicate(raw).columns)
+    expected = measures.kpi_monthly(on_time, targets)
+    assert normalized(ss.read_closed_books(spark, out, targets).collect()) == normalized(expected.collect())
+    assert len(ss.read_late_rows(spark, out).collect()) == 1
+
+
+def test_no_publication_is_a_clear_error(spark, scratch):
+    from metricgate.plans.refresh import latest_publication
+
+    with pytest.raises(FileNotFoundError):
+        latest_publication(spark, os.path.join(scratch, "empty"))
