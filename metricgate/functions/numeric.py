@@ -52,14 +52,17 @@ def exact_decimal_sum(c: Column | str, window: WindowSpec | None = None) -> Colu
     return total.cast("decimal(38,0)") * F.lit(_CENT).cast("decimal(2,2)")
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Aggregate: exact sum of a two-decimal money column, as a double.
+def exact_sum(c: Column | str, window: WindowSpec | None = None) -> Column:
+    """Exact sum of a two-decimal money column, as a double; over ``window`` if one is given.
 
     NULLs are ignored and a sum over only NULLs is NULL. If any value is NaN
     or infinite, the plain double sum is returned so the fault shows.
     """
     c = _col(c)
-    return F.when(F.max(~is_finite(c)), F.sum(c)).otherwise(exact_decimal_sum(c).cast("double"))
+    odd, plain = F.max(~is_finite(c)), F.sum(c)
+    if window is not None:
+        odd, plain = odd.over(window), plain.over(window)
+    return F.when(odd, plain).otherwise(exact_decimal_sum(c, window).cast("double"))
 
 
 def round_half_away(c: Column | str, digits: int) -> Column:

@@ -15,9 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricgate.functions.numeric import exact_decimal_sum, exact_sum, ratio, round_half_away
+from metricgate.functions.numeric import exact_sum, ratio, round_half_away
 from metricgate.functions.text import month_close, month_key, previous_month
 from metricgate.operators import measures, staging
+from metricgate.operators.single_rows import with_each_row
 from metricgate.sources.tables import CELL_KEYS, SALES_NAMES
 
 UNIT_KEYS = ["Region", "Department"]
@@ -44,8 +45,8 @@ def kpi_ytd(fact: DataFrame) -> DataFrame:
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ytd = fact.select(
         *CELL_KEYS,
-        exact_decimal_sum("Revenue", to_date).cast("double").alias("YtdRevenue"),
-        exact_decimal_sum("RevenueTarget", to_date).cast("double").alias("YtdTarget"))
+        exact_sum("Revenue", to_date).alias("YtdRevenue"),
+        exact_sum("RevenueTarget", to_date).alias("YtdTarget"))
     return ytd.withColumn("YtdAttainment",
                           round_half_away(ratio("YtdRevenue", "YtdTarget"), 4))
 
@@ -67,7 +68,7 @@ def kpi_month_over_month(fact: DataFrame) -> DataFrame:
 def department_mix(fact: DataFrame) -> DataFrame:
     """Each unit's share of its territory's monthly Revenue (unrounded)."""
     territory_month = Window.partitionBy("Month", "Region")
-    total = exact_decimal_sum("Revenue", territory_month).cast("double")
+    total = exact_sum("Revenue", territory_month)
     return fact.select(*CELL_KEYS, "Revenue", ratio("Revenue", total).alias("Share"))
 
 
@@ -124,49 +125,29 @@ def kpi_monthly_as_of(raw: DataFrame, targets: DataFrame, as_of: dt.datetime) ->
     return measures.kpi_monthly(staging.stage_deduplicate(landed), targets)
 
 
-def restatement_report(raw: DataFrame, targets: DataFrame) -> DataFrame:
+def restatement_report(raw: DataFrame) -> DataFrame:
     """Fact cells whose Revenue changed after their month closed: closed against final."""
-    arrivals = staged_arrivals(raw)
-    staged = arrivals.select(*SALES_NAMES)
-    fact = measures.kpi_monthly(staged, targets)
-    on_time = arrivals.filter(F.col("arrival") < F.col("close")).groupBy(*CELL_KEYS).agg(
-        round_half_away(exact_sum("Revenue"), 2).alias("closed_revenue"))
-    cells = fact.select(*CELL_KEYS, F.col("Revenue").alias("final_revenue"))
-    joined = join_null_safe(cells, on_time, CELL_KEYS, "left")
-    closed = F.coalesce(F.col("closed_revenue"), F.lit(0.0))
-    return joined.select(
-        *CELL_KEYS, closed.alias("closed_revenue"), "final_revenue",
-        round_half_away(F.col("final_revenue") - closed, 2).alias("change"),
+    on_time = F.when(F.col("arrival") < F.col("close"), F.col("Revenue"))
+    cells = staged_arrivals(raw).groupBy(*CELL_KEYS).agg(
+        F.coalesce(round_half_away(exact_sum(on_time), 2), F.lit(0.0)).alias("closed_revenue"),
+        round_half_away(exact_sum("Revenue"), 2).alias("final_revenue"))
+    return cells.select(
+        *CELL_KEYS, "closed_revenue", "final_revenue",
+        round_half_away(F.col("final_revenue") - F.col("closed_revenue"), 2).alias("change"),
     ).filter(F.col("closed_revenue") != F.col("final_revenue"))
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Per group of ``keys``: the exact median of non-NULL ``value`` (mean of the two middle ones).
+def daily_revenue_anomalies(daily: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """Days whose Revenue lies more than ``threshold`` MADs from their unit's median.
 
-    Each group is sorted inside its window partition; groups here are one
-    territory and unit's days, so a partition is bounded by the calendar.
+    A window holds one territory and unit's days, so its size is bounded by the calendar.
     """
-    w = Window.partitionBy(*keys)
-    ranked = df.filter(F.col(value).isNotNull()).select(
-        *keys, F.col(value),
-        F.row_number().over(w.orderBy(value)).alias("_rank"),
-        F.count(F.lit(1)).over(w).alias("_n"))
-    middle = (F.col("_rank") == F.floor((F.col("_n") + 1) / 2)) | \
-             (F.col("_rank") == F.floor(F.col("_n") / 2) + 1)
-    return ranked.filter(middle).groupBy(*keys).agg(F.avg(value).alias(name))
-
-
-def daily_revenue_anomalies(daily: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Days whose Revenue lies more than ``threshold`` MADs from their unit's median."""
-    days = daily.filter(F.col("Revenue").isNotNull()).select("OrderDate", *UNIT_KEYS, "Revenue")
-    medians = exact_median(days, UNIT_KEYS, "Revenue", "median")
-    with_median = join_null_safe(days, medians, UNIT_KEYS)
-    deviations = with_median.withColumn("_dev", F.abs(F.col("Revenue") - F.col("median")))
-    mads = exact_median(deviations, UNIT_KEYS, "_dev", "mad")
-    flagged = join_null_safe(deviations, mads, UNIT_KEYS).select(
-        "OrderDate", *UNIT_KEYS, "Revenue", "median", "mad", "_dev")
-    return flagged.filter((F.col("mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("mad"))) \
-        .drop("_dev")
+    unit = Window.partitionBy(*UNIT_KEYS)
+    deviation = F.abs(F.col("Revenue") - F.col("median"))
+    return (daily.filter(F.col("Revenue").isNotNull()).select("OrderDate", *UNIT_KEYS, "Revenue")
+            .withColumn("median", F.median("Revenue").over(unit))
+            .withColumn("mad", F.median(deviation).over(unit))
+            .filter((F.col("mad") > 0) & (deviation > F.lit(threshold) * F.col("mad"))))
 
 
 def approx_daily_revenue_quantiles(daily: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -183,44 +164,36 @@ def approx_daily_revenue_quantiles(daily: DataFrame, accuracy: int = 10000) -> D
                     F.col("_q")[2].alias("p99")))
 
 
-def approx_distinct_units(staged: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate count of distinct (Region, Department) pairs per month (HyperLogLog++)."""
-    return (measures.with_month(staged).groupBy("Month")
+def approx_distinct_units(valid: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Approximate count of distinct (Region, Department) pairs per month (HyperLogLog++).
+
+    Copies don't change the estimate, so ``valid`` may be standardized rows before deduplication.
+    """
+    return (measures.with_month(valid).groupBy("Month")
             .agg(F.approx_count_distinct(F.struct("Region", "Department"), rsd)
                  .cast("double").alias("units_estimate")))
 
 
-def revenue_forecast(fact: DataFrame, history: int = 6) -> DataFrame:
-    """Next month's Revenue per territory and unit from a least-squares trend.
+def revenue_forecast(fact: DataFrame) -> DataFrame:
+    """Revenue of the month after the fact's last one, per territory and unit.
 
-    Uses each unit's last ``history`` fact months (month index as x, Revenue
-    as y). With fewer than three months the forecast is their mean; a
-    negative trend forecast is floored at 0. Sums are taken per unit, so the
-    work is one window and one aggregate keyed by unit.
+    The forecast is the least-squares line through all of a unit's months (month
+    number as x, Revenue as y), read at the forecast month and never below 0. A
+    single month gives a level line. Every unit is forecast for the same month,
+    also one whose sales ended earlier.
     """
-    idx = F.year(F.to_date(F.concat("Month", F.lit("-01")))) * 12 + \
-        F.month(F.to_date(F.concat("Month", F.lit("-01"))))
-    recent = Window.partitionBy(*UNIT_KEYS).orderBy(F.desc("Month"))
-    points = (fact.filter(F.col("Revenue").isNotNull())
-              .select(*UNIT_KEYS, "Month", "Revenue", idx.alias("x"),
-                      F.row_number().over(recent).alias("_recent"))
-              .filter(F.col("_recent") <= history))
+    first = F.to_date(F.concat("Month", F.lit("-01")))
+    points = fact.filter(F.col("Revenue").isNotNull()).select(
+        *UNIT_KEYS, "Month", "Revenue", (F.year(first) * 12 + F.month(first)).alias("x"))
     fit = points.groupBy(*UNIT_KEYS).agg(
         F.count(F.lit(1)).alias("history_months"), F.max("Month").alias("last_month"),
-        F.max("x").alias("last_x"), F.sum("x").alias("sx"), F.sum("Revenue").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("Revenue")).alias("sxy"))
-    n = F.col("history_months")
-    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.try_divide(n * F.col("sxy") - F.col("sx") * F.col("sy"), denom)
-    intercept = (F.col("sy") - slope * F.col("sx")) / n
-    trend = intercept + slope * (F.col("last_x") + 1)
-    mean = F.col("sy") / n
-    forecast = F.when(n >= 3, F.greatest(trend, F.lit(0.0))).otherwise(mean)
-    next_month = F.date_format(F.add_months(F.to_date(F.concat("last_month", F.lit("-01"))), 1), "yyyy-MM")
-    return fit.select(
-        *UNIT_KEYS, "last_month", next_month.alias("forecast_month"), "history_months",
-        F.when(n >= 3, F.lit("linear_trend")).otherwise(F.lit("mean")).alias("method"),
-        round_half_away(forecast, 2).alias("forecast_revenue"))
+        F.avg("x").alias("mean_x"), F.avg("Revenue").alias("mean_y"),
+        F.coalesce(F.try_divide(F.covar_pop("x", "Revenue"), F.var_pop("x")), F.lit(0.0)).alias("slope"))
+    upcoming = fact.agg(F.add_months(F.max(first), 1).alias("next"))
+    forecast = F.col("mean_y") + F.col("slope") * (F.year("next") * 12 + F.month("next") - F.col("mean_x"))
+    return with_each_row(fit, upcoming).select(
+        *UNIT_KEYS, "last_month", F.date_format("next", "yyyy-MM").alias("forecast_month"), "history_months",
+        round_half_away(F.greatest(forecast, F.lit(0.0)), 2).alias("forecast_revenue"))
 
 
 def target_proposal(fact: DataFrame, uplift: float = 0.05, step: float = 100.0) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +85,10 @@ def _table_counts(table: DataFrame, checks: list[tuple[int, Check]], group_keys:
     takes the groups' cells, anti-joined with the targets.
     """
     per_row = [(i, c) for i, c in checks if c.kind == "predicate"]
+    if len(per_row) == len(checks) and not extras:
+        # Only failing rows count, so they are picked first: no grouping, and few rows to deduplicate.
+        failing = reduce(or_, [F.coalesce(c.predicate(), F.lit(False)) for _, c in per_row])
+        return table.where(failing).agg(*[_count_where(c.predicate()).alias(f"c{i}") for i, c in per_row])
     grouped = table.groupBy(*group_keys).agg(
         F.count(F.lit(1)).alias("_rows"),
         *[_count_where(c.predicate()).alias(f"_p{i}") for i, c in per_row],

@@ -33,8 +33,11 @@ from metricgate.sources.tables import SALES_NAMES
 
 
 def ledger(spark: SparkSession, landing_root: str) -> DataFrame | None:
+    """The files of committed attempts, one row each; None before the first commit."""
     try:
-        return spark.read.parquet(os.path.join(landing_root, "ledger"))
+        commits = spark.read.parquet(os.path.join(landing_root, "commits"))
+        files = spark.read.parquet(os.path.join(landing_root, "ledger"))
+        return files.join(commits, ["batch", "attempt"], "left_semi")
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error):
             return None
@@ -96,4 +99,7 @@ def ingest_sales_drops(spark: SparkSession, drops: DataFrame, landing_root: str,
                     F.lit(batch_id).alias("batch"), F.lit(attempt).alias("attempt"),
                     stamp.alias("loaded_at"))
      .write.mode("append").parquet(os.path.join(landing_root, "ledger")))
+    # One row in one file: the attempt becomes visible as a whole, or not at all.
+    spark.createDataFrame([(batch_id, attempt)], "batch string, attempt string").coalesce(1) \
+        .write.mode("append").parquet(os.path.join(landing_root, "commits"))
     return _summary(spark, landing_root)

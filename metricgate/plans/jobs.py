@@ -269,8 +269,9 @@ def user_fact_entitlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = security.user_fact_entitlements(_fact(spark, tables_dir), read_access(spark, tables_dir))
     # Grouping by user and territory before the per-user write gives each user
     # few files, while a user who sees everything is still spread over tasks.
-    return store_table(pairs.repartition("UserEmail", "Region"), work_dir(spark, "entitlements"),
-                       partition_by=["UserEmail"])
+    # A folder name can't be empty, so folders are named by a copy with a letter in front.
+    named = pairs.repartition("UserEmail", "Region").withColumn("user_folder", F.concat(F.lit("u"), "UserEmail"))
+    return store_table(named, work_dir(spark, "entitlements"), partition_by=["user_folder"]).drop("user_folder")
 
 
 # --- publication ---------------------------------------------------------------
@@ -344,7 +345,7 @@ def kpi_monthly_as_of(spark: SparkSession, tables_dir: str,
 
 def restatement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact cells whose revenue changed after their month closed."""
-    return analysis.restatement_report(read_sales(spark, tables_dir), read_targets(spark, tables_dir))
+    return analysis.restatement_report(read_sales(spark, tables_dir))
 
 
 def daily_revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,7 +360,8 @@ def approx_daily_revenue_quantiles(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_distinct_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate reporting units per month."""
-    return analysis.approx_distinct_units(_staged(spark, tables_dir))
+    valid = staging.filter_valid_rows(read_sales(spark, tables_dir))
+    return analysis.approx_distinct_units(staging.standardize_columns(valid))
 
 
 def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,12 +27,14 @@ from metricgate.sources.tables import SALES_COLUMNS, SALES_NAMES
 # One field followed by its comma: a quoted field ("" escapes a quote) or an
 # unquoted run without commas or quotes. \G anchors each field to the end of
 # the previous one, so fields are consumed left to right without gaps.
-_FIELD = r'\G("(?:[^"]|"")*"|[^,"]*),'
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_SPECIAL = r"^(?i)[+-]?(nan|inf|infinity)$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_BLANK = r"^ *$"
+# The possessive repeats never step back, so a field may have any length.
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
+# \z is the very end; $ would also match before a final line break.
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_SPECIAL = r"^(?i)[+-]?(nan|inf|infinity)\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_BLANK = r"^ *\z"
 
 PARSED_COLUMNS = (["file_name", "line_no"] + SALES_NAMES + ["parsed", "error"])
 
@@ -85,7 +87,7 @@ def _conversion(name: str, kind: str, text: Column) -> tuple[Column, Column]:
     else:
         value = text
     bad = text.isNotNull() & value.isNull()
-    return value, F.when(bad, F.concat(F.lit(f"bad {name}: "), F.substring(text, 1, 80)))
+    return value, F.when(bad, F.concat(F.lit(f"bad {name}: "), text))
 
 
 def parse_sales_drops(drops: DataFrame, keep_line: bool = False) -> DataFrame:

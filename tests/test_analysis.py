@@ -45,17 +45,14 @@ def test_revenue_forecast_matches_least_squares(spark, tables):
     fact = jobs.kpi_monthly(spark, tables).toPandas()
     got = jobs.revenue_forecast(spark, tables).toPandas()
     assert len(got) == len(fact.groupby(["Region", "Department"], dropna=False))
-    sample = got.head(60)
-    for _, row in sample.iterrows():
+    number = lambda month: int(month[:4]) * 12 + int(month[5:])
+    upcoming = number(fact["Month"].max()) + 1
+    for _, row in got.head(60).iterrows():
         series = fact[(fact["Region"] == row["Region"]) & (fact["Department"] == row["Department"])]
-        series = series.sort_values("Month").tail(6)
-        x = np.array([int(m[:4]) * 12 + int(m[5:]) for m in series["Month"]], dtype=float)
-        y = series["Revenue"].to_numpy()
-        if len(x) >= 3:
-            slope, intercept = np.polyfit(x, y, 1)
-            want = max(intercept + slope * (x.max() + 1), 0.0)
-        else:
-            want = y.mean()
+        x, y = np.array([number(m) for m in series["Month"]], dtype=float), series["Revenue"].to_numpy()
+        line = np.polyfit(x, y, 1) if len(x) > 1 else [0.0, y[0]]
+        want = max(np.polyval(line, upcoming), 0.0)
+        assert number(row["forecast_month"]) == upcoming
         assert row["forecast_revenue"] == pytest.approx(round(want, 2), abs=0.011)
         assert row["last_month"] == series["Month"].max()
 

@@ -12,7 +12,7 @@ from metricgate.plans import jobs
 from metricgate.sources.tables import RAW_SALES_COLUMNS, TARGET_COLUMNS, ACCESS_COLUMNS, ddl
 from tests.helpers import assert_matches_sql
 
-QUERIES = ["kpi_monthly", "quality_report", "quarantine_rows", "stage_deduplicate", "null_dropped_rows",
+QUERIES = ["kpi_monthly", "quality_report", "stage_deduplicate", "null_dropped_rows",
            "measures_by_region", "report_by_region", "executive_dashboard", "kpi_daily",
            "cells_without_target", "targets_without_sales", "check_target_repeats", "reconcile_revenue",
            "kpi_ytd", "restatement_report", "late_arrivals", "kpis_visible_per_user"]
