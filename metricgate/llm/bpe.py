@@ -19,6 +19,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -36,7 +37,7 @@ _WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 # English endings, letters, single digits, and other signs, inside a piece without white space.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
-# Pieces and words whose encoding a task remembers; beyond that it starts anew.
+# Pieces that a task and words that a worker process remembers; beyond that they start anew.
 _REMEMBERED_PIECES = 300_000
 _REMEMBERED_WORDS = 800_000
 _NEVER = 1 << 60
@@ -176,11 +177,17 @@ class TrieEncoder:
         return " ".join([self.tokens[i] for i in ids])
 
 
+@cache
+def load_encoder(tokenizer_file: str) -> TrieEncoder:
+    """One encoder for each worker process: the tasks it runs share the vocabulary and the words met before."""
+    return TrieEncoder(tokenizer_file)
+
+
 class PieceMemory:
     """The encodings of the pieces that a task has met, each kept as ``keep`` returns it."""
 
     def __init__(self, tokenizer_file: str, keep: Callable[[Sequence[int]], object]):
-        self.encoder, self.keep, self.known = TrieEncoder(tokenizer_file), keep, {}
+        self.encoder, self.keep, self.known = load_encoder(tokenizer_file), keep, {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[list]:
         """For each text what is kept of its pieces, in order; a null text has none."""
