@@ -12,6 +12,7 @@ the next pivots, until no document is left outside. Equal sets are joined once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ MIN_PERCENT = 80
 _REGION_GROWTH = 1.5
 # Below this size an empty part is likely enough to be compared too.
 _SMALL_SET = 32
+# Equal parts that a link must be expected to have after small ones are left out.
+_EXPECTED_PARTS = 12
 # Documents that one task compares at a time, about; a cluster stays whole.
 _TASK_DOCUMENTS = 2_000
 # A list of ids up to this length is broadcast; a longer one is joined by shuffling.
@@ -53,8 +56,25 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(text[new], np.arange(len(starts)))
 
 
+def least_elements(size: int, most: int, parts: int, percent: int) -> int:
+    """How many elements a part needs to be compared, for sets of ``size`` that differ in ``most``.
+
+    A part with few elements is often equal by a common phrase alone. Large sets that are linked have many
+    equal parts, so theirs may be left out while at least a dozen others can be expected: a link just at
+    the limit is then missed with a chance below 1 in 100,000, and a closer one with far less.
+    """
+    common, equal = 2 * size * percent / (100 + percent) / parts, parts * math.exp(-most / parts)
+    fewer, term, least = 0.0, math.exp(-common), 1
+    for elements in range(1, 9):
+        fewer, term = fewer + term, term * common / elements
+        if equal * (1 - fewer) < _EXPECTED_PARTS:
+            break
+        least = elements
+    return least
+
+
 def part_keys(hashes: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, key) for each part of each set; sets that are linked have a key in common."""
+    """(text, key) for the parts of each set; sets that are linked have a key in common."""
     ends = region_ends(percent)
     sizes, text = np.diff(starts), owners(starts)
     home = np.searchsorted(ends, sizes)
@@ -75,6 +95,10 @@ def part_keys(hashes: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.
             sums = np.zeros(len(every), np.uint64)
             sums[np.searchsorted(every, group)] = total
             total, group = sums, every
+        else:
+            size = int(ends[region - 1] * percent // 100)
+            enough = np.diff(np.concatenate([first, [member.sum()]])) >= least_elements(size, most, parts, percent)
+            total, group = total[enough], group[enough]
         salt = mix((group % parts + (int(region) << 40)).astype(np.uint64))
         found.append((group // parts, mix(total ^ salt)))
     if not found:
