@@ -4,8 +4,8 @@ The Jaccard distance of two sets obeys the triangle inequality. Sizes bound it
 from below, so documents are first dealt into regions by size, and those near a
 border go into the next region as well. Inside a region two linked sets differ
 in at most D elements; if the hash space is cut into more than D parts, they are
-equal in one of them. Sets with an equal part form a cluster, which every link
-stays inside. In a cluster, one document after another becomes a pivot: its
+equal in one of them. Sets with an equal part form a cluster, which links stay
+inside (``least_elements`` states how surely). In a cluster, one document after another becomes a pivot: its
 distance to all others yields its links, and documents that are reached become
 the next pivots, until no document is left outside. Equal sets are joined once.
 """
