@@ -8,6 +8,10 @@ equal in one of them. Sets with an equal part form a cluster, which links stay
 inside (``least_elements`` states how surely). In a cluster, one document after another becomes a pivot: its
 distance to all others yields its links, and documents that are reached become
 the next pivots, until no document is left outside. Equal sets are joined once.
+
+A large cluster is dealt over many tasks. All its documents are compared with a few
+pivots first; then those outside the largest component found so far are compared
+with all of the cluster, in blocks. Links inside that component change nothing.
 """
 
 from __future__ import annotations
@@ -32,8 +36,11 @@ _REGION_GROWTH = 1.5
 _SMALL_SET = 32
 # Equal parts that a link must be expected to have after small ones are left out.
 _EXPECTED_PARTS = 12
-# Documents that one task compares at a time, about; a cluster stays whole.
-_TASK_DOCUMENTS = 2_000
+# Documents and shingles that one task compares at a time, about; larger clusters are dealt over several.
+_TASK_DOCUMENTS = 1_000
+_TASK_SHINGLES = 2_000_000
+# Pivots that all documents of a large cluster are compared with first.
+_FIRST_PIVOTS = 32
 # A list of ids up to this length is broadcast; a longer one is joined by shuffling.
 _BROADCAST_ROWS = 500_000
 
@@ -188,6 +195,70 @@ def pivot_components(hashes: np.ndarray, starts: np.ndarray, percent: int) -> np
     return component
 
 
+def block_links(members: DataFrame, pivots: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``a`` > ``b`` of nodes that connect each of ``pivots`` with all ``members`` of its cluster it is linked to.
+
+    Both have ``node``, ``cluster``, ``slices`` and ``text``. Each task compares one slice of a cluster with
+    one block of its pivots, and returns no more pairs than it has documents.
+    """
+    blocks = pivots.groupBy("cluster").agg((F.count(F.lit(1)) / _TASK_DOCUMENTS).cast("int").alias("last"))
+    dealt = members.join(blocks, "cluster").select(
+        "cluster", F.pmod(F.xxhash64("node"), "slices").cast("int").alias("slice"),
+        F.explode(F.sequence(F.lit(0), "last")).alias("block"), "node", "text")
+    # New names for the columns, as both sides come from the same table.
+    asked = pivots.join(blocks, "cluster").select(
+        F.col("cluster").alias("cluster"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+        F.pmod(F.xxhash64("node", F.lit(1)), F.col("last") + 1).cast("int").alias("block"),
+        F.col("node").alias("node"), F.col("text").alias("text"))
+
+    def compare(slice_: pa.Table, block: pa.Table) -> pa.Table:
+        count, found = block.num_rows, []
+        both = pa.concat_tables([block, slice_])
+        node = np.asarray(both.column("node"))
+        if 0 < count < len(node):
+            hashes, starts = shingle_sets(both.column("text").combine_chunks(), words)
+            element, sizes = np.unique(hashes, return_inverse=True)[1], np.diff(starts)
+            flat, edges = element[starts[count]:], starts[count:-1] - starts[count]
+            marked = np.zeros(element.max() + 1, np.int64)
+            # The latest pivot that stands for all documents connected so far.
+            stands = np.full(len(edges), -1)
+            for pivot in range(count):
+                own = element[starts[pivot]:starts[pivot + 1]]
+                marked[own] = 1
+                common = np.add.reduceat(marked[flat], edges)
+                marked[own] = 0
+                linked = 100 * common >= percent * (sizes[count:] + sizes[pivot] - common)
+                earlier = np.unique(stands[linked])
+                earlier = earlier[earlier >= 0]
+                found.append((node[earlier], np.full(len(earlier), node[pivot])))
+                stands[linked | np.isin(stands, earlier)] = pivot
+            there = stands >= 0
+            found.append((node[count:][there], node[stands[there]]))
+        left, right = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ((), ())))
+        differ = left != right
+        return pa.table({"a": np.maximum(left, right)[differ], "b": np.minimum(left, right)[differ]})
+
+    keys = ["cluster", "slice", "block"]
+    return dealt.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(compare, "a long, b long")
+
+
+def large_components(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node`` and ``root``, the same for all nodes of a component, for clusters too large for one task."""
+    def rooted(links: DataFrame) -> DataFrame:
+        found = connected(links).select("node", F.col("cluster").alias("root"))
+        return members.select("node", "cluster", "doc_id").join(found, "node", "left").withColumn(
+            "root", F.coalesce("root", "node"))
+
+    chosen = members.groupBy("cluster", F.pmod(F.xxhash64("node"), F.lit(_FIRST_PIVOTS))).agg(F.min("node").alias("node"))
+    first = store_table(block_links(members, members.join(chosen.select("node"), "node"), words, percent),
+                        work_dir(members.sparkSession, "pivot_links"))
+    found = rooted(first)
+    largest = (found.groupBy("cluster", "root").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("cluster").agg(F.max_by("root", F.struct("size", "root")).alias("root")))
+    outside = found.join(largest, ["cluster", "root"], "left_anti").select("node")
+    return rooted(first.union(block_links(members, members.join(outside, "node"), words, percent)))
+
+
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -199,15 +270,20 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     digests = store_table(set_digests(documents, words, percent), work_dir(spark, "shingles"))
     named = digests.where("node IS NOT NULL")
     # Copies are one node from here on.
-    nodes = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    nodes = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     keys = named.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
     clusters = connected(keys.join(shared, "key").where("node > b").select(F.col("node").alias("a"), "b"))
     clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
     chosen = store_table(clusters.join(nodes, "node"), work_dir(spark, "clustered"))
     count = chosen.count()
-    few = F.broadcast(chosen) if count <= _BROADCAST_ROWS else chosen
-    texts = documents.select("doc_id", "text").join(few, "doc_id").withColumn(
+    slices = F.greatest(F.count(F.lit(1)) / _TASK_DOCUMENTS, F.sum("size") / _TASK_SHINGLES).cast("int") + 1
+    large = chosen.groupBy("cluster").agg(slices.alias("slices")).where("slices > 1")
+
+    def with_text(rows: DataFrame) -> DataFrame:
+        return documents.select("doc_id", "text").join(F.broadcast(rows) if count <= _BROADCAST_ROWS else rows, "doc_id")
+
+    texts = with_text(chosen.join(large, "cluster", "left_anti")).withColumn(
         "task", F.pmod(F.xxhash64("cluster"), F.lit(count // _TASK_DOCUMENTS + 1)))
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
@@ -220,8 +296,13 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
             hashes[starts[a]:starts[b]], starts[a:b + 1] - starts[a], percent) for a, b in zip(edges[:-1], edges[1:])])
         return pa.table({"node": table.column("node"), "component_id": table.column("doc_id").take(pa.array(first))})
 
-    linked = (texts.groupBy("task").applyInArrow(compare, f"node long, component_id {id_type}")
-              .groupBy("node").agg(F.min("component_id").alias("component_id")))
+    linked = texts.groupBy("task").applyInArrow(compare, f"node long, component_id {id_type}")
+    if not large.isEmpty():
+        members = store_table(with_text(chosen.join(large, "cluster")), work_dir(spark, "large_clusters"))
+        found = large_components(members, words, percent)
+        least = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+        linked = linked.union(found.join(least, "root").select("node", "component_id"))
+    linked = linked.groupBy("node").agg(F.min("component_id").alias("component_id"))
     found = nodes.join(linked, "node", "left").select(
         "node", F.coalesce("component_id", "doc_id").alias("component_id"))
     return digests.join(found, "node", "left").select(

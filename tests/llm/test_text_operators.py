@@ -63,7 +63,7 @@ def words_of(text: str) -> list[bytes]:
 
 
 @pytest.mark.parametrize("words,percent", [(3, 90), (5, 80), (1, 50)])
-def test_components_equal_those_of_all_pairs(documents, texts, words, percent):
+def test_components_equal_those_of_all_pairs(documents, texts, words, percent, monkeypatch):
     sets = {}
     for i, text in texts.items():
         w = words_of("".join(c.lower() if c.isascii() else c for c in text))
@@ -74,8 +74,13 @@ def test_components_equal_those_of_all_pairs(documents, texts, words, percent):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    got = by_id(near_duplicates.near_duplicates(documents, words, percent))
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
+    expected = {i: (len(sets[i]), group[i]) for i in sets}
+    # The second time even small clusters are dealt over several tasks.
+    for limit in (near_duplicates._TASK_DOCUMENTS, 2):
+        monkeypatch.setattr(near_duplicates, "_TASK_DOCUMENTS", limit)
+        monkeypatch.setattr(near_duplicates, "_FIRST_PIVOTS", min(limit, 32))
+        got = by_id(near_duplicates.near_duplicates(documents, words, percent))
+        assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == expected
 
 
 def test_repeated_windows_are_removed_but_for_the_first(documents, texts):
