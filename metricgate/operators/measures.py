@@ -1,7 +1,7 @@
 """The governed measures and the tables built from them.
 
-Seven measures are defined once in ``KPI_CATALOG``: three additive sums, the
-cell's target, and three ratios. Ratios always divide the unrounded exact sums
+There are seven measures: three additive sums, the cell's target, and three
+ratios. ``KPI_CATALOG`` states what the governed ones mean and who owns them. Ratios always divide the unrounded exact sums
 and are rounded once, so a measure gives the same answer at any grain.
 
 The monthly fact aggregates staged rows per (Month, Region, Department) first
@@ -14,8 +14,6 @@ its measured size is under the broadcast threshold.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,26 +23,16 @@ from metricgate.operators.single_rows import side_by_side
 from metricgate.sources.tables import CELL_KEYS, DAY_KEYS, SALES_NAMES
 
 
-@dataclass(frozen=True)
-class Measure:
-    """One governed KPI: what it means, who owns it and at which grains it is published."""
-
-    name: str
-    definition: str
-    owner: str
-    grain: str
-    digits: int | None
-
-
-# The KPI catalog: the seven measures of the monthly fact, in published order.
+# The KPI catalog: each governed KPI's name, definition, owner, grain and column.
 KPI_CATALOG = [
-    Measure("Revenue", "sum of Revenue", "Finance", "daily, monthly", 2),
-    Measure("Profit", "sum of Profit as delivered", "Finance", "daily, monthly", 2),
-    Measure("Orders", "sum of the Orders column", "Sales Operations", "daily, monthly", None),
-    Measure("ProfitMargin", "Profit / Revenue", "Finance", "daily, monthly", 4),
-    Measure("RevenuePerOrder", "Revenue / Orders", "Sales Operations", "monthly", 2),
-    Measure("RevenueTarget", "the cell's monthly revenue target", "FP&A", "monthly", None),
-    Measure("RevenueAttainment", "Revenue / RevenueTarget", "FP&A", "monthly", 4),
+    ("Revenue", "Sum of recognized sales revenue", "Finance", "Date/Region/Department", "Revenue"),
+    ("Profit", "Revenue minus recognized cost", "Finance", "Date/Region/Department", "Profit"),
+    ("Profit Margin", "Profit divided by Revenue", "Finance", "Date/Region/Department", "ProfitMargin"),
+    ("Orders", "Sum of valid orders", "Sales Ops", "Date/Region/Department", "Orders"),
+    ("Revenue per Order", "Revenue divided by Orders", "Business Analytics", "Month/Region/Department",
+     "RevenuePerOrder"),
+    ("Revenue Attainment", "Actual revenue / target revenue", "Business Analytics", "Month/Region/Department",
+     "RevenueAttainment"),
 ]
 
 FACT_COLUMNS = [
@@ -174,3 +162,19 @@ def repeated_target_cells(staged: DataFrame, targets: DataFrame) -> DataFrame:
     counts = targets.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("target_rows")) \
         .filter(F.col("target_rows") > 1)
     return staged_cells(staged).join(counts, CELL_KEYS, "inner")
+
+
+def kpi_catalog(daily: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The KPI catalog with how many values of each KPI are present and missing at its grain.
+
+    Each fact is counted in one pass; six rows come out, also for empty facts.
+    """
+    def counted(fact: DataFrame, grain: str) -> DataFrame:
+        entries = [entry for entry in KPI_CATALOG if entry[3] == grain]
+        counts = fact.agg(F.array(*[F.struct(
+            *[F.lit(text).alias(name) for name, text in zip(["kpi", "definition", "owner", "grain"], entry)],
+            F.count(entry[4]).alias("filled"), F.count_if(F.col(entry[4]).isNull()).alias("missing"))
+            for entry in entries]).alias("entries"))
+        return counts.select(F.inline("entries"))
+
+    return counted(daily, "Date/Region/Department").union(counted(monthly, "Month/Region/Department"))

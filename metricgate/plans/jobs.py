@@ -10,14 +10,16 @@ shared checkpoint folder and return the rows read back from it.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricgate.operators import analysis, measures, quality, reports, security, staging
+from metricgate.operators.quality import QualityGateError
 from metricgate.plans import incremental
 from metricgate.plans.ingest import ingest_sales_drops as land_drops
-from metricgate.plans.refresh import FACT_SCHEMA, read_log, run_refresh
+from metricgate.plans.refresh import (FACT_SCHEMA, read_log, read_published_for_user, refresh_inputs, run_refresh)
 from metricgate.session import work_dir
 from metricgate.sources.drops import parse_sales_drops as parse_drops
 from metricgate.sources.sinks import read_csv_extract, write_csv_extract
@@ -294,6 +296,28 @@ def refresh_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log(spark, run_refresh(spark, tables_dir, work_dir(spark, "refresh")))
 
 
+def published_kpis_for_user(spark: SparkSession, tables_dir: str, email: str = "controller@corp.example",
+                            cutoff: dt.datetime = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """What ``email`` sees after two refreshes: one of the rows landed before ``cutoff``, then one of all rows.
+
+    A refresh that a gate stops leaves the publication before it in place.
+    """
+    publish_root = work_dir(spark, "refresh")
+    sales, targets, access = (read(spark, tables_dir) for read in (read_sales, read_targets, read_access))
+    for landed in (sales.where(F.col("LoadedAt") < F.lit(cutoff)), sales):
+        try:
+            refresh_inputs(landed, targets, access, publish_root)
+        except QualityGateError as error:
+            logging.getLogger(__name__).warning("refresh stopped: %s", error)
+    return read_published_for_user(spark, publish_root, email)
+
+
+def kpi_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI catalog: definition, owner and grain of each KPI, and how many of its values are missing."""
+    staged = store_table(_staged(spark, tables_dir), work_dir(spark, "staged"))
+    return measures.kpi_catalog(measures.kpi_daily(staged), measures.kpi_monthly(staged, read_targets(spark, tables_dir)))
+
+
 # --- analyses ----------------------------------------------------------------
 
 # Default instants for the as-of restatement and the incremental merge: the

@@ -2,11 +2,11 @@
 
 A refresh writes everything of one run under ``<publish_root>/runs/<run_id>/``:
 the quarantine, the staged rows, the quality report, the monthly fact, the
-CSV extract, the report page and, last, the JSON log. Only after the log is
-written is the run appended to ``<publish_root>/publications``; readers take
-the newest run listed there. A run that stops at a gate, or crashes part-way,
-is never listed, so readers keep seeing the previous publication whole, and a
-rerun on the same input produces the same publication.
+CSV extract, the report page and, last, the JSON log. The log is a single file
+and marks the run as published; readers take the run whose log was written
+last. A run that stops at a gate, or crashes part-way, has no log, so readers
+keep seeing the previous publication whole, and a rerun on the same input
+produces the same publication.
 
 Snapshot consistency: the raw table is listed once, and every later stage
 reads the stored staged rows and fact, so the rows checked are the rows
@@ -34,11 +34,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricgate.operators import measures, quality, reports, staging
+from metricgate.operators import measures, quality, reports, security, staging
 from metricgate.operators.quality import QualityGateError
 from metricgate.operators.single_rows import side_by_side
-from metricgate.sources import sinks
-from metricgate.sources.tables import (read_access, read_sales, read_targets, store_table)
+from metricgate.session import build_session, work_dir
+from metricgate.sources import csv_files, sinks
+from metricgate.sources.tables import (ACCESS_COLUMNS, SALES_COLUMNS, TARGET_COLUMNS, read_access, read_sales,
+                                       read_targets, store_table)
 
 LOG_SCHEMA = (
     "refreshed_at TIMESTAMP, raw_rows BIGINT, staged_rows BIGINT, rejected_rows BIGINT, "
@@ -89,18 +91,39 @@ def build_log(started: dt.datetime, duration_s: float, accounting: DataFrame, re
 
 def run_refresh(spark: SparkSession, tables_dir: str, publish_root: str,
                 tolerance: float = 0.05, single_file_extract: bool = False) -> Publication:
+    """Refresh from the Parquet tables in ``tables_dir``; see ``refresh_inputs``."""
+    return refresh_inputs(read_sales(spark, tables_dir), read_targets(spark, tables_dir),
+                          read_access(spark, tables_dir), publish_root, tolerance, single_file_extract)
+
+
+def run_refresh_from_csv(spark: SparkSession, sales_csv: str, targets_csv: str, access_csv: str, publish_root: str,
+                         tolerance: float = 0.05, single_file_extract: bool = False) -> Publication:
+    """Refresh from three headed CSV inputs; see ``refresh_inputs``.
+
+    Columns are found by name. The typed rows are stored before anything else, so each file is parsed
+    once, and a value that does not convert stops the run.
+    """
+    loaded = work_dir(spark, "csv_load")
+    sales, targets, access = _together(*[
+        lambda name=name, path=path, columns=columns: store_table(
+            csv_files.read_csv_table(spark, path, columns, multi_line=True), os.path.join(loaded, name))
+        for name, path, columns in [("sales", sales_csv, SALES_COLUMNS), ("targets", targets_csv, TARGET_COLUMNS),
+                                    ("access", access_csv, ACCESS_COLUMNS)]])
+    return refresh_inputs(sales, targets, access, publish_root, tolerance, single_file_extract)
+
+
+def refresh_inputs(raw: DataFrame, targets: DataFrame, access: DataFrame, publish_root: str,
+                   tolerance: float = 0.05, single_file_extract: bool = False) -> Publication:
     """Run one governed refresh and publish it, or raise ``QualityGateError``.
 
     Gates: no BLOCKING check fails, no fact cell matches repeated target rows,
     and Revenue reconciles. On any failure nothing is published.
     """
+    spark = raw.sparkSession
     started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     clock = time.monotonic()
     run = Publication(os.path.join(publish_root, "runs", _run_id(started)))
 
-    raw = read_sales(spark, tables_dir)
-    targets = read_targets(spark, tables_dir)
-    access = read_access(spark, tables_dir)
     null_dropped = ~staging.keep_predicate() & staging.rejection_reason().isNull()
 
     # Secured reads of this publication use the access map as it was at refresh time.
@@ -133,24 +156,22 @@ def run_refresh(spark: SparkSession, tables_dir: str, publish_root: str,
         fact.agg(F.count(F.lit(1)).alias("kpi_rows")),
     ).withColumn("duplicates_removed", F.col("raw_rows") - F.col("staged_rows") - F.col("rejected_rows"))
     log = build_log(started, time.monotonic() - clock, accounting, report, reconciliation)
-    sinks.write_json_record(log, run.path("log"))
-
     # The publication becomes visible only now, all at once.
-    marker = spark.createDataFrame([(os.path.basename(run.run_dir), started)],
-                                   "run_id string, published_at timestamp")
-    marker.coalesce(1).write.mode("append").parquet(os.path.join(publish_root, "publications"))
+    sinks.write_json_record(log, run.path("log"))
     return run
 
 
 def latest_publication(spark: SparkSession, publish_root: str) -> Publication:
-    """The newest completed refresh under ``publish_root``."""
+    """The refresh under ``publish_root`` that was published last."""
     try:
-        listed = spark.read.parquet(os.path.join(publish_root, "publications"))
+        logs = spark.read.schema("refreshed_at TIMESTAMP").json(os.path.join(publish_root, "runs", "*", "log"))
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error):
             raise FileNotFoundError(f"no publication under {publish_root}") from error
         raise
-    newest = listed.agg(F.max("run_id").alias("run_id")).first()["run_id"]
+    run_id = F.element_at(F.split("_metadata.file_path", "/"), -3)
+    newest = logs.select(run_id.alias("run_id"), F.col("_metadata.file_modification_time").alias("published")).agg(
+        F.max_by("run_id", F.struct("published", "run_id")).alias("run_id")).first()["run_id"]
     if newest is None:
         raise FileNotFoundError(f"no publication under {publish_root}")
     return Publication(os.path.join(publish_root, "runs", newest))
@@ -161,6 +182,19 @@ def read_published(spark: SparkSession, publish_root: str, table: str = "fact")
     return spark.read.parquet(latest_publication(spark, publish_root).path(table))
 
 
+def read_published_for_user(spark: SparkSession, publish_root: str, email: str) -> DataFrame:
+    """The rows of the newest published fact that ``email`` may see, by the access map published with it.
+
+    Reads the stored tables only. Without any publication there are no rows.
+    """
+    try:
+        run = latest_publication(spark, publish_root)
+    except FileNotFoundError:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    fact, access = (spark.read.parquet(run.path(table)) for table in ("fact", "access"))
+    return security.kpis_for_user(fact, access, email)
+
+
 def read_log(spark: SparkSession, publication: Publication) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).json(publication.path("log"))
 
@@ -172,11 +206,13 @@ def read_extract(spark: SparkSession, publication: Publication) -> DataFrame:
 def main(argv: list[str] | None = None) -> int:
     """Command line: ``python -m metricgate refresh --tables DIR --publish DIR``.
 
-    Exits 0 after publishing, 2 when a gate stops the refresh.
+    Instead of ``--tables``, ``--csv SALES TARGETS ACCESS`` names three headed CSV inputs. Exits 0 after publishing, 2 when a gate stops the refresh.
     """
     parser = argparse.ArgumentParser(prog="metricgate refresh",
                                      description="Run the governed KPI refresh and publish it.")
-    parser.add_argument("--tables", required=True, help="folder with the input Parquet tables")
+    inputs = parser.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--tables", help="folder with the input Parquet tables")
+    inputs.add_argument("--csv", nargs=3, metavar=("SALES", "TARGETS", "ACCESS"), help="headed CSV files or folders")
     parser.add_argument("--publish", required=True, help="shared folder for publications")
     parser.add_argument("--tolerance", type=float, default=0.05, help="reconciliation tolerance")
     parser.add_argument("--single-file-extract", action="store_true",
@@ -186,11 +222,10 @@ def main(argv: list[str] | None = None) -> int:
                              "coalesces smaller ones (about staged bytes / 200 MB)")
     args = parser.parse_args(argv)
 
-    from metricgate.session import build_session
-
     spark = build_session("metricgate-refresh", shuffle_partitions=args.shuffle_partitions)
     try:
-        run = run_refresh(spark, args.tables, args.publish, args.tolerance, args.single_file_extract)
+        options = args.publish, args.tolerance, args.single_file_extract
+        run = run_refresh_from_csv(spark, *args.csv, *options) if args.csv else run_refresh(spark, args.tables, *options)
     except QualityGateError as error:
         print(f"refresh stopped: {error}", file=sys.stderr)
         return 2
