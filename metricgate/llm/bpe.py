@@ -38,7 +38,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 # English endings, letters, single digits, and other signs, inside a piece without white space.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 # Pieces that a task and words that a worker process remembers; beyond that they start anew.
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_PIECES = 600_000
 _REMEMBERED_WORDS = 800_000
 _NEVER = 1 << 60
 
