@@ -18,7 +18,7 @@ import os
 import re
 import struct
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from itertools import chain
 
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from metricgate.llm.words import text_chunks
+from metricgate.llm.words import split_words, text_chunks
 from metricgate.sources.tables import table_path
 
 # White space as Unicode defines it; str.split() also cuts at U+001C to U+001F.
@@ -37,7 +37,7 @@ _WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 # English endings, letters, single digits, and other signs, inside a piece without white space.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
-# Pieces that a task and words that a worker process remembers; beyond that they start anew.
+# Words that a task and their parts that a worker process remembers; beyond that they start anew.
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_WORDS = 800_000
 _NEVER = 1 << 60
@@ -60,7 +60,8 @@ class TrieEncoder:
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.tokens = {i: t for t, i in chain(self.ids.items(), self.special.items())}
+        tokens = {i: t for t, i in chain(self.ids.items(), self.special.items())}
+        self.spaced = pa.array([(tokens.get(i, "") + " ").encode() for i in range(max(tokens) + 1)], pa.large_binary())
         self.lengths = {i: len(t.removesuffix(self.end)) for t, i in self.ids.items()}
         self.ranks, self.made = {}, {}
         for rank, (left, right) in enumerate(m if isinstance(m, list) else m.split(" ") for m in model["merges"]):
@@ -69,7 +70,8 @@ class TrieEncoder:
             self.made.setdefault(self.ids[left + right], (*pair, rank))
         self._letters = {chr(b): letter for b, letter in byte_letters().items()}
         self._table = str.maketrans(self._letters)
-        self.words: dict[str, Sequence[int]] = {}
+        # Values that hold no other objects cost the garbage collector nothing.
+        self.words: dict[str, bytes] = {}
         self._edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self._follows: dict[tuple[int, int], bool] = {}
         self._cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -85,8 +87,8 @@ class TrieEncoder:
     def _pieces(text: str) -> list[str]:
         return [p for p in _WHITE.split(text) if p] if _SEPARATORS.search(text) else text.split()
 
-    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, Sequence[int]]:
-        """The token ids of each distinct piece."""
+    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """The token ids of each distinct piece, as little-endian unsigned 32-bit numbers."""
         parts = {}
         for piece in pieces:
             if piece.isascii():
@@ -103,10 +105,10 @@ class TrieEncoder:
         if len(words) > _REMEMBERED_WORDS:
             words.clear()
         words.update(self.encode_words({w for p in parts.values() for w in p}.difference(words)))
-        return {piece: words[p[0]] if len(p) == 1 else [i for w in p for i in words[w]]
-                for piece, p in parts.items()} | {p: [i] for p, i in self.special.items()}
+        return {piece: words[p[0]] if len(p) == 1 else b"".join([words[w] for w in p])
+                for piece, p in parts.items()} | {p: id_bytes([i]) for p, i in self.special.items()}
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, Sequence[int]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The token ids of each word, given as byte letters."""
         out, last, before = {}, [-1], ""
         ids, follows, lengths, end = self.ids.get, self._follows.get, self.lengths, self.end
@@ -133,7 +135,7 @@ class TrieEncoder:
             found = [token]
             while n := n - lengths[token]:
                 found.append(token := last[n])
-            out[word], before = tuple(found[::-1]), word
+            out[word], before = id_bytes(found[::-1]), word
             del last[size:]
         return out
 
@@ -172,9 +174,10 @@ class TrieEncoder:
             edge = self._edges[token, side] = edge[::-1]
         return edge
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The names of the tokens, with a space between them; the vocabulary defines no other way back."""
-        return " ".join([self.tokens[i] for i in ids])
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """The names of each text's tokens, with a space between them; the vocabulary defines no other way back."""
+        texts = join_runs(self.spaced, pa.array(ids), starts).to_pylist()
+        return pa.array([t[:-1] for t in texts], pa.binary()).cast(pa.string())
 
 
 @cache
@@ -183,21 +186,38 @@ def load_encoder(tokenizer_file: str) -> TrieEncoder:
     return TrieEncoder(tokenizer_file)
 
 
-class PieceMemory:
-    """The encodings of the pieces that a task has met, each kept as ``keep`` returns it."""
+class WordMemory:
+    """The token ids of the words that a task has met."""
 
-    def __init__(self, tokenizer_file: str, keep: Callable[[Sequence[int]], object]):
-        self.encoder, self.keep, self.known = load_encoder(tokenizer_file), keep, {}
+    def __init__(self, tokenizer_file: str):
+        self.encoder, self.known = load_encoder(tokenizer_file), {}
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as 32-bit numbers end to end; a null text has none.
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[list]:
-        """For each text what is kept of its pieces, in order; a null text has none."""
-        pieces = [self.encoder.pieces(text or "") for text in texts]
+        Python sees each distinct word of ``texts`` once; Arrow lays the words of a text side by side.
+        """
+        words, starts = split_words(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.known) > _REMEMBERED_PIECES:
             self.known = {}
-        new = set(chain.from_iterable(pieces)).difference(self.known)
-        self.known.update((p, self.keep(ids)) for p, ids in self.encoder.encode_pieces(new).items())
         known = self.known
-        return ([known[p] for p in text] for text in pieces)
+        # A word can still hold white space beyond ASCII, or name a special token.
+        pieces = {w: self.encoder.pieces(w) for w in distinct if w not in known}
+        ids = self.encoder.encode_pieces(set(chain.from_iterable(pieces.values())))
+        known.update((w, ids[p[0]] if len(p) == 1 else b"".join([ids[x] for x in p])) for w, p in pieces.items())
+        return join_runs(pa.array([known[w] for w in distinct], pa.large_binary()), coded.indices, starts)
+
+
+def join_runs(values: pa.Array, picks: pa.Array, starts: np.ndarray) -> pa.Array:
+    """The ``values`` (large binary) at ``picks``, joined from each of ``starts`` to the next."""
+    if not len(picks):
+        return pa.array([b""] * (len(starts) - 1), pa.large_binary())
+    taken = values.take(picks)
+    _, ends, data = taken.buffers()
+    ends = np.frombuffer(ends, np.int64, len(taken) + 1)[starts]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(ends), data])
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
@@ -216,16 +236,14 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
                          StructField("decoded", StringType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = PieceMemory(tokenizer_file, lambda ids: (id_bytes(ids), memory.encoder.decode(ids)))
+        memory = WordMemory(tokenizer_file)
         for batch in batches:
             for part in text_chunks(batch):
-                ids, decoded = [], []
-                for pieces in memory.encode(part.column("text").to_pylist()):
-                    ids.append(b"".join([p[0] for p in pieces]))
-                    decoded.append(" ".join([p[1] for p in pieces]))
-                ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(decoded, pa.string())],
+                texts = memory.encode(part.column("text")).to_pylist()
+                ids = np.frombuffer(b"".join(texts), "<i4")
+                starts = np.cumsum([0, *(len(t) // 4 for t in texts)])
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, memory.encoder.decode(ids, starts)],
                                                  names=[*part.schema.names, "ids", "decoded"])
 
     return kept.mapInArrow(encode, fields)

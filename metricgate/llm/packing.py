@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricgate.llm.bpe import PieceMemory, id_bytes, word_tokenizer
+from metricgate.llm.bpe import WordMemory, id_bytes, word_tokenizer
 from metricgate.llm.words import text_chunks
 from metricgate.session import work_dir
 from metricgate.sources.tables import store_table, table_path
@@ -179,13 +179,13 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
     one, and a repeated document gives its pieces each time.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = PieceMemory(tokenizer_file, id_bytes)
+        memory = WordMemory(tokenizer_file)
         task, end, step = TaskContext.get().partitionId(), id_bytes([END_TOKEN]), 4 * capacity
         for batch in batches:
             for part in text_chunks(batch):
                 row, piece, length, crc = [], [], [], []
-                for i, known in enumerate(memory.encode(part.column("text").to_pylist())):
-                    ids = b"".join(known) + end
+                for i, ids in enumerate(memory.encode(part.column("text")).to_pylist()):
+                    ids += end
                     for k, at in enumerate(range(0, len(ids), step)):
                         data = ids[at:at + step]
                         row.append(i), piece.append(k), length.append(len(data) // 4), crc.append(zlib.crc32(data))
