@@ -23,8 +23,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricgate.functions.text import month_key
 from metricgate.operators import measures, staging
-from metricgate.sources.tables import SALES_COLUMNS, SALES_NAMES
+from metricgate.sources.tables import CELL_KEYS, SALES_COLUMNS, SALES_NAMES, store_table
 
 VERSION_STAGED_SCHEMA = ", ".join(f"{n} {t}" for n, t in SALES_COLUMNS) + ", Month string"
 STAGED_SCHEMA = VERSION_STAGED_SCHEMA + ", v string"
@@ -74,7 +75,9 @@ def _publish_version(staged: DataFrame, targets: DataFrame, root: str, version:
     """Write staged rows and their fact as ``version``, then list it in the manifest."""
     spark = staged.sparkSession
     folder = f"v={version}"
-    staged.write.partitionBy("Month").parquet(os.path.join(root, "staged", folder))
+    # Rows of a month and territory meet in one task, so a month has few files; adaptive execution splits large ones.
+    (staged.hint("rebalance", *CELL_KEYS).write.partitionBy("Month")
+     .parquet(os.path.join(root, "staged", folder)))
     stored = spark.read.schema(VERSION_STAGED_SCHEMA).parquet(os.path.join(root, "staged", folder))
     fact = measures.kpi_monthly(stored.select(*SALES_NAMES), targets)
     fact.write.partitionBy("Month").parquet(os.path.join(root, "fact", folder))
@@ -92,18 +95,20 @@ def publish(raw: DataFrame, targets: DataFrame, root: str) -> str:
 def merge(later: DataFrame, targets: DataFrame, root: str) -> list[str]:
     """Merge later raw rows into a published fact; returns the months rewritten."""
     spark = later.sparkSession
+    version = _next_version(spark, root)
     arriving = measures.with_month(staging.stage_deduplicate(later))
-    # The months later rows fall in: one row per month, a small list.
-    candidate = [r["Month"] for r in arriving.select("Month").distinct().collect()]
+    # The months later rows fall in: one row per month, a small list, from one column of the input.
+    candidate = [r["Month"] for r in later.select(month_key("OrderDate").alias("Month")).distinct().collect()]
     existing = read_staged(spark, root).filter(F.col("Month").isin(candidate))
     condition = None
     for c in SALES_NAMES:
         same = arriving[c].eqNullSafe(existing[c])
         condition = same if condition is None else condition & same
-    new_rows = arriving.join(existing, condition, "left_anti")
+    # Stored once, for the list of months and the merged rows.
+    new_rows = store_table(arriving.join(existing, condition, "left_anti"), os.path.join(root, "new", f"v={version}"))
     months = [r["Month"] for r in new_rows.select("Month").distinct().collect()]
     if not months:
         return []
     merged = read_staged(spark, root).filter(F.col("Month").isin(months)).unionByName(new_rows)
-    _publish_version(merged, targets, root, _next_version(spark, root))
+    _publish_version(merged, targets, root, version)
     return sorted(months)

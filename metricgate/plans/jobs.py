@@ -22,7 +22,7 @@ from metricgate.plans.ingest import ingest_sales_drops as land_drops
 from metricgate.plans.refresh import (FACT_SCHEMA, read_log, read_published_for_user, refresh_inputs, run_refresh)
 from metricgate.session import work_dir
 from metricgate.sources.drops import parse_sales_drops as parse_drops
-from metricgate.sources.sinks import read_csv_extract, write_csv_extract
+from metricgate.sources.sinks import read_csv_extract
 from metricgate.sources.tables import (SALES_NAMES, publish_table, read_access, read_drops,
                                        read_published_table, read_sales, read_targets, store_table)
 
@@ -229,12 +229,12 @@ def regions_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def executive_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals, months, territories and labelled checks in one table."""
-    raw = read_sales(spark, tables_dir)
-    staged = staging.stage_deduplicate(raw)
-    targets = read_targets(spark, tables_dir)
-    return reports.executive_dashboard(measures.kpi_monthly(staged, targets),
-                                       quality.quality_report(raw, staged, targets))
+    """Run the refresh, which writes the report page, and return the page's figures in one table.
+
+    A refresh that a gate stops writes no page and raises the gate's error.
+    """
+    run = run_refresh(spark, tables_dir, work_dir(spark, "refresh"))
+    return reports.executive_dashboard(spark.read.parquet(run.path("fact")), spark.read.parquet(run.path("quality")))
 
 
 # --- security ----------------------------------------------------------------
@@ -285,10 +285,12 @@ def kpi_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the monthly fact as a headed CSV extract and return the rows read back."""
-    path = work_dir(spark, "extract")
-    write_csv_extract(_fact(spark, tables_dir), path)
-    return read_csv_extract(spark, path, FACT_SCHEMA)
+    """Run the refresh and return the rows of its headed CSV extract, read back.
+
+    A refresh that a gate stops writes no extract and raises the gate's error.
+    """
+    run = run_refresh(spark, tables_dir, work_dir(spark, "refresh"))
+    return read_csv_extract(spark, run.path("extract"), FACT_SCHEMA)
 
 
 def refresh_log(spark: SparkSession, tables_dir: str) -> DataFrame:

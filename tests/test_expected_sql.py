@@ -6,16 +6,19 @@ import os
 
 import pytest
 
+from metricgate.operators import reports
 from metricgate.operators.quality import QualityGateError
 from metricgate.plans import jobs
 from metricgate.plans.expected import available, expected_sql
+from metricgate.plans.refresh import FACT_SCHEMA
+from metricgate.sources.sinks import read_csv_extract, write_csv_extract
 from tests.helpers import assert_matches_sql, duckdb_rows
 
 # Queries whose rows are compared at sf0.01 as well as on the odd tables.
 MEDIUM = {"kpi_monthly", "quality_report", "stage_deduplicate", "kpi_refresh", "restatement_report",
-          "late_arrivals", "kpis_visible_per_user", "regions_by_revenue", "kpi_ytd"}
+          "late_arrivals", "kpis_visible_per_user", "regions_by_revenue", "kpi_ytd", "kpi_extract", "executive_dashboard"}
 # Queries that publish, and so must stop when a gate fails.
-GATED = {"kpi_refresh", "refresh_pipeline"}
+GATED = {"kpi_refresh", "refresh_pipeline", "kpi_extract", "executive_dashboard"}
 # The median of an even count is the mean of two doubles; engines may differ in the last bit.
 TOLERANCE = {"daily_revenue_anomalies": 1e-12}
 
@@ -41,6 +44,15 @@ def test_odd_tables_match_expected_sql(spark, data_root, name):
     _check(spark, name, os.path.join(data_root, "odd"))
 
 
+def test_odd_dashboard_and_extract_without_gates(spark, data_root, scratch):
+    """Awkward values pass through the figures and the CSV extract, though no refresh would publish them."""
+    tables, path = os.path.join(data_root, "odd"), os.path.join(scratch, "extract")
+    fact = jobs.kpi_monthly(spark, tables)
+    assert_matches_sql(reports.executive_dashboard(fact, jobs.quality_report(spark, tables)), "executive_dashboard", tables)
+    write_csv_extract(fact, path)
+    assert_matches_sql(read_csv_extract(spark, path, FACT_SCHEMA), "kpi_extract", tables)
+
+
 @pytest.mark.parametrize("name", sorted(MEDIUM & set(available())))
 def test_medium_tables_match_expected_sql(spark, medium_dir, name):
     _check(spark, name, medium_dir)

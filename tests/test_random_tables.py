@@ -8,12 +8,13 @@ import random
 
 import pytest
 
+from metricgate.operators import reports
 from metricgate.plans import jobs
 from metricgate.sources.tables import RAW_SALES_COLUMNS, TARGET_COLUMNS, ACCESS_COLUMNS, ddl
 from tests.helpers import assert_matches_sql
 
 QUERIES = ["kpi_monthly", "quality_report", "stage_deduplicate", "null_dropped_rows",
-           "measures_by_region", "report_by_region", "executive_dashboard", "kpi_daily",
+           "measures_by_region", "report_by_region", "kpi_daily",
            "cells_without_target", "targets_without_sales", "check_target_repeats", "reconcile_revenue",
            "kpi_ytd", "restatement_report", "late_arrivals", "kpis_visible_per_user"]
 
@@ -66,3 +67,9 @@ def tables(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_random_tables_match_expected_sql(spark, tables, name):
     assert_matches_sql(getattr(jobs, name)(spark, tables), name, tables)
+
+
+def test_random_dashboard_figures(spark, tables):
+    """The figures themselves; the job that publishes them stops at such tables."""
+    figures = reports.executive_dashboard(jobs.kpi_monthly(spark, tables), jobs.quality_report(spark, tables))
+    assert_matches_sql(figures, "executive_dashboard", tables)

@@ -10,6 +10,7 @@ import pytest
 from metricgate.operators import measures, quality, staging
 from metricgate.sources.tables import ddl, RAW_SALES_COLUMNS
 from metricgate.streaming import sales_stream as ss
+from metricgate.streaming.batches import read_batch_table
 from tests.helpers import normalized
 
 UTC = dt.timezone.utc
@@ -112,6 +113,31 @@ def test_closed_books_freezes_months(spark, scratch, landed):
     assert [(r["OrderDate"], r["Revenue"]) for r in late] == [(D(2026, 1, 20), 12.0)]
 
 
+def test_replayed_batch_keeps_its_frozen_months(spark, scratch, landed):
+    landing, _, targets = landed
+    out, checkpoint = os.path.join(scratch, "cb"), os.path.join(scratch, "ccb")
+    ss.start_closed_books_stream(_source(spark, landing), out, checkpoint).awaitTermination()
+    before = normalized(ss.read_closed_books(spark, out, targets).collect())
+    frozen = normalized(read_batch_table(spark, out, "frozen").collect())
+    assert frozen
+    # A stop after the output was committed, but before the stream noted it: the last batch runs again.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    ss.start_closed_books_stream(_source(spark, landing), out, checkpoint).awaitTermination()
+    attempts = spark.read.parquet(os.path.join(out, "_commits")).filter(f"_batch = {last}")
+    assert attempts.count() == 2
+    # Whichever attempt stands for the batch, both froze the same months.
+    written = spark.read.parquet(os.path.join(out, "frozen")).filter(f"_batch = {last}")
+    rows = [normalized(written.filter(written["_attempt"] == a["_attempt"]).drop("_attempt").collect())
+            for a in attempts.collect()]
+    assert rows[0] == rows[1]
+    assert normalized(read_batch_table(spark, out, "frozen").collect()) == frozen
+    assert normalized(ss.read_closed_books(spark, out, targets).collect()) == before
+
+
 def test_drop_files_stream_parses_each_file_once(spark, scratch):
     from metricgate.sources.drops import parse_sales_drops
     from metricgate.streaming import drops_stream as ds
