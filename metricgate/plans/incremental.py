@@ -11,7 +11,7 @@ fact. Nothing already written is overwritten or removed.
 A merge stages the later rows, keeps those not already staged (NULLs compare
 equal, so a copy delivered on both sides counts once), and recomputes only
 the months those new rows fall in, from that month's current staged rows
-plus the new ones.
+plus the new ones, which it first stores under ``new/v=<version>``.
 """
 
 from __future__ import annotations
