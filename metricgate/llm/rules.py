@@ -1,8 +1,8 @@
 """Quality rules: repetition inside a document, and lines that many documents of a host share.
 
-A line counts as common on its host when more documents of the host hold it than
-a limit allows: a share of the host's documents, but never fewer than a fixed
-number. Common lines are menus, notices and other page furniture; they are
+A line counts as common on its host when more than a fixed number of the host's
+documents hold it, so a line that is common stays so however large the host
+grows. Common lines are menus, notices and other page furniture; they are
 removed, and a document that loses most of its text with them is rejected.
 The host is the ``source`` of a document.
 """
@@ -18,8 +18,7 @@ from metricgate.sources.tables import table_path
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# A line is common above this share of a host's documents, and above this number of them.
-LINE_SHARE = 0.01
+# A line is common if more documents of a host than this hold it.
 LINE_DOCUMENTS = 10
 # A document is depleted if common lines hold more than this share of its characters.
 MAX_COMMON_SHARE = 0.5
@@ -70,7 +69,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
             .withColumn("base_failed", failed).drop("_measures"))
 
 
-def common_lines(documents: DataFrame, share: float = LINE_SHARE, least: int = LINE_DOCUMENTS) -> DataFrame:
+def common_lines(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataFrame:
     """``doc_id`` and ``common``, the keys of its lines that are common on its host, where it has any.
 
     A document counts once for a line, however often it repeats it. Rows without a source form one host.
@@ -78,20 +77,18 @@ def common_lines(documents: DataFrame, share: float = LINE_SHARE, least: int = L
     host = F.coalesce(F.col("source"), F.lit(""))
     keys = F.array_distinct(hashed(plain_lines(F.col("text"))))
     lines = documents.select("doc_id", host.alias("host"), F.explode(keys).alias("line"))
-    # Sums are formed inside each task first, so a line or host with very many rows is no burden.
-    sizes = documents.groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("documents"))
+    # Sums are formed inside each task first, so a line with very many rows is no burden.
     frequent = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders"))
-                .where(F.col("holders") > least).join(sizes, "host")
-                .where(F.col("holders") > share * F.col("documents")).select("host", "line"))
+                .where(F.col("holders") > most).select("host", "line"))
     return lines.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("common"))
 
 
-def remove_common_lines(documents: DataFrame, share: float = LINE_SHARE, least: int = LINE_DOCUMENTS) -> DataFrame:
+def remove_common_lines(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataFrame:
     """``documents`` without the lines that are common on their host; other lines stay as they are."""
     kept = F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
         F.split("text", "\n"),
         lambda line: ~F.array_contains("common", F.xxhash64(F.lower(without(line, SPACES))))), "\n"))
-    return (documents.drop("common").join(common_lines(documents, share, least), "doc_id", "left")
+    return (documents.drop("common").join(common_lines(documents, most), "doc_id", "left")
             .withColumn("text", kept).select(*[c for c in documents.columns if c != "common"]))
 
 

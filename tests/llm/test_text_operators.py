@@ -113,6 +113,13 @@ def test_lines_common_on_a_host_are_removed(spark):
     assert all(cleaned[i]["text"] == (f"own line {i}" if i < 20 else rows[i][1]) for i in range(25))
 
 
+def test_a_common_line_stays_common_on_a_large_host(spark):
+    # Made-up pages: 30 of 4,000 documents share a banner.
+    rows = [(i, f"Subscribe now\nown line {i}" if i < 30 else f"own line {i}", "a") for i in range(4000)]
+    cleaned = by_id(rules.remove_common_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all(cleaned[i]["text"] == f"own line {i}" for i in range(4000))
+
+
 def test_encoding_equals_the_tokenizers_library(documents, texts):
     tokenizers = pytest.importorskip("tokenizers")
     reference = tokenizers.Tokenizer.from_file(bpe.word_tokenizer())
