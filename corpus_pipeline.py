@@ -52,8 +52,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return pack_documents(docs, word_tokenizer())
+    """The token ids of each piece of each document, their checksum, and where they lie in the training sequences."""
+    return pack_documents(docs, word_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -5,13 +5,12 @@ most as many lengths as a sequence has tokens. So the bins are planned on the
 Spark driver from that small table of counts, by bin completion: around the
 longest piece left, fillings that no other filling dominates are tried in order
 of the space they waste, branches that waste more than the best plan so far are
-cut, and a best-fit plan is the first to beat. Executors then number the pieces
-of each length and look up where each number belongs.
+cut, and a best-fit plan is the first to beat. Every task numbers its pieces of
+each length as it writes them; executors then look up where each number belongs.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -175,35 +174,41 @@ class Places:
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's ids and an end token, cut only where they exceed ``capacity``.
 
-    One row per piece; ``task`` is the partition that wrote it. A null text is encoded as an empty
-    one, and a repeated document gives its pieces each time.
+    One row per piece, with its ``ids`` as little-endian unsigned 32-bit numbers. ``task`` is the partition
+    that wrote it and ``number`` counts that partition's pieces of the same length from 0. A null text is
+    encoded as an empty one, and a repeated document gives its pieces each time.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordMemory(tokenizer_file)
+        memory, written = WordMemory(tokenizer_file), [0] * (capacity + 1)
         task, end, step = TaskContext.get().partitionId(), id_bytes([END_TOKEN]), 4 * capacity
         for batch in batches:
             for part in text_chunks(batch):
-                row, piece, length, crc = [], [], [], []
+                row, piece, length, number, data = [], [], [], [], []
                 for i, ids in enumerate(memory.encode(part.column("text")).to_pylist()):
                     ids += end
                     for k, at in enumerate(range(0, len(ids), step)):
-                        data = ids[at:at + step]
-                        row.append(i), piece.append(k), length.append(len(data) // 4), crc.append(zlib.crc32(data))
+                        cut_ids = ids[at:at + step]
+                        size = len(cut_ids) // 4
+                        row.append(i), piece.append(k), length.append(size), data.append(cut_ids)
+                        number.append(written[size])
+                        written[size] += 1
                 piece = np.array(piece, np.int32)
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id").take(pa.array(row)), "piece": piece,
                     "start": piece.astype(np.int64) * capacity, "length": np.array(length, np.int64),
-                    "ids_crc32": np.array(crc, np.int64), "task": np.full(len(row), task, np.int32)})
+                    "ids": pa.array(data, pa.binary()), "task": np.full(len(row), task, np.int32),
+                    "number": np.array(number, np.int64)})
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, task int")
+        cut, f"doc_id {id_type}, piece int, start long, length long, ids binary, task int, number long")
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pieces of all documents with the ``sequence_id`` and ``offset`` at which each is packed.
+    """Pieces of all documents with their ``ids`` and the ``sequence_id`` and ``offset`` at which each is packed.
 
-    The pieces are stored first, so that their counts and their numbers come from the same rows.
+    The pieces of a sequence, laid end to end by offset, are its tokens. The pieces are stored first, so
+    that their counts and their numbers come from the same rows.
     """
     spark = documents.sparkSession
     pieces = store_table(token_pieces(documents, tokenizer_file, capacity), work_dir(spark, "pieces"))
@@ -216,10 +221,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
 
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     firsts = per_task.select("length", "task", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
-    within = Window.partitionBy("length", "task").orderBy("doc_id", "piece")
-    numbered = (pieces.withColumn("number", F.row_number().over(within) - 1).join(firsts, ["length", "task"])
-                .select("doc_id", "piece", "start", "length", "ids_crc32",
-                        (F.col("number") + F.col("first")).alias("number")))
+    # At most one row for each length in each task is broadcast, so the ids stay where they are.
+    numbered = pieces.join(F.broadcast(firsts), ["length", "task"]).select(
+        "doc_id", "piece", "start", "length", "ids", (F.col("number") + F.col("first")).alias("number"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,10 +232,12 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
                                              names=[*batch.schema.names[:-1], "sequence_id", "offset"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return numbered.mapInArrow(place, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, "
+    return numbered.mapInArrow(place, f"doc_id {id_type}, piece int, start long, length long, ids binary, "
                                       "sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """All documents packed into sequences of at most 4096 tokens."""
-    return pack_documents(spark.read.parquet(table_path(tables_dir, "documents")), tokenizer_file or word_tokenizer())
+    """Where all documents lie in sequences of at most 4096 tokens, with a checksum of each piece's ids."""
+    documents = spark.read.parquet(table_path(tables_dir, "documents"))
+    return pack_documents(documents, tokenizer_file or word_tokenizer()).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

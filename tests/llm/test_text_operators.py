@@ -136,10 +136,20 @@ def test_packed_pieces_fill_sequences_without_gaps(documents, texts):
         assert r["offset"] == filled[r["sequence_id"]]
         filled[r["sequence_id"]] += r["length"]
         piece = ids[r["doc_id"]][r["start"]:r["start"] + r["length"]]
-        assert r["ids_crc32"] == zlib.crc32(np.array(piece, "<u4").tobytes()) and r["start"] == 64 * r["piece"]
+        assert np.frombuffer(r["ids"], "<u4").tolist() == piece and r["start"] == 64 * r["piece"]
     assert max(filled.values()) <= 64 and sum(filled.values()) == sum(map(len, ids.values()))
 
 
+def test_checksums_of_packed_pieces(spark, documents, scratch):
+    ids = {r["doc_id"]: r["ids"] + [1] for r in bpe.encode_documents(documents, bpe.word_tokenizer()).collect()}
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    rows = packing.packed_documents(spark, scratch).collect()
+    assert sum(r["length"] for r in rows) == sum(map(len, ids.values()))
+    for r in rows:
+        piece = ids[r["doc_id"]][r["start"]:r["start"] + r["length"]]
+        assert r["ids_crc32"] == zlib.crc32(np.array(piece, "<u4").tobytes())
+
+
 def test_bin_completion_beats_best_fit():
     counts = np.bincount([6, 5, 4, 4, 3, 3, 3, 2], minlength=11)
     assert sum(times for _, times in packing.plan_sequences(counts, 10)) == 3
