@@ -170,6 +170,15 @@ def test_licences_are_found_inside_texts(spark):
     assert {i: r["licenses"][0]["license"] for i, r in found.items()} == {1: "MIT", 4: "MIT"}
 
 
+def test_notices_inside_lines_and_the_nearest_licence(spark):
+    # Made-up sentences around public licence texts.
+    around = "We wrote this tool over a long winter. {} Please send us your questions and ideas."
+    rows = [(0, "MIT", "Released under the MIT License.")] + [(i, *t) for i, t in enumerate(licenses.TEMPLATES, 1)]
+    found = by_id(licenses.find_licenses(spark.createDataFrame(
+        [(i, around.format(" ".join(text.split()))) for i, _, text in rows], "doc_id long, text string")))
+    assert {i: found[i]["licenses"][0]["license"] for i in found} == {i: name for i, name, _ in rows}
+
+
 def test_classifiers_learn_and_keep_every_row(spark):
     draw = random.Random(5)
     rows = [(i, " ".join(draw.choice("abcdefgh") * 3 for _ in range(30)) + " vile" * (i % 3 == 0) + " !!##" * (i % 4)) for i in range(600)]
