@@ -196,6 +196,34 @@ def revenue_forecast(fact: DataFrame) -> DataFrame:
         round_half_away(F.greatest(forecast, F.lit(0.0)), 2).alias("forecast_revenue"))
 
 
+def forecast_errors(fact: DataFrame) -> DataFrame:
+    """What a straight line through a unit's earlier months would have forecast for each of its months.
+
+    Every fact month with at least two earlier ones is tested, and its forecast
+    uses those alone, so later months never change it. Months are counted from
+    the unit's first one, which keeps the sums behind the line small and exact.
+    """
+    first = F.to_date(F.concat("Month", F.lit("-01")))
+    months = Window.partitionBy(*UNIT_KEYS).orderBy("Month")
+    earlier = months.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = fact.select(*CELL_KEYS, "Revenue", (F.year(first) * 12 + F.month(first)).alias("_month")).withColumn(
+        "_x", (F.col("_month") - F.first("_month").over(months)).cast("double"))
+    tested = numbered.select(
+        *CELL_KEYS, "Revenue", F.count(F.lit(1)).over(earlier).alias("_history"),
+        (F.avg("Revenue").over(earlier) + F.regr_slope("Revenue", "_x").over(earlier)
+         * (F.col("_x") - F.avg("_x").over(earlier))).alias("forecast"))
+    return tested.where("_history >= 2").select(
+        *CELL_KEYS, "forecast", "Revenue", (F.col("forecast") - F.col("Revenue")).alias("error"))
+
+
+def forecast_accuracy(errors: DataFrame) -> DataFrame:
+    """The forecast's mean error, mean absolute error and error as a share of Revenue, per unit."""
+    return errors.groupBy(*UNIT_KEYS).agg(
+        F.count(F.lit(1)).alias("months"), F.avg("error").alias("mean_error"),
+        F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.try_divide(F.sum(F.abs("error")), F.sum("Revenue")).alias("error_share"))
+
+
 def target_proposal(fact: DataFrame, uplift: float = 0.05, step: float = 100.0) -> DataFrame:
     """Next year's monthly target per cell: this year's Revenue plus ``uplift``, in ``step`` units.
 

@@ -14,6 +14,9 @@ its measured size is under the broadcast threshold.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,17 +106,28 @@ def kpi_daily(staged: DataFrame) -> DataFrame:
     return finish_daily(sales_sums(staged, DAY_KEYS))
 
 
-def measures_by(staged: DataFrame, targets: DataFrame, dims: list[str]) -> DataFrame:
-    """The seven measures under any grouping, with targets summed from their own table.
+# A reader's filter: for each column named, the values that are let through.
+Selection = Mapping[str, Collection]
 
-    ``dims`` are any of Month, Region and Department (shared by sales and
-    targets). Each side is aggregated on its own and the two are joined with a
-    full outer join, NULL matching NULL, so targets without sales still count.
-    With no dimensions the result is one grand-total row. Nothing is rounded.
+
+def selected(table: DataFrame, selection: Selection | None) -> DataFrame:
+    """The rows of ``table`` that ``selection`` lets through; it ignores columns that the table lacks.
+
+    NULL is never let through, and no values at all let nothing through.
     """
-    sales = sales_sums(with_month(staged), dims)
-    grouped = targets.groupBy(*dims) if dims else targets.groupBy()
-    planned = grouped.agg(exact_sum("RevenueTarget").alias("Target"))
+    for name, values in (selection or {}).items():
+        if name in table.columns:
+            table = table.where(F.col(name).isin(list(values)))
+    return table
+
+
+def target_sums(targets: DataFrame, dims: list[str]) -> DataFrame:
+    """The exact sum of all target amounts per ``dims``."""
+    return targets.groupBy(*dims).agg(exact_sum("RevenueTarget").alias("Target"))
+
+
+def _finish_measures(sales: DataFrame, planned: DataFrame, dims: list[str]) -> DataFrame:
+    """Sales sums beside target sums, with the ratios; a key found on one side only is kept."""
     if dims:
         condition = None
         for d in dims:
@@ -136,6 +150,45 @@ def measures_by(staged: DataFrame, targets: DataFrame, dims: list[str]) -> DataF
     )
 
 
+def measures_by(staged: DataFrame, targets: DataFrame, dims: list[str],
+                selection: Selection | None = None) -> DataFrame:
+    """The seven measures under any grouping, with targets summed from their own table.
+
+    ``dims`` are any of Month, Region and Department (shared by sales and
+    targets). Each side is aggregated on its own and the two are joined with a
+    full outer join, NULL matching NULL, so targets without sales still count.
+    With no dimensions the result is one grand-total row. Nothing is rounded.
+
+    ``selection`` filters both tables where they share the column, and sales
+    alone otherwise (``{"DataSource": ["POS"]}`` leaves all targets in).
+    """
+    sales = sales_sums(selected(with_month(staged), selection), dims)
+    return _finish_measures(sales, target_sums(selected(targets, selection), dims), dims)
+
+
+def measures_for_selection(staged: DataFrame, targets: DataFrame, selection: Selection | None = None) -> DataFrame:
+    """The seven measures under a filter per unit, per territory and in total, told apart by ``level``.
+
+    Subtotals are added up from the units' exact sums, so each table is read and
+    grouped once. The total is there even if the filter lets nothing through.
+    """
+    units = ["Region", "Department"]
+    sales = sales_sums(selected(with_month(staged), selection), units)
+    planned = target_sums(selected(targets, selection), units)
+    levels = []
+    for level, dims in [("unit", units), ("territory", ["Region"]), ("total", [])]:
+        sums, amounts = sales, planned
+        if dims != units:
+            sums = sales.groupBy(*dims).agg(exact_sum("revenue_sum").alias("revenue_sum"),
+                                            exact_sum("profit_sum").alias("profit_sum"), F.sum("Orders").alias("Orders"))
+            amounts = planned.groupBy(*dims).agg(exact_sum("Target").alias("Target"))
+        rows = _finish_measures(sums, amounts, dims)
+        levels.append(rows.select(
+            F.lit(level).alias("level"), *[(F.col(u) if u in dims else F.lit(None).cast("string")).alias(u) for u in units],
+            *[c for c in rows.columns if c not in dims]))
+    return reduce(DataFrame.unionByName, levels)
+
+
 def join_targets_left(staged: DataFrame, targets: DataFrame) -> DataFrame:
     """Each staged row with Month and the amount of every exactly matching target row."""
     return with_month(staged).join(targets, CELL_KEYS, "left").select(

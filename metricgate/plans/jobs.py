@@ -15,9 +15,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricgate.operators import analysis, measures, quality, reports, security, staging
+from metricgate.operators import analysis, follow_up, history, measures, quality, reports, security, staging
 from metricgate.operators.quality import QualityGateError
 from metricgate.plans import incremental
+from metricgate.plans.all_sources import refresh_all_sources
 from metricgate.plans.ingest import ingest_sales_drops as land_drops
 from metricgate.plans.refresh import (FACT_SCHEMA, read_log, read_published_for_user, refresh_inputs, run_refresh)
 from metricgate.session import work_dir
@@ -111,6 +112,16 @@ def measures_grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.measures_by(_staged(spark, tables_dir), read_targets(spark, tables_dir), [])
 
 
+# The filter of a reader who looks at one quarter of one source system.
+DEFAULT_SELECTION = {"Month": ["2026-04", "2026-05", "2026-06"], "DataSource": ["POS"]}
+
+
+def measures_for_selection(spark: SparkSession, tables_dir: str,
+                           selection: measures.Selection = DEFAULT_SELECTION) -> DataFrame:
+    """The seven measures under a reader's filter, per unit, per territory and in total."""
+    return measures.measures_for_selection(_staged(spark, tables_dir), read_targets(spark, tables_dir), selection)
+
+
 # --- quality -----------------------------------------------------------------
 
 def _one_check(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -314,6 +325,14 @@ def published_kpis_for_user(spark: SparkSession, tables_dir: str, email: str = "
     return read_published_for_user(spark, publish_root, email)
 
 
+def kpi_refresh_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One published fact over landed sales and received exports; faulty rows are held back, not a reason to stop."""
+    root = work_dir(spark, "tables")
+    refresh_all_sources(read_sales(spark, tables_dir), read_drops(spark, tables_dir), read_targets(spark, tables_dir),
+                        work_dir(spark, "refresh_all_sources"), root)
+    return read_published_table(spark, root, "fact_kpi_monthly", FACT_SCHEMA)
+
+
 def kpi_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI catalog: definition, owner and grain of each KPI, and how many of its values are missing."""
     staged = store_table(_staged(spark, tables_dir), work_dir(spark, "staged"))
@@ -400,6 +419,36 @@ def target_proposal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.target_proposal(_fact(spark, tables_dir))
 
 
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the revenue forecast was off per unit; the forecast of every tested month is stored beside it."""
+    errors = store_table(analysis.forecast_errors(_fact(spark, tables_dir)), work_dir(spark, "forecast_errors"))
+    return analysis.forecast_accuracy(errors)
+
+
+def kpi_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every fact cell across the scheduled refreshes."""
+    return history.fact_history(read_sales(spark, tables_dir))
+
+
+# --- follow-up -----------------------------------------------------------------
+
+def sales_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which a territory's business unit delivered no valid sales."""
+    return follow_up.feed_gaps(read_sales(spark, tables_dir))
+
+
+def data_issue_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faulty deliveries with who must resolve them and when a valid row arrived."""
+    return follow_up.issue_log(read_sales(spark, tables_dir))
+
+
+def target_coverage_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What lacks a target, per territory manager; the list of cells behind it is stored."""
+    cells = follow_up.uncovered_cells_by_owner(_staged(spark, tables_dir), read_targets(spark, tables_dir),
+                                               read_access(spark, tables_dir))
+    return follow_up.coverage_by_owner(store_table(cells, work_dir(spark, "uncovered_cells")))
+
+
 # --- received CSV exports ------------------------------------------------------
 
 def parse_sales_drops(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ class Publication:
         return os.path.join(self.run_dir, table)
 
 
-def _together(*steps):
+def together(*steps):
     """Run independent Spark steps concurrently; results in order, first error raised."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(step) for step in steps]
@@ -104,7 +104,7 @@ def run_refresh_from_csv(spark: SparkSession, sales_csv: str, targets_csv: str,
     once, and a value that does not convert stops the run.
     """
     loaded = work_dir(spark, "csv_load")
-    sales, targets, access = _together(*[
+    sales, targets, access = together(*[
         lambda name=name, path=path, columns=columns: store_table(
             csv_files.read_csv_table(spark, path, columns, multi_line=True), os.path.join(loaded, name))
         for name, path, columns in [("sales", sales_csv, SALES_COLUMNS), ("targets", targets_csv, TARGET_COLUMNS),
@@ -127,24 +127,24 @@ def refresh_inputs(raw: DataFrame, targets: DataFrame, access: DataFrame, publis
     null_dropped = ~staging.keep_predicate() & staging.rejection_reason().isNull()
 
     # Secured reads of this publication use the access map as it was at refresh time.
-    _, rejected, staged = _together(
+    _, rejected, staged = together(
         lambda: store_table(access, run.path("access")),
         lambda: store_table(staging.quarantine_rows(raw), run.path("quarantine")),
         lambda: store_table(staging.stage_deduplicate(raw), run.path("staged")))
-    counts, fact = _together(
+    counts, fact = together(
         lambda: store_table(quality.check_counts(raw, staged, targets,
                                                  raw_extras={"raw_rows": F.lit(True),
                                                              "null_dropped_rows": null_dropped}),
                             run.path("check_counts")),
         lambda: store_table(measures.kpi_monthly(staged, targets), run.path("fact")))
-    report, reconciliation = _together(
+    report, reconciliation = together(
         lambda: store_table(quality.report_from_counts(counts), run.path("quality")),
         lambda: store_table(quality.reconcile_revenue(staged, fact, tolerance), run.path("reconciliation")))
     repeats = quality.check_target_repeats(staged, targets)
 
     quality.enforce(quality.gate_failures(report, repeats, reconciliation))
 
-    _together(
+    together(
         lambda: sinks.write_csv_extract(fact, run.path("extract"), single_file=single_file_extract),
         lambda: sinks.write_report_page(reports.executive_dashboard(fact, report), run.path("dashboard")))
 

@@ -3,8 +3,9 @@
 Files are read as text with their header naming the columns, so a file whose
 columns come in another order is still read by meaning. Types are then pinned
 by name with strict conversions: a date must be a real ``YYYY-MM-DD``, money
-and counts must convert exactly (ANSI casts raise on ``abc`` or ``2.7``), and
-an empty field is NULL. Malformed lines stop the read (``FAILFAST``), and
+must be a decimal number, ``NaN`` or an infinity, a count must be whole digits,
+and an empty field is NULL. Any other value stops the read: a cast alone would
+take ``12d`` or ``0x1p3`` for numbers. Malformed lines stop the read (``FAILFAST``), and
 several files whose headers disagree are an error instead of a silent column
 swap (``enforceSchema`` off). Nothing is inferred from the data.
 """
@@ -28,6 +29,12 @@ READ_OPTIONS = {
     "nullValue": "",
 }
 
+# How a number of each type may be written; \z is the very end.
+_NUMBERS = {
+    "double": r"^(?i)[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\z",
+    "int": r"^[+-]?[0-9]+\z",
+}
+
 
 def read_csv_table(spark: SparkSession, path: str, columns: list[tuple[str, str]],
                    date_format: str = "yyyy-MM-dd", multi_line: bool = False) -> DataFrame:
@@ -46,7 +53,8 @@ def read_csv_table(spark: SparkSession, path: str, columns: list[tuple[str, str]
         if kind == "date":
             value = F.to_date(value, date_format)
         elif kind != "string":
-            value = value.cast(kind)
+            malformed = F.raise_error(F.concat(F.lit(f"{name}: not a number: "), value))
+            value = F.when(value.isNull() | value.rlike(_NUMBERS[kind]), value).otherwise(malformed).cast(kind)
         typed.append(value.alias(name))
     return text.select(*typed)
 

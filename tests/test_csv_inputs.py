@@ -43,14 +43,24 @@ def test_reordered_header_reads_by_name(spark, scratch):
 
 
 @pytest.mark.parametrize("bad", ["2026-01-05,West,Retail,abc,1,1,POS", "2026-01,West,Retail,1,1,1,POS",
-                                 "2026-01-05,West,Retail,1,1,2.7,POS"])
+                                 "2026-01-05,West,Retail,1,1,2.7,POS", "2026-01-05,West,Retail,12d,1,1,POS",
+                                 "2026-01-05,West,Retail,1,0x1p3,1,POS", "2026-01-05,West,Retail,5f,1,1,POS"])
 def test_bad_values_are_errors_not_nulls(spark, scratch, bad):
-    # Deliberately broken made-up lines: a word for Revenue, a month for a date, a decimal count.
+    # Deliberately broken made-up lines: a word for Revenue, a month for a date, a decimal count, type suffixes.
     path = _write(scratch, "bad", "OrderDate,Region,Department,Revenue,Profit,Orders,DataSource\n" + bad + "\n")
     with pytest.raises(ERRORS):
         scan_sales_csv(spark, path).collect()
 
 
+def test_ways_to_write_a_number(spark, scratch):
+    # Made-up amounts.
+    path = _write(scratch, "numbers", "OrderDate,Region,Department,Revenue,Profit,Orders,DataSource\n"
+                                      "2026-01-05,West,Retail,+1.5e3,-.5,+7,POS\n2026-01-05,West,Retail,NaN,-Infinity,,POS\n")
+    first, second = sorted(scan_sales_csv(spark, path).collect(), key=lambda r: r["Orders"] is None)
+    assert (first["Revenue"], first["Profit"], first["Orders"]) == (1500.0, -0.5, 7)
+    assert second["Revenue"] != second["Revenue"] and second["Profit"] == float("-inf")
+
+
 def test_files_with_different_orders_are_an_error(spark, scratch):
     # Two made-up files whose headers disagree on the column order.
     path = os.path.join(scratch, "mixed")

@@ -18,9 +18,9 @@ from tests.helpers import assert_matches_sql, duckdb_rows
 MEDIUM = {"kpi_monthly", "quality_report", "stage_deduplicate", "kpi_refresh", "restatement_report",
           "late_arrivals", "kpis_visible_per_user", "regions_by_revenue", "kpi_ytd", "kpi_extract", "executive_dashboard"}
 # Queries that publish, and so must stop when a gate fails.
-GATED = {"kpi_refresh", "refresh_pipeline", "kpi_extract", "executive_dashboard"}
-# The median of an even count is the mean of two doubles; engines may differ in the last bit.
-TOLERANCE = {"daily_revenue_anomalies": 1e-12}
+GATED = {"kpi_refresh", "refresh_pipeline", "kpi_extract", "sink_kpi_csv", "executive_dashboard"}
+# Medians and fitted lines are computed in doubles; engines may differ in the last bits.
+TOLERANCE = {"daily_revenue_anomalies": 1e-12, "forecast_accuracy": 1e-9}
 
 
 def _gates_fail(tables: str) -> bool:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -13,7 +14,7 @@ from metricgate.plans import jobs
 from metricgate.plans.refresh import (latest_publication, read_log, read_published_for_user, run_refresh,
                                       run_refresh_from_csv)
 from metricgate.sources.sinks import write_csv_extract
-from metricgate.sources.tables import RAW_SALES_COLUMNS, ddl, read_access, read_sales, read_targets
+from metricgate.sources.tables import read_access, read_sales, read_targets
 
 
 @pytest.fixture(scope="module")
@@ -51,13 +52,21 @@ def test_row_accounting_and_checks(spark, refreshed):
     assert log["reconciled"] and abs(log["staged_revenue"] - log["published_revenue"]) < 0.05
 
 
-def test_ratios_follow_their_formulas(spark, refreshed):
+def test_ratios_divide_the_staged_sums(spark, refreshed):
     _, _, run = refreshed
+    sums = defaultdict(lambda: [Decimal(0), Decimal(0), 0])
+    for r in spark.read.parquet(run.path("staged")).collect():
+        cell = sums[r["OrderDate"].strftime("%Y-%m"), r["Region"], r["Department"]]
+        cell[0] += Decimal(str(r["Revenue"]))
+        cell[1] += Decimal(str(r["Profit"] or 0))
+        cell[2] += r["Orders"]
     for row in spark.read.parquet(run.path("fact")).collect():
+        revenue, profit, orders = sums[row["Month"], row["Region"], row["Department"]]
+        assert (row["RevenuePerOrder"] is None) == (orders == 0) and (row["Revenue"], row["Orders"]) == (float(revenue), orders)
+        if orders:
+            assert abs(row["RevenuePerOrder"] - float(revenue / orders)) <= 0.005001
         if row["ProfitMargin"] is not None:
-            assert abs(row["ProfitMargin"] - row["Profit"] / row["Revenue"]) < 1e-4
-        if row["RevenueAttainment"] is not None:
-            assert abs(row["RevenueAttainment"] - row["Revenue"] / row["RevenueTarget"]) < 1e-4
+            assert abs(row["ProfitMargin"] - float(profit / revenue)) <= 0.0000501
 
 
 def test_secured_reads(spark, refreshed):
@@ -75,11 +84,12 @@ def test_secured_reads(spark, refreshed):
 def test_profit_above_revenue_blocks_and_publishes_nothing(spark, refreshed, scratch):
     tables, publish, run = refreshed
     broken = os.path.join(scratch, "tables")
-    # One made-up row whose Profit is above its Revenue.
-    extra = spark.createDataFrame(
-        [(dt.date(2026, 1, 1), "West-0000001", "Retail", 100.0, 500.0, 1, "POS",
-          dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc))], ddl(RAW_SALES_COLUMNS))
-    read_sales(spark, tables).unionByName(extra).write.parquet(os.path.join(broken, "sales_ops.parquet"))
+    # A staged row whose Profit is raised one cent above its Revenue; the row itself is taken out.
+    sales, key = read_sales(spark, tables), ["OrderDate", "Region", "Department"]
+    victim = spark.read.parquet(run.path("staged")).where("Revenue > 0").orderBy(*key).limit(1)
+    extra = victim.selectExpr(*[c for c in victim.columns if c != "Profit"], "Revenue + 0.01 AS Profit",
+                              "timestamp'2026-12-01 00:00:00' AS LoadedAt").select(*sales.columns)
+    sales.join(victim.select(*key), key, "left_anti").select(*sales.columns).unionByName(extra).write.parquet(os.path.join(broken, "sales_ops.parquet"))
     for name in ["kpi_targets", "user_region"]:
         spark.read.parquet(os.path.join(tables, f"{name}.parquet")) \
             .write.parquet(os.path.join(broken, f"{name}.parquet"))
@@ -105,11 +115,13 @@ def test_refresh_from_csv_and_secured_read_of_what_it_published(spark, refreshed
     assert fact.exceptAll(same).isEmpty() and same.exceptAll(fact).isEmpty()
     seen = read_published_for_user(spark, publish, "cfo@corp.example").collect()
     assert seen and seen == security.kpis_for_user(fact, read_access(spark, tables), "cfo@corp.example").collect()
-    # A made-up amount that is no number stops the run before it publishes.
-    spark.createDataFrame([("2026-01", "West", "Retail", "12x")], "Month string, Region string, Department string, "
-                          "RevenueTarget string").write.option("header", True).csv(os.path.join(scratch, "wrong"))
-    with pytest.raises(Exception, match="12x"):
-        run_refresh_from_csv(spark, inputs[0], os.path.join(scratch, "wrong"), inputs[2], publish)
+    # Made-up amounts that are no numbers, though a cast would take two of them: each stops the run before it publishes.
+    for amount in ["12x", "12d", "0x1p3"]:
+        wrong = os.path.join(scratch, amount)
+        spark.createDataFrame([("2026-01", "West", "Retail", amount)], "Month string, Region string, Department string, "
+                              "RevenueTarget string").write.option("header", True).csv(wrong)
+        with pytest.raises(Exception, match=amount):
+            run_refresh_from_csv(spark, inputs[0], wrong, inputs[2], publish)
     assert latest_publication(spark, publish) == again
 
 
