@@ -20,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricgate.llm.bpe import WordMemory, id_bytes, word_tokenizer
+from metricgate.llm.bpe import id_bytes, word_tokenizer
+from metricgate.llm.token_ids import CHUNK_BYTES, TextEncoder
 from metricgate.llm.words import text_chunks
 from metricgate.session import work_dir
 from metricgate.sources.tables import store_table, table_path
@@ -179,12 +180,12 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQU
     encoded as an empty one, and a repeated document gives its pieces each time.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, written = WordMemory(tokenizer_file), [0] * (capacity + 1)
+        encoder, written = TextEncoder(tokenizer_file), [0] * (capacity + 1)
         task, end, step = TaskContext.get().partitionId(), id_bytes([END_TOKEN]), 4 * capacity
         for batch in batches:
-            for part in text_chunks(batch):
+            for part in text_chunks(batch, size=CHUNK_BYTES):
                 row, piece, length, number, data = [], [], [], [], []
-                for i, ids in enumerate(memory.encode(part.column("text")).to_pylist()):
+                for i, ids in enumerate(encoder.encode(part.column("text")).to_pylist()):
                     ids += end
                     for k, at in enumerate(range(0, len(ids), step)):
                         cut_ids = ids[at:at + step]
