@@ -11,8 +11,10 @@ each length as it writes them; executors then look up where each number belongs.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,8 @@ from metricgate.sources.tables import store_table, table_path
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
-# Fillings that the search may try; the best plan found by then is used.
-SEARCH_STEPS = 8_000
+# Lengths and fillings that the search may look at; the best plan found by then is used.
+SEARCH_STEPS = 1_000_000
 
 # A plan: fillings (the lengths in one sequence) and how many sequences are filled so.
 Plan = list[tuple[tuple[int, ...], int]]
@@ -62,92 +64,137 @@ def best_fit(counts: np.ndarray, capacity: int) -> Plan:
     return [entry for group in groups.values() for entry in group]
 
 
-def fillings(counts: np.ndarray, room: int, most: int = 24) -> list[tuple[int, tuple[int, ...]]]:
-    """(waste, lengths) of undominated ways to fill ``room``, least waste first.
+class SearchEnd(Exception):
+    """The search has taken all its steps."""
 
-    A filling is dominated if a longer piece that is left over fits in place of one of its own, or
-    besides them. One that wastes nothing dominates all others.
+
+class Steps:
+    """Counts down the steps of a search."""
+
+    def __init__(self, left: int):
+        self.left = left
+
+    def take(self) -> None:
+        if not self.left:
+            raise SearchEnd
+        self.left -= 1
+
+
+class Fillings:
+    """The undominated ways to fill ``room`` with pieces of which ``counts[n]`` have length n.
+
+    ``sums[i]`` has a bit for every total that pieces of the i shortest lengths can have, so the fullest
+    filling is known at once, and no choice of pieces is begun that cannot be completed.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
-    there = counts > 0
-    limit = min(room, len(counts) - 1)
-    if not there[1:limit + 1].any():
-        return [(room, ())]
-    if room < len(counts) and there[room]:
-        return [(0, (room,))]
-    # Two pieces that fill the room exactly; the longer first.
-    firsts = np.flatnonzero(there[:limit + 1])[::-1]
-    rest = room - firsts
-    fits = (rest > 0) & (rest <= firsts)
-    exact = firsts[fits][there[rest[fits]] & ((rest[fits] != firsts[fits]) | (counts[firsts[fits]] > 1))]
-    if len(exact):
-        return [(0, (int(exact[0]), int(room - exact[0])))]
-    for first in firsts[:most].tolist():
-        # Complete each first choice greedily with the longest piece that still fits.
-        chosen, left, taken = [first], room - first, Counter({first: 1})
-        while left:
-            small = np.flatnonzero(there[:min(left, len(counts) - 1) + 1])[::-1]
-            best = next((int(s) for s in small if counts[s] > taken[int(s)]), None)
-            if best is None:
-                break
-            chosen.append(best)
-            taken[best] += 1
-            left -= best
-        shortest = min(chosen)
-        between = np.flatnonzero(there[shortest + 1:shortest + left + 1])
-        if not any(counts[shortest + 1 + b] > taken[int(shortest + 1 + b)] for b in between):
-            found.append((left, tuple(chosen)))
-        if not left:
-            break
-    return sorted(set(found), key=lambda f: (f[0], len(f[1]))) or [(room, ())]
+
+    def __init__(self, counts: np.ndarray, room: int, steps: Steps):
+        self.room, self.lengths = room, np.flatnonzero(counts[:room + 1]).tolist()
+        self.counts = counts[self.lengths].tolist()
+        self.sums, self.there = [1], sum(1 << n for n in self.lengths)
+        for length, count in zip(self.lengths, self.counts):
+            steps.take()
+            sums, left, some = self.sums[-1], min(count, room // length), 1
+            while left:
+                sums |= sums << min(some, left) * length
+                left, some = left - min(some, left), 2 * some
+            self.sums.append(sums & (1 << room + 1) - 1)
+
+    def exact(self, total: int, lengths: int) -> Iterator[tuple[int, ...]]:
+        """Ways to have ``total`` with pieces of the ``lengths`` shortest lengths, longer pieces first."""
+        if not total:
+            yield ()
+        while lengths and total and self.sums[lengths] >> total & 1:
+            lengths -= 1
+            length = self.lengths[lengths]
+            for n in range(min(self.counts[lengths], total // length), 0, -1):
+                if self.sums[lengths] >> total - n * length & 1:
+                    for rest in self.exact(total - n * length, lengths):
+                        yield (length,) * n + rest
+
+    def dominated(self, filling: tuple[int, ...], waste: int) -> bool:
+        """Whether a piece that is left over could take free space, or the place of one or two pieces that fit inside it.
+
+        Whatever the rest of a plan does with that piece, it could do with those instead.
+        """
+        own, free = Counter(filling), self.there
+        for length, n in own.items():
+            if self.counts[bisect_left(self.lengths, length)] == n:
+                free &= ~(1 << length)
+        spans = {(0, 1), *((a, a + 1) for a in own), *((a + b, a + b) for a, b in combinations(filling, 2))}
+        return any(free >> least & (1 << size + waste - least + 1) - 1 for size, least in spans if least <= size + waste)
+
+    def least_waste_first(self, most: int, steps: Steps) -> Iterator[tuple[int, tuple[int, ...]]]:
+        """(waste, lengths) of each filling that wastes at most ``most``, as they are asked for."""
+        for waste in range(min(most, self.room) + 1):
+            for filling in self.exact(self.room - waste, len(self.lengths)):
+                steps.take()
+                if not self.dominated(filling, waste):
+                    yield waste, filling
 
 
 def plan_sequences(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS, steps: int = SEARCH_STEPS) -> Plan:
-    """A plan with few sequences for ``counts[n]`` pieces of each length n up to ``capacity``."""
-    total = int(counts @ np.arange(len(counts)))
+    """A plan with few sequences for ``counts[n]`` pieces of each length n up to ``capacity``.
+
+    The best-fit plan is the first to beat, and each better plan takes its place. The search ends when no
+    plan can be better, or after ``steps``.
+    """
     best = best_fit(counts, capacity)
-    fewest, bound = sum(times for _, times in best), -(-total // capacity)
+    try:
+        for plan in better_plans(counts, capacity, sum(times for _, times in best), Steps(steps)):
+            best = plan
+    except SearchEnd:
+        pass
+    return best
+
+
+def better_plans(counts: np.ndarray, capacity: int, fewest: int, steps: Steps) -> Iterator[Plan]:
+    """Plans with fewer than ``fewest`` sequences, each with fewer than the one before."""
+    total = int(counts @ np.arange(len(counts)))
     counts = counts.astype(np.int64).copy()
     chosen: list[tuple[tuple[int, ...], int, int]] = []
-    # Each level holds the longest piece and the fillings not tried yet.
-    levels: list[tuple[int, list[tuple[int, tuple[int, ...]]]]] = []
+    # Each level holds the longest piece left, the fillings around it that are not tried yet, and one to be tried again.
+    levels: list[tuple[int, Iterator[tuple[int, tuple[int, ...]]], list]] = []
     waste = used = 0
 
-    def take_back() -> None:
-        nonlocal waste, used
-        filling, times, lost = chosen.pop()
+    def change(filling: tuple[int, ...], times: int) -> None:
         for length in filling:
             counts[length] += times
-        waste, used = waste - lost, used - times
 
-    while fewest > bound and steps:
+    while fewest > -(-total // capacity):
         left = np.flatnonzero(counts)
         if not len(left):
-            if used < fewest:
-                best, fewest = [(filling, times) for filling, times, _ in chosen], used
-        # A better plan wastes less than this in all.
-        elif waste <= (fewest - 1) * capacity - total:
+            fewest = used
+            yield [(filling, times) for filling, times, _ in chosen]
+        else:
+            # A better plan wastes no more than this from here on.
+            spare = (fewest - 1) * capacity - total - waste
             longest = int(left[-1])
             counts[longest] -= 1
-            options = fillings(counts, capacity - longest)
+            levels.append((longest, Fillings(counts, capacity - longest, steps).least_waste_first(spare, steps), []))
             counts[longest] += 1
-            levels.append((longest, options[::-1]))
-        while levels and not levels[-1][1]:
+        while levels:
+            if len(chosen) == len(levels):
+                filling, times, lost = chosen.pop()
+                change(filling, times)
+                waste, used = waste - lost, used - times
+            longest, more, again = levels[-1]
+            if again:
+                lost, filling, times = again.pop()
+                break
+            lost, rest = next(more, (None, ()))
+            if lost is not None:
+                filling = (longest, *rest)
+                times = min(int(counts[length]) // n for length, n in Counter(filling).items())
+                if times > 1:
+                    # Where filling all alike pieces so leads nowhere, filling a single sequence so may not.
+                    again.append((lost, filling, 1))
+                break
             levels.pop()
-            take_back()
         if not levels:
-            break
-        if len(chosen) == len(levels):
-            take_back()
-        longest, options = levels[-1]
-        lost, rest = options.pop()
-        filling = (longest, *rest)
-        times = min(int(counts[length]) // n for length, n in Counter(filling).items())
-        for length in filling:
-            counts[length] -= times
+            return
+        change(filling, -times)
         chosen.append((filling, times, lost * times))
-        waste, used, steps = waste + lost * times, used + times, steps - 1
-    return best
+        waste, used = waste + lost * times, used + times
 
 
 class Places:
@@ -222,8 +269,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
 
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     firsts = per_task.select("length", "task", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
-    # At most one row for each length in each task is broadcast, so the ids stay where they are.
-    numbered = pieces.join(F.broadcast(firsts), ["length", "task"]).select(
+    # While these rows are few, Spark sends them to all tasks and the ids stay where they are.
+    numbered = pieces.join(firsts, ["length", "task"]).select(
         "doc_id", "piece", "start", "length", "ids", (F.col("number") + F.col("first")).alias("number"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -155,6 +155,44 @@ def test_bin_completion_beats_best_fit():
     assert sum(times for _, times in packing.plan_sequences(counts, 10)) == 3
 
 
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """By trying every sequence for every piece."""
+    best = len(lengths)
+
+    def place(i: int, rooms: list[int]) -> None:
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for k in range(len(rooms)):
+            if rooms[k] >= lengths[i]:
+                place(i + 1, rooms[:k] + [rooms[k] - lengths[i]] + rooms[k + 1:])
+        place(i + 1, rooms + [capacity - lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_plans_have_the_fewest_sequences():
+    draw = random.Random(4)
+    cases = [([12, 8, 7, 7, 5, 5, 5, 4, 4, 3], 20)]
+    cases += [(sorted(draw.choices(range(1, 24), k=draw.randint(1, 9)), reverse=True), 24) for _ in range(150)]
+    for lengths, capacity in cases:
+        plan = packing.plan_sequences(np.bincount(lengths, minlength=capacity + 1), capacity)
+        assert Counter(n for filling, times in plan for n in filling * times) == Counter(lengths)
+        assert all(sum(filling) <= capacity for filling, _ in plan)
+        assert sum(times for _, times in plan) == fewest_sequences(lengths, capacity)
+
+
+def test_sets_cut_from_full_sequences_fill_them_again():
+    draw = np.random.default_rng(5)
+    lengths = [np.diff([0, *np.sort(draw.choice(np.arange(1, 4096), 5, replace=False)), 4096]) for _ in range(40)]
+    plan = packing.plan_sequences(np.bincount(np.concatenate(lengths), minlength=4097))
+    assert sum(times for _, times in plan) == 40
+
+
 def test_winnowing_chooses_the_rightmost_smallest_hash(documents):
     rows = documents.select("doc_id", fingerprints.fingerprint(documents["text"]).alias("own")).withColumns(
         {"at": fingerprints.positions(fingerprints.F.col("own")), "like": fingerprints.likeness(
