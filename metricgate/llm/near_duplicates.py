@@ -41,6 +41,8 @@ _TASK_DOCUMENTS = 1_000
 _TASK_SHINGLES = 2_000_000
 # Pivots that all documents of a large cluster are compared with first.
 _FIRST_PIVOTS = 32
+# Links that one task connects by itself; more are connected in rounds over all tasks.
+_TASK_LINKS = 1_000_000
 # A list of ids up to this length is broadcast; a longer one is joined by shuffling.
 _BROADCAST_ROWS = 500_000
 
@@ -136,14 +138,31 @@ def set_digests(documents: DataFrame, words: int, percent: int) -> DataFrame:
         digest, f"doc_id {id_type}, n_shingles long, node long, keys array<bigint>")
 
 
+def least_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All nodes of the links between ``a`` and ``b``, and the smallest node that links lead to from each."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = ends[:len(a)], ends[len(a):]
+    least = np.arange(len(nodes))
+    while True:
+        one, other = least[left], least[right]
+        if (one == other).all():
+            return nodes, nodes[least]
+        np.minimum.at(least, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(least, least[least]):
+            least = least[least]
+
+
 def connected(edges: DataFrame) -> DataFrame:
-    """``node`` and ``cluster``, its smallest connected node, for links ``a`` > ``b``.
+    """``node`` and ``cluster``, its smallest connected node, for links ``a`` > ``b``; without the smallest nodes.
 
-    Each round hangs all neighbours of a node on the smallest of them, first the larger ones, then the
-    smaller ones, so the number of rounds grows with the logarithm of the longest chain.
+    Links that fit one task are connected there. More of them take rounds: each round hangs all neighbours
+    of a node on the smallest of them, first the larger ones, then the smaller ones, so the number of
+    rounds grows with the logarithm of the longest chain.
     """
     folder, turn, before = work_dir(edges.sparkSession, "clusters"), 0, None
     edges = store_table(edges.distinct(), f"{folder}/{turn}")
+    if edges.count() <= _TASK_LINKS:
+        return edges.coalesce(1).mapInArrow(_connect, "node long, cluster long")
     while True:
         both = edges.union(edges.select(F.col("b"), F.col("a")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -160,6 +179,13 @@ def connected(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = [(np.asarray(batch.column("a")), np.asarray(batch.column("b"))) for batch in batches]
+    if links:
+        node, cluster = least_connected(*map(np.concatenate, zip(*links)))
+        yield pa.record_batch({"node": node[node != cluster], "cluster": cluster[node != cluster]})
+
+
 def pivot_components(hashes: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
     """For each set the index of the first set of its component, by links of at least ``percent``."""
     count = len(starts) - 1
@@ -268,14 +294,15 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     """
     spark = documents.sparkSession
     digests = store_table(set_digests(documents, words, percent), work_dir(spark, "shingles"))
-    named = digests.where("node IS NOT NULL")
     # Copies are one node from here on.
-    nodes = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    keys = named.select("node", F.explode("keys").alias("key"))
+    nodes = store_table(digests.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.first("keys").alias("keys")),
+        work_dir(spark, "nodes"))
+    keys = nodes.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
     clusters = connected(keys.join(shared, "key").where("node > b").select(F.col("node").alias("a"), "b"))
     clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
-    chosen = store_table(clusters.join(nodes, "node"), work_dir(spark, "clustered"))
+    chosen = store_table(clusters.join(nodes.drop("keys"), "node"), work_dir(spark, "clustered"))
     count = chosen.count()
     slices = F.greatest(F.count(F.lit(1)) / _TASK_DOCUMENTS, F.sum("size") / _TASK_SHINGLES).cast("int") + 1
     large = chosen.groupBy("cluster").agg(slices.alias("slices")).where("slices > 1")

@@ -75,8 +75,9 @@ def test_components_equal_those_of_all_pairs(documents, texts, words, percent, m
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
     expected = {i: (len(sets[i]), group[i]) for i in sets}
-    # The second time even small clusters are dealt over several tasks.
+    # The second time even small clusters are dealt over several tasks, and few links are connected in rounds.
     for limit in (near_duplicates._TASK_DOCUMENTS, 2):
+        monkeypatch.setattr(near_duplicates, "_TASK_LINKS", 0 if limit == 2 else near_duplicates._TASK_LINKS)
         monkeypatch.setattr(near_duplicates, "_TASK_DOCUMENTS", limit)
         monkeypatch.setattr(near_duplicates, "_FIRST_PIVOTS", min(limit, 32))
         got = by_id(near_duplicates.near_duplicates(documents, words, percent))
