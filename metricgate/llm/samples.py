@@ -7,6 +7,7 @@ in every run and spread over the whole table.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -49,9 +50,23 @@ def labelled_features(documents: DataFrame, labels: DataFrame, label: str, featu
                     "doc_id": part.column("doc_id").cast(pa.int64()),
                     "grade": part.column("grade"),
                     "features": pa.array([feature[a:b].astype("<i4").tobytes() for a, b in spans], pa.binary()),
-                    "weights": pa.array([value[a:b].astype("<f4").tobytes() for a, b in spans], pa.binary()),
+                    # Weights of 1 go without saying.
+                    "weights": pa.array([b"" if (value[a:b] == 1).all() else value[a:b].astype("<f4").tobytes()
+                                         for a, b in spans], pa.binary()),
                 })
 
     table = texts.mapInArrow(extract, "doc_id long, grade int, features binary, weights binary").toArrow()
-    rows_out = sorted(zip(*(table.column(i).to_pylist() for i in range(4))))[:rows]
-    return [(grade, np.frombuffer(f, "<i4"), np.frombuffer(v, "<f4")) for _, grade, f, v in rows_out]
+    found = []
+    for batch in table.to_batches():
+        columns = [_views(batch.column(name), kind) for name, kind in (("features", "<i4"), ("weights", "<f4"))]
+        found += zip(batch.column("doc_id").to_pylist(), batch.column("grade").to_pylist(), *columns)
+    found.sort(key=lambda row: (row[0], row[1], len(row[2]), zlib.crc32(row[2])))
+    return [(grade, f, w if len(w) else np.broadcast_to(np.float32(1), len(f))) for _, grade, f, w in found[:rows]]
+
+
+def _views(column: pa.Array, kind: str) -> list[np.ndarray]:
+    """The numbers in each value of a binary column, without copying them."""
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32, len(column) + 1, 4 * column.offset) // 4
+    numbers = np.frombuffer(data or b"", kind, int(ends[-1]))
+    return [numbers[a:b] for a, b in zip(ends[:-1], ends[1:])]
