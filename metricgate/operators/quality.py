@@ -23,6 +23,7 @@ from metricgate.functions.numeric import exact_sum, is_finite, round_half_away
 from metricgate.functions.text import month_key
 from metricgate.operators.measures import repeated_target_cells
 from metricgate.operators.single_rows import side_by_side
+from metricgate.operators.staging import keep_predicate, rejection_reason
 from metricgate.sources.tables import CELL_KEYS, DAY_KEYS
 
 WARNING = "WARNING"
@@ -182,15 +183,18 @@ def reconcile_revenue(staged: DataFrame, fact: DataFrame, tolerance: float = 0.0
     return both.select("staged_revenue", "published_revenue", passed.alias("passed"))
 
 
-def row_accounting(raw: DataFrame, staged: DataFrame, rejected: DataFrame,
-                   null_dropped: DataFrame, fact: DataFrame) -> DataFrame:
-    """Row counts through the refresh; duplicates_removed = raw - staged - rejected."""
-    counts = side_by_side(*[
-        df.agg(F.count(F.lit(1)).alias(name))
-        for name, df in [("raw_rows", raw), ("staged_rows", staged), ("rejected_rows", rejected),
-                         ("null_dropped_rows", null_dropped), ("kpi_rows", fact)]])
-    return counts.withColumn(
-        "duplicates_removed", F.col("raw_rows") - F.col("staged_rows") - F.col("rejected_rows"))
+def row_accounting(raw: DataFrame, staged: DataFrame, fact: DataFrame) -> DataFrame:
+    """Row counts through the refresh; duplicates_removed = raw - staged - rejected.
+
+    Raw rows are read once for all their counts.
+    """
+    rejected = rejection_reason().isNotNull()
+    counts = side_by_side(
+        raw.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(rejected).alias("rejected_rows"),
+                F.count_if(~keep_predicate() & ~rejected).alias("null_dropped_rows")),
+        staged.agg(F.count(F.lit(1)).alias("staged_rows")), fact.agg(F.count(F.lit(1)).alias("kpi_rows")))
+    return counts.select("raw_rows", "staged_rows", "rejected_rows", "null_dropped_rows", "kpi_rows", (
+        F.col("raw_rows") - F.col("staged_rows") - F.col("rejected_rows")).alias("duplicates_removed"))
 
 
 def gate_failures(report: DataFrame, repeats: DataFrame | None = None,

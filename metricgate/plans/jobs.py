@@ -203,8 +203,7 @@ def row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_sales(spark, tables_dir)
     staged = staging.stage_deduplicate(raw)
     fact = measures.kpi_monthly(staged, read_targets(spark, tables_dir))
-    return quality.row_accounting(raw, staged, staging.quarantine_rows(raw),
-                                  staging.null_dropped_rows(raw), fact)
+    return quality.row_accounting(raw, staged, fact)
 
 
 # --- reports -----------------------------------------------------------------

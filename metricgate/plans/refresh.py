@@ -89,6 +89,19 @@ def build_log(started: dt.datetime, duration_s: float, accounting: DataFrame, re
         F.lit(float(duration_s)).alias("duration_s"))
 
 
+def about_page(started: dt.datetime, accounting: DataFrame, reconciliation: DataFrame) -> DataFrame:
+    """What a report page must say about its figures, as one row of texts."""
+    owners = sorted({owner for _, _, owner, _, _ in measures.KPI_CATALOG})
+    revenue = [F.format_number(name, 2) for name in ("published_revenue", "staged_revenue")]
+    return side_by_side(accounting, reconciliation).select(
+        F.lit(started.strftime("%Y-%m-%d %H:%M UTC")).alias("Refreshed"),
+        F.lit("landed daily sales and monthly revenue targets").alias("Source"),
+        F.lit(", ".join(owners)).alias("Owners"),
+        F.col("staged_rows").alias("Validated rows"), F.col("rejected_rows").alias("Rejected rows"),
+        F.concat(F.when(F.col("passed"), "yes").otherwise("no"), F.lit(", published "), revenue[0], F.lit(" of "),
+                 revenue[1]).alias("Revenue reconciled"))
+
+
 def run_refresh(spark: SparkSession, tables_dir: str, publish_root: str,
                 tolerance: float = 0.05, single_file_extract: bool = False) -> Publication:
     """Refresh from the Parquet tables in ``tables_dir``; see ``refresh_inputs``."""
@@ -144,17 +157,18 @@ def refresh_inputs(raw: DataFrame, targets: DataFrame, access: DataFrame, publis
 
     quality.enforce(quality.gate_failures(report, repeats, reconciliation))
 
-    together(
-        lambda: sinks.write_csv_extract(fact, run.path("extract"), single_file=single_file_extract),
-        lambda: sinks.write_report_page(reports.executive_dashboard(fact, report), run.path("dashboard")))
-
     raw_counts = counts.select("raw_rows", "null_dropped_rows")
-    accounting = side_by_side(
+    accounting = store_table(side_by_side(
         raw_counts,
         staged.agg(F.count(F.lit(1)).alias("staged_rows")),
         rejected.agg(F.count(F.lit(1)).alias("rejected_rows")),
         fact.agg(F.count(F.lit(1)).alias("kpi_rows")),
-    ).withColumn("duplicates_removed", F.col("raw_rows") - F.col("staged_rows") - F.col("rejected_rows"))
+    ).withColumn("duplicates_removed", F.col("raw_rows") - F.col("staged_rows") - F.col("rejected_rows")),
+        run.path("accounting"))
+    together(
+        lambda: sinks.write_csv_extract(fact, run.path("extract"), single_file=single_file_extract),
+        lambda: sinks.write_report_page(reports.executive_dashboard(fact, report), run.path("dashboard"),
+                                        about_page(started, accounting, reconciliation)))
     log = build_log(started, time.monotonic() - clock, accounting, report, reconciliation)
     # The publication becomes visible only now, all at once.
     sinks.write_json_record(log, run.path("log"))

@@ -77,14 +77,16 @@ _PAGE_HEAD = (
     '<!DOCTYPE html><html><head><meta charset="utf-8"><title>KPI dashboard</title>'
     "<style>body{font-family:sans-serif}table{border-collapse:collapse}"
     "td,th{border:1px solid #ccc;padding:2px 6px}.good{color:#1a7f37}.bad{color:#cf222e}"
-    ".warn{color:#9a6700}</style></head><body><h1>KPI dashboard</h1><table>"
+    ".warn{color:#9a6700}</style></head><body><h1>KPI dashboard</h1>"
 )
 _PAGE_TAIL = "</table></body></html>"
 
 
-def write_report_page(dashboard: DataFrame, path: str) -> None:
+def write_report_page(dashboard: DataFrame, path: str, about: DataFrame | None = None) -> None:
     """Write the dashboard table as one self-contained HTML page.
 
+    ``about`` is one row whose columns say what the page shows; each becomes a line above the table.
+
     Rows become table rows on the executors; the page is bounded by the number
     of months, territories and checks, so it is assembled in one final task.
     """
@@ -99,8 +101,12 @@ def write_report_page(dashboard: DataFrame, path: str) -> None:
         F.lit("</tr>"))
     body = dashboard.select(section_order.alias("_s"), F.col("label").alias("_l"), row.alias("value"))
     spark = dashboard.sparkSession
-    frame = spark.createDataFrame([(-1, "", _PAGE_HEAD + header), (9, "", _PAGE_TAIL)],
+    frame = spark.createDataFrame([(-3, "", _PAGE_HEAD), (-1, "", "<table>" + header), (9, "", _PAGE_TAIL)],
                                   "_s int, _l string, value string")
+    if about is not None:
+        lines = [F.concat(F.lit(f"<p>{name}: "), _escape_html(F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("none"))),
+                          F.lit("</p>")) for name in about.columns]
+        frame = frame.union(about.select(F.lit(-2), F.lit(""), F.concat(*lines)))
     page = (body.unionByName(frame).coalesce(1)
             .sortWithinPartitions(F.asc("_s"), F.asc_nulls_first("_l")).select("value"))
     page.write.mode("errorifexists").text(path)

@@ -36,6 +36,11 @@ def test_outputs_exist_and_fact_has_one_row_per_cell(spark, refreshed):
     page = "".join(open(os.path.join(run.path("dashboard"), f)).read()
                    for f in os.listdir(run.path("dashboard")) if f.startswith("part-"))
     assert page.startswith("<!DOCTYPE html>") and page.rstrip().endswith("</html>")
+    log = read_log(spark, run).first()
+    for line in [f"Refreshed: {log['refreshed_at']:%Y-%m-%d %H:%M} UTC", f"Validated rows: {log['staged_rows']}",
+                 f"Rejected rows: {log['rejected_rows']}", "Source: ", "Owners: Business Analytics, Finance, Sales Ops",
+                 f"Revenue reconciled: yes, published {log['published_revenue']:,.2f} of {log['staged_revenue']:,.2f}"]:
+        assert page.index("<h1>") < page.index(f"<p>{line}") < page.index("<table>")
 
 
 def test_row_accounting_and_checks(spark, refreshed):
