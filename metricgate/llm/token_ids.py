@@ -20,7 +20,7 @@ from metricgate.llm.bpe import byte_letters, join_runs
 from metricgate.llm.words import split_words
 
 # Bytes of text to encode at a time: equal words are found within these.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 23
 
 _OTHER, _LETTER, _SIGN, _DIGIT = range(4)
 # The kind of each ASCII byte; white space and control characters are none of them.
