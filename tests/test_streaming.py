@@ -89,14 +89,28 @@ def test_daily_stream_matches_batch(spark, scratch, landed):
     assert normalized(ss.read_kpi_daily(spark, out).collect()) == normalized(expected.collect())
 
 
-def test_quality_counts_stream_matches_batch(spark, scratch, landed):
-    landing, raw, targets = landed
-    out = os.path.join(scratch, "qc")
-    for query in ss.start_quality_counts_stream(_source(spark, landing), targets, out,
-                                                os.path.join(scratch, "cqc")):
-        query.awaitTermination()
-    expected = quality.quality_report(raw, staging.stage_deduplicate(raw), targets)
-    assert normalized(ss.read_quality_counts(spark, out).collect()) == normalized(expected.collect())
+def test_quality_report_is_right_after_every_batch(spark, scratch):
+    landing, out, checkpoint = (os.path.join(scratch, name) for name in ("landing", "counts", "checkpoint"))
+    targets = spark.createDataFrame(TARGETS, "Month string, Region string, Department string, RevenueTarget double")
+    assert all(r["failed_rows"] == 0 for r in ss.read_quality_counts(spark, out, targets).collect())
+    for n, rows in enumerate(BATCHES, 1):
+        spark.createDataFrame(rows, ddl(RAW_SALES_COLUMNS)).coalesce(1).write.mode("append").parquet(landing)
+        # Each run resumes where the one before it stopped.
+        ss.start_quality_counts_stream(_source(spark, landing), out, checkpoint).awaitTermination()
+        raw = spark.createDataFrame([r for batch in BATCHES[:n] for r in batch], ddl(RAW_SALES_COLUMNS))
+        expected = quality.quality_report(raw, staging.stage_deduplicate(raw), targets)
+        assert normalized(ss.read_quality_counts(spark, out, targets).collect()) == normalized(expected.collect())
+
+
+def test_a_month_with_late_rows_only_is_closed_once(spark, scratch):
+    landing, out, checkpoint = (os.path.join(scratch, name) for name in ("landing", "books", "checkpoint"))
+    # Made-up rows: all of January's arrive after its close, then two later batches follow.
+    for day, loaded in [(D(2026, 1, 5), T(2026, 3, 1, tzinfo=UTC)), (D(2026, 3, 2), T(2026, 3, 3, tzinfo=UTC)),
+                        (D(2026, 3, 3), T(2026, 3, 4, tzinfo=UTC))]:
+        spark.createDataFrame([_row(day, "West", "Retail", 5.0, 1.0, 1, "POS", loaded)], ddl(RAW_SALES_COLUMNS)) \
+            .coalesce(1).write.mode("append").parquet(landing)
+        ss.start_closed_books_stream(_source(spark, landing), out, checkpoint).awaitTermination()
+    assert [r["Month"] for r in read_batch_table(spark, out, "closed").collect()] == ["2026-01"]
 
 
 def test_closed_books_freezes_months(spark, scratch, landed):
