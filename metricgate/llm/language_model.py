@@ -1,12 +1,16 @@
 """Log-probabilities of texts under a log-bilinear neural language model.
 
-The model's symbols are the most frequent words and, for all other words, a
-class by their last two letters. A symbol is predicted from the one before it:
-the product of two learned vectors and a bias is its score. The vectors are
-trained with noise-contrastive estimation on the symbol pairs of the whole
-training corpus, which Spark counts into a table of fixed size. One batched
-matrix product then gives the normalised probability of every symbol after
-every other. Inside its class a word has its share of the class's words.
+The model predicts a word from the one before it, in two steps. The first step
+chooses among the most frequent words, the end of a text, and classes of words
+with the same last two letters. The second chooses a word of the class; the
+rarest words of a class are one choice together, and have their share of it by
+their counts. In both steps the product of two learned vectors and a bias is
+the score of a choice, and batched matrix products normalise the scores.
+
+Spark counts which words follow each other in the whole training corpus. The
+vectors are trained on these counts with noise-contrastive estimation: one task
+for each class, then the first step. More text brings more words with vectors
+of their own, more pairs and more training.
 """
 
 from __future__ import annotations
@@ -27,12 +31,17 @@ from metricgate.sources.tables import store_table, table_path
 
 WORD_SYMBOLS = 1000
 CLASSES = 255
-# The end of a text is a symbol too, and stands before its first word.
-END = WORD_SYMBOLS + CLASSES
-SYMBOLS = END + 1
-# So many words' counts are sent to every task; those of rarer words are joined.
+# Choices of the first step: frequent words, the end of a text, then the classes.
+# The end also stands before the first word of a text.
+END = WORD_SYMBOLS
+SYMBOLS = WORD_SYMBOLS + 1 + CLASSES
+# Frequent words and the end are a group of their own after the classes.
+NAMED = CLASSES
+# At most so many words have vectors, which every task holds; counts of the others are joined.
 FREQUENT_WORDS = 100_000
+CLASS_VECTOR = 8
 SMOOTHING = 0.1
+_MEMBER_BITS = 20
 
 
 def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -53,46 +62,90 @@ def lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def symbol_pairs(hashes: np.ndarray, classes: np.ndarray, codes: np.ndarray, starts: np.ndarray,
-                 vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbol before each token, its own, and the text it is in; each text ends with an end token."""
-    known = lookup(vocabulary, hashes)
-    symbols = np.where(known >= 0, known, WORD_SYMBOLS + classes)[codes]
+@dataclass
+class Vocabulary:
+    """The words with vectors in ascending order of their hashes, and their group and place in it.
+
+    In a class, place 0 is for all words that are not in the vocabulary.
+    """
+
+    words: np.ndarray
+    counts: np.ndarray
+    group: np.ndarray
+    member: np.ndarray
+    sizes: np.ndarray
+
+
+def choose_vocabulary(words: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> Vocabulary:
+    """Places for ``words``, which come with the most frequent one first."""
+    group = np.where(np.arange(len(words)) < WORD_SYMBOLS, NAMED, classes)
+    sizes = np.bincount(group, minlength=NAMED + 1)
+    by_group = np.argsort(group, kind="stable")
+    member = np.empty(len(words), np.int64)
+    member[by_group] = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    member += group != NAMED
+    sizes = sizes + 1
+    sizes[NAMED] = WORD_SYMBOLS + 1
+    order = np.argsort(words)
+    return Vocabulary(words[order], counts[order], group[order], member[order], sizes)
+
+
+def token_pairs(hashes: np.ndarray, classes: np.ndarray, codes: np.ndarray, starts: np.ndarray,
+                vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The symbol before each token, the token's group and place in it, and its text; each text ends with an end token."""
+    at = lookup(vocabulary.words, hashes)
+    group, member = classes, np.zeros(len(hashes), np.int64)
+    if len(vocabulary.words):
+        group, member = np.where(at >= 0, vocabulary.group[at], classes), np.where(at >= 0, vocabulary.member[at], 0)
     lengths = np.diff(starts)
-    ends = starts[1:] + np.arange(len(lengths))
-    after = np.full(len(symbols) + len(lengths), END)
     text = np.repeat(np.arange(len(lengths)), lengths + 1)
-    inside = np.ones(len(after), bool)
-    inside[ends] = False
-    after[inside] = symbols
-    return np.concatenate([[END], after[:-1]])[:len(after)], after, text
+    inside = np.ones(len(text), bool)
+    inside[starts[1:] + np.arange(len(lengths))] = False
+    groups, members = np.full(len(text), NAMED), np.full(len(text), END)
+    groups[inside], members[inside] = group[codes], member[codes]
+    symbols = np.where(groups == NAMED, members, END + 1 + groups)
+    return np.concatenate([[END], symbols[:-1]])[:len(text)], groups, members, text
+
+
+@dataclass
+class Factors:
+    """Score of choice ``j`` after symbol ``i``: ``before[i] @ after[j] + bias[j] - norm[i]``, a natural log-probability."""
 
+    before: np.ndarray
+    after: np.ndarray
+    bias: np.ndarray
+    norm: np.ndarray
 
-def train_pairs(pairs: np.ndarray, size: int = 24, steps: int = 2500, batch: int = 2048, noise: int = 8,
-                rate: float = 0.15, seed: int = 5) -> np.ndarray:
-    """Natural log-probability of each symbol (column) after each symbol (row), learned from pair counts."""
+    def table(self) -> np.ndarray:
+        return self.before @ self.after.T + self.bias - self.norm[:, None]
+
+
+def train_pairs(left: np.ndarray, right: np.ndarray, times: np.ndarray, shape: tuple[int, int], size: int = 24,
+                passes: int = 4, batch: int = 2048, noise: int = 8, rate: float = 0.15, seed: int = 5) -> Factors:
+    """Learn how likely each choice (``right``) is after each symbol (``left``) from the number of times of each pair.
+
+    ``passes`` times as many pairs are drawn, by their times, as there are different ones.
+    """
     draw = np.random.default_rng(seed)
-    symbols = len(pairs)
-    unigram = (pairs.sum(0) + SMOOTHING) / (pairs.sum() + SMOOTHING * symbols)
-    before = draw.normal(0, 0.1, (symbols, size)).astype(np.float32)
-    after = draw.normal(0, 0.1, (symbols, size)).astype(np.float32)
+    unigram = np.bincount(right, weights=times, minlength=shape[1]) + SMOOTHING
+    unigram /= unigram.sum()
+    before = draw.normal(0, 0.1, (shape[0], size)).astype(np.float32)
+    after = draw.normal(0, 0.1, (shape[1], size)).astype(np.float32)
     bias = np.log(unigram).astype(np.float32)
-    sums = [np.full((symbols, 1), 1e-2, np.float32) for _ in range(3)]
-    cells = np.flatnonzero(pairs)
-    reached, noise_reached = np.cumsum(pairs.ravel()[cells]), np.cumsum(unigram)
+    sums = [np.full((len(table), 1), 1e-2, np.float32) for table in (before, after, bias)]
+    reached, noise_reached = np.cumsum(times), np.cumsum(unigram)
     log_noise = (np.log(unigram) + np.log(noise)).astype(np.float32)
-    for _ in range(steps if len(cells) else 0):
-        cell = cells[np.searchsorted(reached, draw.random(batch) * reached[-1], side="right").clip(max=len(cells) - 1)]
-        left, right = np.divmod(cell, symbols)
-        others = np.searchsorted(noise_reached, draw.random((batch, noise))).clip(max=symbols - 1)
-        words = np.concatenate([right[:, None], others], 1)
-        vectors, context = after[words], before[left]
+    for _ in range(-(-passes * len(times) // batch)):
+        pair = np.searchsorted(reached, draw.random(batch) * reached[-1], side="right").clip(max=len(times) - 1)
+        others = np.searchsorted(noise_reached, draw.random((batch, noise))).clip(max=shape[1] - 1)
+        words = np.concatenate([right[pair][:, None], others], 1)
+        vectors, context = after[words], before[left[pair]]
         score = np.einsum("bd,bkd->bk", context, vectors) + bias[words]
         # Each true word is told apart from noise words; the model's scores act as log-probabilities.
         slope = 1 / (1 + np.exp(-np.clip(score - log_noise[words], -30, 30)))
         slope[:, 0] -= 1
         for table, total, at, change in (
-                (before, sums[0], left, np.einsum("bk,bkd->bd", slope, vectors)),
+                (before, sums[0], left[pair], np.einsum("bk,bkd->bd", slope, vectors)),
                 (after, sums[1], words.ravel(), (slope[:, :, None] * context[:, None, :]).reshape(-1, size)),
                 (bias[:, None], sums[2], words.ravel(), slope.reshape(-1, 1))):
             order = np.argsort(at, kind="stable")
@@ -100,28 +153,56 @@ def train_pairs(pairs: np.ndarray, size: int = 24, steps: int = 2500, batch: int
             rows, step = at[order][first], np.add.reduceat(change[order], first) / np.sqrt(batch)
             total[rows] += (step * step).mean(1, keepdims=True)
             table[rows] -= rate * step / np.sqrt(total[rows])
-    scores = before @ after.T + bias
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    norm = np.empty(shape[0], np.float32)
+    # Some rows at a time, so that a class with very many words needs no large table.
+    for start in range(0, shape[0], 64):
+        scores = before[start:start + 64] @ after.T + bias
+        top = scores.max(1)
+        norm[start:start + 64] = top + np.log(np.exp(scores - top[:, None]).sum(1))
+    return Factors(before, after, bias, norm)
+
+
+@dataclass
+class Tables:
+    """What every scoring task holds; the size is bounded by ``FREQUENT_WORDS``, whatever the corpus."""
+
+    vocabulary: Vocabulary
+    # log10 probability of each symbol (column) after each symbol (row).
+    symbols: np.ndarray
+    # The second step of all classes: choices stand one after the other, those of class c from first[c].
+    classes: Factors
+    first: np.ndarray
+    # log10 of the room that words outside the vocabulary have in each class.
+    rare_totals: np.ndarray
+
+    def log_scores(self, before: np.ndarray, groups: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """log10 probability of each token, rare words of a class taken together."""
+        named = groups == NAMED
+        found = self.symbols[before, np.where(named, members, END + 1 + groups)]
+        at = np.flatnonzero(~named)
+        choice, context = self.first[groups[at]] + members[at], groups[at] * SYMBOLS + before[at]
+        parts = self.classes
+        inside = np.einsum("td,td->t", parts.before[context], parts.after[choice]) + parts.bias[choice] - parts.norm[context]
+        found[at] += inside / np.float32(np.log(10))
+        return found
 
 
 @dataclass
 class LanguageModel:
-    """What scoring needs; every part has a size that does not depend on the corpus, but ``counts``."""
+    """The tables of the model, the counts of all training words, and their totals."""
 
-    vocabulary: np.ndarray
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    table: np.ndarray
-    class_totals: np.ndarray
+    tables: Tables
+    counts: DataFrame
     tokens: int
     distinct: int
     texts: int
-    counts: DataFrame
 
 
-def fit_language_model(documents: DataFrame) -> LanguageModel:
-    """Count the words and symbol pairs of all ``documents`` and train the model on them."""
+def fit_language_model(documents: DataFrame, words: int = FREQUENT_WORDS) -> LanguageModel:
+    """Count the words and word pairs of all ``documents`` and train the model on them.
+
+    The ``words`` most frequent words have vectors of their own.
+    """
     spark = documents.sparkSession
     texts = documents.select("text")
 
@@ -135,38 +216,70 @@ def fit_language_model(documents: DataFrame) -> LanguageModel:
     counts = store_table(texts.mapInArrow(count, "word long, class long, n long").groupBy("word").agg(
         F.first("class").alias("class"), F.sum("n").alias("n")), work_dir(spark, "words"))
     ends = texts.count()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    words = frequent["word"].to_numpy().view(np.uint64)
-    vocabulary = np.sort(words[:WORD_SYMBOLS])
+    frequent = counts.orderBy(F.desc("n"), "word").limit(words).toPandas()
+    vocabulary = choose_vocabulary(frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy(),
+                                   frequent["class"].to_numpy())
     totals = np.zeros((CLASSES, 2))
     for row in counts.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
         totals[row[0]] = row[1], row[2]
-    top = frequent[:WORD_SYMBOLS]
-    np.subtract.at(totals, top["class"].to_numpy(), np.stack([top["n"], np.ones(len(top))], 1))
+    np.subtract.at(totals, frequent["class"].to_numpy(), np.stack([frequent["n"], np.ones(len(frequent))], 1))
+    symbols, classes, first = _train(texts, vocabulary)
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    # Each class keeps room for one unseen word.
+    rare = np.log10(totals[:, 0] + SMOOTHING * (totals[:, 1] + 1))
+    return LanguageModel(Tables(vocabulary, symbols, classes, first, rare), counts,
+                         tokens + ends, distinct + bool(ends), ends)
+
+
+def _train(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, Factors, np.ndarray]:
+    """The symbol table, and the vectors of all classes with the place where each class begins."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    sizes = vocabulary.sizes
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(SYMBOLS * SYMBOLS, np.int64)
         for batch in batches:
             for part in text_chunks(batch):
-                before, after, _ = symbol_pairs(*coded_words(part.column("text")), vocabulary)
-                found += np.bincount(before * SYMBOLS + after, minlength=len(found))
-        yield pa.record_batch({"before": np.arange(SYMBOLS), "counts": pa.array(
-            [row.tobytes() for row in found.reshape(SYMBOLS, -1)], pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
-        rows = np.sum([np.frombuffer(r, np.int64) for r in table.column("counts").to_pylist()], axis=0)
-        return pa.table({"before": table.column("before")[:1], "counts": pa.array([rows.tobytes()], pa.binary())})
-
-    pairs = np.zeros((SYMBOLS, SYMBOLS), np.int64)
-    schema = "before long, counts binary"
-    for row in texts.mapInArrow(pair, schema).groupBy("before").applyInArrow(add, schema).toLocalIterator():
-        pairs[row["before"]] = np.frombuffer(row["counts"], np.int64)
-    order = np.argsort(words)
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    return LanguageModel(
-        vocabulary, words[order], frequent["n"].to_numpy()[order], (train_pairs(pairs) / np.log(10)).astype(np.float32),
-        # Each class keeps room for one unseen word.
-        np.log10(totals[:, 0] + SMOOTHING * (totals[:, 1] + 1)), tokens + ends, distinct + bool(ends), ends, counts)
+                before, groups, members, _ = token_pairs(*coded_words(part.column("text")), shared.value)
+                pairs, times = np.unique((groups * SYMBOLS + before) << _MEMBER_BITS | members, return_counts=True)
+                yield pa.record_batch({"pair": pairs, "n": times})
+
+    def train(table: pa.Table) -> pa.Table:
+        table = table.sort_by("pair")
+        pairs, times = table.column("pair").to_numpy(), table.column("n").to_numpy()
+        group, before = int(pairs[0] >> _MEMBER_BITS) // SYMBOLS, (pairs >> _MEMBER_BITS) % SYMBOLS
+        members = pairs & ((1 << _MEMBER_BITS) - 1)
+        if group == NAMED:
+            sums, parts = np.bincount(before * (END + 1) + members, weights=times, minlength=SYMBOLS * (END + 1)), []
+        else:
+            found = train_pairs(before, members, times, (SYMBOLS, int(sizes[group])), CLASS_VECTOR, seed=group)
+            sums = np.bincount(before, weights=times, minlength=SYMBOLS)
+            parts = [found.before, found.after, found.bias, found.norm]
+        return pa.table({"group": [group], "sums": [sums.tobytes()],
+                         "parts": pa.array([[part.tobytes() for part in parts]], pa.list_(pa.binary()))})
+
+    # A group has at most one row for each symbol and member, however large the corpus.
+    groups = (texts.mapInArrow(pair, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+              .groupBy(F.expr(f"pair div {SYMBOLS << _MEMBER_BITS}").alias("group"))
+              .applyInArrow(train, "group long, sums binary, parts array<binary>"))
+    first = np.cumsum(sizes[:CLASSES]) - sizes[:CLASSES]
+    choices = int(sizes[:CLASSES].sum())
+    classes = Factors(np.zeros((CLASSES * SYMBOLS, CLASS_VECTOR), np.float32), np.zeros((choices, CLASS_VECTOR), np.float32),
+                      np.zeros(choices, np.float32), np.zeros(CLASSES * SYMBOLS, np.float32))
+    sums = np.zeros((SYMBOLS, SYMBOLS))
+    for row in groups.toLocalIterator():
+        group, found = row["group"], np.frombuffer(row["sums"])
+        if group == NAMED:
+            sums[:, :END + 1] = found.reshape(SYMBOLS, -1)
+            continue
+        sums[:, END + 1 + group] = found
+        before, after, bias, norm = (np.frombuffer(part, np.float32) for part in row["parts"])
+        contexts = slice(group * SYMBOLS, (group + 1) * SYMBOLS)
+        members = slice(first[group], first[group] + sizes[group])
+        classes.before[contexts], classes.norm[contexts] = before.reshape(SYMBOLS, -1), norm
+        classes.after[members], classes.bias[members] = after.reshape(-1, CLASS_VECTOR), bias
+    left, right = np.nonzero(sums)
+    table = train_pairs(left, right, sums[left, right], (SYMBOLS, SYMBOLS)).table()
+    return (table / np.log(10)).astype(np.float32), classes, first
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -176,23 +289,22 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     counts, the other from the model. A null text counts as empty; each repeated row has its own result.
     """
     spark = documents.sparkSession
-    counts, model.counts = model.counts, None
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model.tables)
     end_score = float(np.log10(model.texts + SMOOTHING))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        log_counts = np.log10(model.frequent_counts + SMOOTHING)
+        tables = shared.value
+        log_counts = np.log10(tables.vocabulary.counts + SMOOTHING)
         for batch in batches:
             for part in text_chunks(batch):
                 hashes, classes, codes, starts = coded_words(part.column("text"))
-                before, after, text = symbol_pairs(hashes, classes, codes, starts, model.vocabulary)
+                before, groups, members, text = token_pairs(hashes, classes, codes, starts, tables.vocabulary)
                 size = part.num_rows
-                found = np.bincount(text, weights=model.table[before, after], minlength=size)
-                at = lookup(model.frequent, hashes)
-                frequent, named = at >= 0, lookup(model.vocabulary, hashes) >= 0
+                found = np.bincount(text, weights=tables.log_scores(before, groups, members), minlength=size)
+                at = lookup(tables.vocabulary.words, hashes)
+                frequent = at >= 0
                 word_score = np.where(frequent, log_counts[at] if len(log_counts) else 0.0, 0.0)
-                inside_class = np.where(named, 0.0, word_score - model.class_totals[classes])
+                inside_class = np.where(frequent, 0.0, -tables.rare_totals[classes])
                 owner = np.repeat(np.arange(size), np.diff(starts))
                 rare = ~frequent[codes]
                 both, times = np.unique(owner[rare] * max(len(hashes), 1) + codes[rare], return_counts=True)
@@ -207,16 +319,16 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     "times": pa.ListArray.from_arrays(lists, pa.array(times.astype(np.int64)))})
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    scored = store_table(documents.select("doc_id", "text").mapInArrow(
+    scored = documents.select("doc_id", "text").mapInArrow(
         score, f"doc_id {id_type}, n_tokens long, known long, base double, score double, "
-               "rare array<bigint>, times array<bigint>"), work_dir(spark, "scores"))
-    # Numbers taken from stored rows are the same in every run of a task.
-    rows = scored.withColumn("row", F.monotonically_increasing_id())
+               "rare array<bigint>, times array<bigint>")
+    # The numbers are stored with the rows, so that every later read finds the same ones.
+    rows = store_table(scored.withColumn("row", F.monotonically_increasing_id()), work_dir(spark, "scores"))
     rare = rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select(
         "row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))
     # A word that training lacks counts 0; its score is part of the total from the start.
     unseen = float(np.log10(SMOOTHING))
-    added = rare.join(counts.select("word", "n"), "word").groupBy("row").agg(
+    added = rare.join(model.counts.select("word", "n"), "word").groupBy("row").agg(
         F.sum("times").alias("more_known"),
         F.sum(F.col("times") * (F.log10(F.col("n") + SMOOTHING) - unseen)).alias("more"))
     rare_score = F.coalesce("more", F.lit(0.0)) + unseen * F.aggregate("times", F.lit(0).cast("bigint"), lambda a, b: a + b)

@@ -233,7 +233,8 @@ def test_classifiers_learn_and_keep_every_row(spark):
 
 def test_model_probabilities_are_normalised_and_beat_word_counts(documents, texts):
     pairs = np.array([[0, 90, 10], [80, 0, 20], [50, 50, 0]])
-    table = language_model.train_pairs(pairs)
+    left, right = np.nonzero(pairs)
+    table = language_model.train_pairs(left, right, pairs[left, right], (3, 3), passes=800_000).table()
     assert np.allclose(np.exp(table).sum(1), 1) and table[0, 1] > table[0, 0] and table[1, 0] > table[1, 1]
     rows = by_id(language_model.score_texts(documents, language_model.fit_language_model(documents)))
     counts = Counter(w for t in texts.values() for w in [*words_of("".join(c.lower() if c.isascii() else c for c in t)), None])
@@ -244,6 +245,47 @@ def test_model_probabilities_are_normalised_and_beat_word_counts(documents, text
         assert rows[i]["base_score"] == pytest.approx(base) and rows[i]["n_known"] == rows[i]["n_tokens"] == len(tokens)
 
 
+@pytest.mark.parametrize("words", [language_model.FREQUENT_WORDS, 1500])
+def test_chances_of_all_words_after_a_word_sum_to_one(spark, documents, texts, words):
+    model = language_model.fit_language_model(documents, words)
+    lower = lambda text: "".join(c.lower() if c.isascii() else c for c in text)
+    distinct = sorted({w.decode() for text in texts.values() for w in words_of(lower(text))})
+    assert len(distinct) > 1500
+    # For every class a made-up word that no text holds.
+    ending = lambda word: int(language_model.coded_words(language_model.pa.array([word]))[1][0])
+    unseen = {}
+    for i in range(20_000):
+        word = "#" + chr(0x4E00 + i % 141) + chr(0x4E00 + i // 141)
+        if len(unseen) == language_model.CLASSES:
+            break
+        unseen.setdefault(ending(word), word)
+    assert len(unseen) == language_model.CLASSES
+    known = next(w for w in distinct if len(w) > 3)
+    # The chance of a word is that of a text that goes on with it, less what the text's end adds.
+    tables = model.tables
+    following = [*distinct, *unseen.values()]
+    asked = [known] + [f"{known} {w}" for w in following]
+    scores = {i: r["score"] for i, r in by_id(language_model.score_texts(
+        spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model)).items()}
+
+    def symbol(word: str) -> int:
+        at = int(language_model.lookup(tables.vocabulary.words, language_model.hash_strings(language_model.pa.array([word])))[0])
+        if at >= 0 and tables.vocabulary.group[at] == language_model.NAMED:
+            return int(tables.vocabulary.member[at])
+        return language_model.END + 1 + ending(word)
+
+    end = lambda word: float(tables.symbols[symbol(word), language_model.END])
+    first = scores[0] - end(known)
+    chances = [10 ** (scores[i] - first - end(word)) for i, word in enumerate(following, 1)]
+    assert sum(chances) + 10 ** end(known) == pytest.approx(1, abs=1e-3)
+
+
+def test_a_model_scores_several_tables(documents):
+    model = language_model.fit_language_model(documents)
+    first, second = (by_id(language_model.score_texts(documents, model)) for _ in range(2))
+    assert first == second and len(first) == len(TEXTS)
+
+
 def test_empty_tables(empty):
     file = bpe.word_tokenizer()
     for frame in (near_duplicates.near_duplicates(empty), repeats.remove_repeats(empty), bpe.encode_documents(empty, file),
