@@ -40,6 +40,7 @@ NAMED = CLASSES
 # At most so many words have vectors, which every task holds; counts of the others are joined.
 FREQUENT_WORDS = 100_000
 CLASS_VECTOR = 8
+TRAINING_TASKS = 64
 SMOOTHING = 0.1
 _MEMBER_BITS = 20
 
@@ -258,15 +259,17 @@ def _train(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, Factor
                          "parts": pa.array([[part.tobytes() for part in parts]], pa.list_(pa.binary()))})
 
     # A group has at most one row for each symbol and member, however large the corpus.
+    # Training takes time, not space: the number of tasks is fixed, so that small groups are not put into one.
     groups = (texts.mapInArrow(pair, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-              .groupBy(F.expr(f"pair div {SYMBOLS << _MEMBER_BITS}").alias("group"))
-              .applyInArrow(train, "group long, sums binary, parts array<binary>"))
+              .withColumn("key", F.expr(f"pair div {SYMBOLS << _MEMBER_BITS}")).repartition(TRAINING_TASKS, "key")
+              .groupBy("key").applyInArrow(train, "group long, sums binary, parts array<binary>"))
     first = np.cumsum(sizes[:CLASSES]) - sizes[:CLASSES]
     choices = int(sizes[:CLASSES].sum())
     classes = Factors(np.zeros((CLASSES * SYMBOLS, CLASS_VECTOR), np.float32), np.zeros((choices, CLASS_VECTOR), np.float32),
                       np.zeros(choices, np.float32), np.zeros(CLASSES * SYMBOLS, np.float32))
     sums = np.zeros((SYMBOLS, SYMBOLS))
-    for row in groups.toLocalIterator():
+    # One row for each group, bounded like the vectors in it.
+    for row in groups.collect():
         group, found = row["group"], np.frombuffer(row["sums"])
         if group == NAMED:
             sums[:, :END + 1] = found.reshape(SYMBOLS, -1)
