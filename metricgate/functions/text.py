@@ -45,3 +45,9 @@ def previous_month(month: Column | str) -> Column:
     """The 'YYYY-MM' month just before a 'YYYY-MM' month (2026-01 gives 2025-12)."""
     first = F.to_date(F.concat(_col(month), F.lit("-01")), "yyyy-MM-dd")
     return F.date_format(F.add_months(first, -1), "yyyy-MM")
+
+
+def next_month(month: Column | str) -> Column:
+    """The 'YYYY-MM' month just after a 'YYYY-MM' month (2025-12 gives 2026-01)."""
+    first = F.to_date(F.concat(_col(month), F.lit("-01")), "yyyy-MM-dd")
+    return F.date_format(F.add_months(first, 1), "yyyy-MM")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricgate.functions.numeric import exact_sum, ratio, round_half_away
-from metricgate.functions.text import month_close, month_key, previous_month
+from metricgate.functions.text import month_close, month_key, next_month, previous_month
 from metricgate.operators import measures, staging
 from metricgate.operators.single_rows import with_each_row
 from metricgate.sources.tables import CELL_KEYS, SALES_NAMES
@@ -245,3 +245,38 @@ def target_proposal(fact: DataFrame, uplift: float = 0.05, step: float = 100.0)
         F.col("Month").alias("BaseMonth"), F.col("Revenue").alias("BaseRevenue"),
         F.col("RevenueTarget").alias("BaseTarget"), F.col("RevenueAttainment").alias("BaseAttainment"),
         proposed.alias("ProposedTarget"))
+
+
+def revenue_bridge(fact: DataFrame) -> DataFrame:
+    """Each territory's revenue change from the month before, split by what caused it.
+
+    A unit with orders in both months gives ``volume_effect``, what the change in
+    orders alone would have made of the earlier revenue, and ``value_effect``, the
+    rest. A unit with orders in the earlier month only counts as ``lost``, any
+    other as ``gained``. Months without one just before them have no row. Each
+    fact row is laid beside the next month's by grouping, so NULL keys match.
+    """
+    def side(month, now: bool):
+        return F.struct(month.alias("Month"), F.lit(now).alias("now"), F.col("Revenue"), F.col("Orders"))
+
+    def value(name: str, now: bool):
+        return F.coalesce(F.max(F.when(F.col("now") == now, F.col(name))), F.lit(0))
+
+    sides = fact.select(*UNIT_KEYS, F.inline(F.array(side(F.col("Month"), True), side(next_month("Month"), False))))
+    units = sides.groupBy(*CELL_KEYS).agg(
+        F.max("now").alias("here"), F.max(~F.col("now")).alias("before"),
+        (value("Revenue", True) - value("Revenue", False)).alias("change"), value("Revenue", False).alias("earlier_revenue"),
+        value("Orders", True).alias("orders"), value("Orders", False).alias("earlier_orders"))
+    had, stayed = F.col("earlier_orders") > 0, (F.col("earlier_orders") > 0) & (F.col("orders") > 0)
+    volume = ratio((F.col("orders") - F.col("earlier_orders")) * F.col("earlier_revenue"), "earlier_orders")
+
+    def total(condition):
+        return F.coalesce(exact_sum(F.when(condition, F.col("change"))), F.lit(0.0))
+
+    sums = units.groupBy("Month", "Region").agg(
+        F.max("here").alias("here"), F.max("before").alias("before"), exact_sum("change").alias("change"),
+        F.coalesce(F.sum(F.when(stayed, volume)), F.lit(0.0)).alias("volume_effect"),
+        total(stayed).alias("stayed"), total(~had).alias("gained"), total(had & ~stayed).alias("lost"))
+    return sums.where("here AND before").select(
+        "Month", "Region", "change", "volume_effect", (F.col("stayed") - F.col("volume_effect")).alias("value_effect"),
+        "gained", "lost")

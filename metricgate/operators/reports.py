@@ -47,6 +47,11 @@ def report_monthly_vs_target(fact: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("Month")))
 
 
+def report_by_month_and_region(fact: DataFrame) -> DataFrame:
+    """Revenue against target for each month of each territory, with status."""
+    return _sums(fact.groupBy("Month", "Region")).select("Month", "Region", "Revenue", "Target", _status().alias("status"))
+
+
 def report_by_region(fact: DataFrame) -> DataFrame:
     """Revenue, margin, attainment and status per territory."""
     return _by_region(fact).drop("first_month")

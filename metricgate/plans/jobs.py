@@ -15,7 +15,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricgate.operators import analysis, follow_up, history, measures, quality, reports, security, staging
+from metricgate.operators import (adjustments, analysis, follow_up, history, lineage, measures, quality, reports, security,
+                                  staging, target_care, territories)
 from metricgate.operators.quality import QualityGateError
 from metricgate.plans import incremental
 from metricgate.plans.all_sources import refresh_all_sources
@@ -324,6 +325,16 @@ def published_kpis_for_user(spark: SparkSession, tables_dir: str, email: str = "
     return read_published_for_user(spark, publish_root, email)
 
 
+def territory_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the refresh with a report page for every territory; returns the figures that the pages state.
+
+    A refresh that a gate stops writes no page and raises the gate's error.
+    """
+    run = refresh_inputs(read_sales(spark, tables_dir), read_targets(spark, tables_dir), read_access(spark, tables_dir),
+                         work_dir(spark, "refresh"), pages_per_territory=True)
+    return spark.read.parquet(run.path("territories")).select(*territories.FIGURES)
+
+
 def kpi_refresh_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One published fact over landed sales and received exports; faulty rows are held back, not a reason to stop."""
     root = work_dir(spark, "tables")
@@ -429,6 +440,36 @@ def kpi_fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.fact_history(read_sales(spark, tables_dir))
 
 
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each territory's monthly revenue change by order volume, revenue per order, and units gained or lost."""
+    return analysis.revenue_bridge(_fact(spark, tables_dir))
+
+
+def kpi_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deliveries behind every fact cell; each delivered row is stored with its cell and what became of it."""
+    deliveries = store_table(lineage.numbered_deliveries(read_sales(spark, tables_dir)), work_dir(spark, "deliveries"))
+    return lineage.cell_lineage(store_table(lineage.delivery_outcomes(deliveries), work_dir(spark, "lineage")))
+
+
+# --- targets -------------------------------------------------------------------
+
+def load_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly targets with repaired keys, published as table ``targets``; unusable rows are stored with their reasons."""
+    targets, root = read_targets(spark, tables_dir), work_dir(spark, "tables")
+    judged = target_care.judged_targets(targets)
+    store_table(judged.where(F.size("reasons") > 0).drop("key"), work_dir(spark, "unusable_targets"))
+    loaded = target_care.usable_targets(judged, measures.cells_without_target(_staged(spark, tables_dir), targets))
+    publish_table(loaded, root, "targets")
+    return read_published_table(spark, root, "targets", loaded.schema)
+
+
+def attainment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why report and semantic model differ in attainment, per territory; the target rows behind it are stored."""
+    staged, targets = store_table(_staged(spark, tables_dir), work_dir(spark, "staged")), read_targets(spark, tables_dir)
+    uncounted = store_table(target_care.uncounted_targets(staged, targets), work_dir(spark, "uncounted_targets"))
+    return target_care.attainment_reconciliation(staged, targets, uncounted)
+
+
 # --- follow-up -----------------------------------------------------------------
 
 def sales_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,6 +507,18 @@ def drops_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(raw, staging.stage_deduplicate(raw), read_targets(spark, tables_dir))
 
 
+def apply_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged export records after manual corrections; the replaced rows and a new quality report are stored."""
+    raw = parse_drops(read_drops(spark, tables_dir)).filter("parsed").select(*SALES_NAMES)
+    matched = store_table(adjustments.match_adjustments(staging.stage_deduplicate(raw)), work_dir(spark, "adjustments"))
+    store_table(matched.where("replaced").select(*SALES_NAMES), work_dir(spark, "replaced_rows"))
+    adjusted = matched.where("NOT replaced").drop("replaced")
+    remaining = adjusted.select(*SALES_NAMES)
+    store_table(quality.quality_report(remaining, remaining, read_targets(spark, tables_dir)),
+                work_dir(spark, "adjusted_quality"))
+    return adjusted
+
+
 def kpi_monthly_merge(spark: SparkSession, tables_dir: str,
                       cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Publish the fact from rows landed before ``cutoff``, merge the rest, return the result."""

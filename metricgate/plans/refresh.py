@@ -34,11 +34,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricgate.operators import measures, quality, reports, security, staging
+from metricgate.operators import measures, quality, reports, security, staging, territories
 from metricgate.operators.quality import QualityGateError
 from metricgate.operators.single_rows import side_by_side
 from metricgate.session import build_session, work_dir
-from metricgate.sources import csv_files, sinks
+from metricgate.sources import csv_files, sinks, territory_pages
 from metricgate.sources.tables import (ACCESS_COLUMNS, SALES_COLUMNS, TARGET_COLUMNS, read_access, read_sales,
                                        read_targets, store_table)
 
@@ -126,11 +126,13 @@ def run_refresh_from_csv(spark: SparkSession, sales_csv: str, targets_csv: str,
 
 
 def refresh_inputs(raw: DataFrame, targets: DataFrame, access: DataFrame, publish_root: str,
-                   tolerance: float = 0.05, single_file_extract: bool = False) -> Publication:
+                   tolerance: float = 0.05, single_file_extract: bool = False,
+                   pages_per_territory: bool = False) -> Publication:
     """Run one governed refresh and publish it, or raise ``QualityGateError``.
 
     Gates: no BLOCKING check fails, no fact cell matches repeated target rows,
     and Revenue reconciles. On any failure nothing is published.
+    ``pages_per_territory`` adds a report page for each territory to the publication.
     """
     spark = raw.sparkSession
     started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
@@ -165,6 +167,9 @@ def refresh_inputs(raw: DataFrame, targets: DataFrame, access: DataFrame, publis
         fact.agg(F.count(F.lit(1)).alias("kpi_rows")),
     ).withColumn("duplicates_removed", F.col("raw_rows") - F.col("staged_rows") - F.col("rejected_rows")),
         run.path("accounting"))
+    if pages_per_territory:
+        figures = store_table(territories.territory_figures(fact, staged, rejected), run.path("territories"))
+        territory_pages.write_territory_pages(figures, fact, report, started, run.path("territory_pages"), tolerance)
     together(
         lambda: sinks.write_csv_extract(fact, run.path("extract"), single_file=single_file_extract),
         lambda: sinks.write_report_page(reports.executive_dashboard(fact, report), run.path("dashboard"),

@@ -66,7 +66,7 @@ def write_json_record(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
-def _escape_html(c: Column) -> Column:
+def escape_html(c: Column) -> Column:
     c = F.regexp_replace(c, "&", "&amp;")
     c = F.regexp_replace(c, "<", "&lt;")
     c = F.regexp_replace(c, ">", "&gt;")
@@ -96,7 +96,7 @@ def write_report_page(dashboard: DataFrame, path: str, about: DataFrame | None =
                      .when(F.col("section") == "region", 2).otherwise(3))
     row = F.concat(
         F.lit('<tr class="'), F.coalesce(F.col("status"), F.lit("")), F.lit('">'),
-        *[F.concat(F.lit("<td>"), _escape_html(F.coalesce(F.col(c).cast("string"), F.lit(""))),
+        *[F.concat(F.lit("<td>"), escape_html(F.coalesce(F.col(c).cast("string"), F.lit(""))),
                    F.lit("</td>")) for c in cells],
         F.lit("</tr>"))
     body = dashboard.select(section_order.alias("_s"), F.col("label").alias("_l"), row.alias("value"))
@@ -104,7 +104,7 @@ def write_report_page(dashboard: DataFrame, path: str, about: DataFrame | None =
     frame = spark.createDataFrame([(-3, "", _PAGE_HEAD), (-1, "", "<table>" + header), (9, "", _PAGE_TAIL)],
                                   "_s int, _l string, value string")
     if about is not None:
-        lines = [F.concat(F.lit(f"<p>{name}: "), _escape_html(F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("none"))),
+        lines = [F.concat(F.lit(f"<p>{name}: "), escape_html(F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("none"))),
                           F.lit("</p>")) for name in about.columns]
         frame = frame.union(about.select(F.lit(-2), F.lit(""), F.concat(*lines)))
     page = (body.unionByName(frame).coalesce(1)

@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The seven sales columns every stage keeps, in their published order, with
 # their Spark types.
@@ -108,7 +109,7 @@ def publish_table(df: DataFrame, root: str, name: str) -> str:
     return version
 
 
-def read_published_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+def read_published_table(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
     """The newest listed version of table ``name`` under ``root``."""
     newest = spark.read.parquet(os.path.join(root, f"{name}_versions")) \
         .agg(F.max("version").alias("version")).first()["version"]

@@ -51,7 +51,8 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in row) for row in rows), key=_key)
 
 
-def assert_same_bag(spark_df, expected_rows, columns: list[str] | None = None, rel: float = 0.0):
+def assert_same_bag(spark_df, expected_rows, columns: list[str] | None = None, rel: float = 0.0,
+                    absolute: float = 1e-12):
     """The DataFrame's rows equal ``expected_rows`` as a bag (order ignored)."""
     got = normalized(spark_df.collect())
     want = normalized(expected_rows)
@@ -65,14 +66,14 @@ def assert_same_bag(spark_df, expected_rows, columns: list[str] | None = None, r
     for g, w in zip(got, want):
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-12), (g, w)
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=absolute), (g, w)
             else:
                 assert a == b, (g, w)
 
 
-def assert_matches_sql(spark_df, name: str, tables_dir: str, rel: float = 0.0):
+def assert_matches_sql(spark_df, name: str, tables_dir: str, rel: float = 0.0, absolute: float = 1e-12):
     from metricgate.plans.expected import expected_sql
 
     columns, rows = duckdb_rows(expected_sql(name), tables_dir)
     assert list(spark_df.columns) == columns, (spark_df.columns, columns)
-    assert_same_bag(spark_df, rows, rel=rel)
+    assert_same_bag(spark_df, rows, rel=rel, absolute=absolute)

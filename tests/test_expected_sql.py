@@ -16,11 +16,15 @@ from tests.helpers import assert_matches_sql, duckdb_rows
 
 # Queries whose rows are compared at sf0.01 as well as on the odd tables.
 MEDIUM = {"kpi_monthly", "quality_report", "stage_deduplicate", "kpi_refresh", "restatement_report",
-          "late_arrivals", "kpis_visible_per_user", "regions_by_revenue", "kpi_ytd", "kpi_extract", "executive_dashboard"}
+          "late_arrivals", "kpis_visible_per_user", "regions_by_revenue", "kpi_ytd", "kpi_extract", "executive_dashboard",
+          "kpi_lineage", "load_targets", "attainment_reconciliation", "revenue_bridge", "territory_pages"}
 # Queries that publish, and so must stop when a gate fails.
-GATED = {"kpi_refresh", "refresh_pipeline", "kpi_extract", "sink_kpi_csv", "executive_dashboard"}
+GATED = {"kpi_refresh", "refresh_pipeline", "kpi_extract", "sink_kpi_csv", "executive_dashboard",
+         "territory_pages"}
 # Medians and fitted lines are computed in doubles; engines may differ in the last bits.
-TOLERANCE = {"daily_revenue_anomalies": 1e-12, "forecast_accuracy": 1e-9}
+TOLERANCE = {"daily_revenue_anomalies": 1e-12, "forecast_accuracy": 1e-9, "revenue_bridge": 1e-12}
+# The parts of a change are differences of large amounts, whose last bits depend on the order of adding up.
+ABSOLUTE = {"revenue_bridge": 1e-5}
 
 
 def _gates_fail(tables: str) -> bool:
@@ -36,7 +40,7 @@ def _check(spark, name, tables):
             getattr(jobs, name)(spark, tables)
         return
     assert_matches_sql(getattr(jobs, name)(spark, tables), name, tables,
-                             rel=TOLERANCE.get(name, 0.0))
+                       rel=TOLERANCE.get(name, 0.0), absolute=ABSOLUTE.get(name, 1e-12))
 
 
 @pytest.mark.parametrize("name", available())
