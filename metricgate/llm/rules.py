@@ -22,6 +22,7 @@ MAX_REPEATED_PERCENT = 30
 LINE_DOCUMENTS = 10
 # A document is depleted if common lines hold more than this share of its characters.
 MAX_COMMON_SHARE = 0.5
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def text_lines(text: Column) -> Column:
@@ -54,7 +55,10 @@ def repeated_words(words: Column, size: int = WINDOW_WORDS) -> Column:
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
-    """``documents`` with the counts that the rules inside a document use; a null text counts as empty."""
+    """``documents`` with the counts that the rules inside a document use; a null text counts as empty.
+
+    Columns that already have the names of ``COUNTS`` or ``base_failed`` are replaced.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     measures = let(words_of(text), lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"),
@@ -70,39 +74,57 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
 
 def common_lines(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataFrame:
-    """``doc_id`` and ``common``, the keys of its lines that are common on its host, where it has any.
+    """``_row`` (see ``row_key``) and ``_common``, the keys of its lines that are common on its host, where it has any.
 
-    A document counts once for a line, however often it repeats it. Rows without a source form one host.
+    A row counts once for a line, however often it repeats it. Rows without a source form one host.
     """
     host = F.coalesce(F.col("source"), F.lit(""))
     keys = F.array_distinct(hashed(plain_lines(F.col("text"))))
-    lines = documents.select("doc_id", host.alias("host"), F.explode(keys).alias("line"))
+    lines = documents.select(row_key().alias("_row"), host.alias("host"), F.explode(keys).alias("line"))
     # Sums are formed inside each task first, so a line with very many rows is no burden.
     frequent = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders"))
                 .where(F.col("holders") > most).select("host", "line"))
-    return lines.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("common"))
+    return lines.join(frequent, ["host", "line"]).groupBy("_row").agg(F.collect_set("line").alias("_common"))
+
+
+def row_key() -> Column:
+    """A hash of what decides about a row's common lines, so that null and repeated ids do no harm."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
+def without_common(text: Column) -> Column:
+    """A text without the lines whose keys are in ``_common``; other lines stay as they are."""
+    return F.when(F.col("_common").isNull(), text).otherwise(F.array_join(F.filter(
+        F.split(text, "\n"), lambda line: ~F.array_contains("_common", F.xxhash64(F.lower(without(line, SPACES))))), "\n"))
 
 
 def remove_common_lines(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataFrame:
-    """``documents`` without the lines that are common on their host; other lines stay as they are."""
-    kept = F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
-        F.split("text", "\n"),
-        lambda line: ~F.array_contains("common", F.xxhash64(F.lower(without(line, SPACES))))), "\n"))
-    return (documents.drop("common").join(common_lines(documents, most), "doc_id", "left")
-            .withColumn("text", kept).select(*[c for c in documents.columns if c != "common"]))
+    """``documents`` without the lines that are common on their host; all other columns stay."""
+    return (documents.withColumn("_row", row_key()).join(common_lines(documents, most), "_row", "left")
+            .withColumn("text", without_common(F.col("text"))).select(*documents.columns))
 
 
-def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of every document, whether it fails the rules on them, and whether it is kept."""
-    documents = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text", "source")
+def apply_rules(documents: DataFrame, most: int = LINE_DOCUMENTS) -> DataFrame:
+    """Remove common lines, measure what is left and what repeats, and decide on every document.
+
+    Returns ``doc_id``, ``clean_text`` (without common lines; null for a null text), the counts of
+    ``text_measures``, ``common_chars`` (characters lost with common lines, white space not counted),
+    ``base_failed`` and ``kept``. A document is kept if it passes the rules on its counts and is not
+    depleted. One row for every input row; input columns other than the three used are not carried along.
+    """
+    # Each line's key and length travel in place of the text, which is only read again for ``clean_text``.
     sizes = F.transform(plain_lines(F.col("text")), lambda line: F.struct(
         F.xxhash64(line).alias("key"), F.length(line).alias("chars")))
-    measured = text_measures(documents).withColumn("lines", sizes).drop("text", "source")
-    lost = F.when(F.col("common").isNull(), F.lit(0)).otherwise(F.aggregate(
-        "lines", F.lit(0), lambda total, line: total + F.when(
-            F.array_contains("common", line["key"]), line["chars"]).otherwise(0)))
-    return (measured.join(common_lines(documents), "doc_id", "left")
-            .withColumn("common_chars", lost.cast("long"))
+    measured = text_measures(documents.select("doc_id", "text", "source")).withColumns({"_row": row_key(), "_lines": sizes})
+    lost = F.when(F.col("_common").isNull(), F.lit(0)).otherwise(F.aggregate(
+        "_lines", F.lit(0), lambda total, line: total + F.when(
+            F.array_contains("_common", line["key"]), line["chars"]).otherwise(0)))
+    return (measured.join(common_lines(documents, most), "_row", "left")
+            .withColumns({"clean_text": without_common(F.col("text")), "common_chars": lost.cast("long")})
             .withColumn("kept", ~F.col("base_failed") & (F.col("common_chars") <= MAX_COMMON_SHARE * F.col("word_chars")))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept", "common_chars"))
+            .select("doc_id", "clean_text", *COUNTS, "base_failed", "kept", "common_chars"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document, whether it fails the rules on them, and whether it is kept."""
+    return apply_rules(spark.read.parquet(table_path(tables_dir, "documents"))).drop("clean_text")

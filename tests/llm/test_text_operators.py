@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import zlib
 from collections import Counter
@@ -108,6 +109,31 @@ def test_counts_inside_documents(documents, texts):
             len(w), len(repeated), len(lines) - len(set(lines)), sum(len(x.decode()) for x in w))
 
 
+def test_rules_remove_common_lines_and_decide(documents, texts):
+    most, hosts = 1, {r["doc_id"]: r["source"] or "" for r in documents.collect()}
+    plain = lambda line: "".join(line.translate({c: None for c in b" \t\x0b\x0c\r"})).lower()
+    holders = Counter((hosts[i], line) for i, text in texts.items() for line in {plain(x) for x in text.split("\n")} - {""})
+    got = by_id(rules.apply_rules(documents, most))
+    assert len(got) == len(texts) and {r["kept"] for r in got.values()} == {True, False}
+    for i, row in got.items():
+        lines = texts[i].split("\n")
+        common = [line for line in lines if holders[hosts[i], plain(line)] > most]
+        lost, chars = sum(len(plain(line)) for line in common), sum(len(x.decode()) for x in words_of(texts[i]))
+        failed = row["n_words"] < 20 or 100 * row["n_repeat_words"] > 30 * row["n_words"]
+        assert (row["clean_text"] or "") == "\n".join(line for line in lines if line not in common)
+        assert (row["n_symbols"], row["common_chars"], row["base_failed"], row["kept"]) == (
+            sum(texts[i].count(c) for c in "#*$%&|<>"), lost, failed, not failed and 2 * lost <= chars)
+
+
+def test_rules_with_repeated_and_missing_ids(spark):
+    # Made-up pages: a menu that 12 rows share; ids are missing or the same.
+    rows = [(None if i % 2 else 1, f"Home | About\nown line {i}", "a", "mine") for i in range(12)] + [(None, None, None, "mine")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, common string")
+    assert sorted(r["clean_text"] or "" for r in rules.apply_rules(frame).collect()) == sorted(
+        ["", *[f"own line {i}" for i in range(12)]])
+    assert {r["common"] for r in rules.remove_common_lines(frame).collect()} == {"mine"}
+
+
 def test_lines_common_on_a_host_are_removed(spark):
     rows = [(i, f"Home | About\nown line {i}", "a" if i < 20 else "b") for i in range(25)]
     cleaned = by_id(rules.remove_common_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")))
@@ -203,6 +229,32 @@ def test_winnowing_chooses_the_rightmost_smallest_hash(documents):
         assert row["like"] == 1.0 and (steps > 0).all() and (steps <= fingerprints.WINDOW_GRAMS).all()
 
 
+def test_fingerprints_hold_the_smallest_hash_of_each_window(spark, documents, texts):
+    """Compared with plain Python over the hashes of all grams, taken one gram at a time."""
+    F = fingerprints.F
+    grams = documents.select("doc_id", fingerprints.runs(fingerprints.hashed(fingerprints.words_of(
+        documents["text"])), fingerprints.GRAM_WORDS).alias("grams"), fingerprints.fingerprint(documents["text"]).alias("own"))
+    for row in grams.withColumn("at", fingerprints.positions(F.col("own"))).collect():
+        found, hashes = set(), [h >> 27 for h in row["grams"]]
+        for k in range(max(len(hashes) - fingerprints.WINDOW_GRAMS + 1, min(len(hashes), 1))):
+            window = range(k, min(k + fingerprints.WINDOW_GRAMS, len(hashes)))
+            found.add(min(window, key=lambda at: (hashes[at], -at)))
+        assert row["at"] == sorted(found)
+        assert len(hashes) == max(len(words_of(texts[row["doc_id"]])) - 4, min(len(words_of(texts[row["doc_id"]])), 1))
+
+
+def test_edited_texts_take_their_end_from_the_next_document(spark, documents, texts, scratch):
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    got, ids = by_id(fingerprints.document_fingerprints(spark, scratch)), sorted(texts, reverse=True)
+    assert len(got) == len(ids)
+    for i, following in zip(ids, ids[1:] + ids[:1]):
+        half = len(texts[i]) // 2
+        edited = texts[i][:len(texts[i]) - half] + texts[following][:half]
+        assert got[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and got[i]["n_chars"] == len(texts[i])
+        own, other = ({int(x) >> 27 for x in got[k]["fingerprint"].split()} for k in (i, following))
+        assert got[i]["near_next"] == pytest.approx(len(own & other) / len(own | other) if own | other else 1.0)
+
+
 def test_licences_are_found_inside_texts(spark):
     rows = [(1, "Some words\nReleased under the MIT license\nmore"), (2, "a licence to kill"), (3, None), (4, licenses.TEMPLATES[5][1])]
     found = by_id(licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
