@@ -330,8 +330,7 @@ def territory_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A refresh that a gate stops writes no page and raises the gate's error.
     """
-    run = refresh_inputs(read_sales(spark, tables_dir), read_targets(spark, tables_dir), read_access(spark, tables_dir),
-                         work_dir(spark, "refresh"), pages_per_territory=True)
+    run = run_refresh(spark, tables_dir, work_dir(spark, "refresh"), pages_per_territory=True)
     return spark.read.parquet(run.path("territories")).select(*territories.FIGURES)
 
 

@@ -103,14 +103,16 @@ def about_page(started: dt.datetime, accounting: DataFrame, reconciliation: Data
 
 
 def run_refresh(spark: SparkSession, tables_dir: str, publish_root: str,
-                tolerance: float = 0.05, single_file_extract: bool = False) -> Publication:
+                tolerance: float = 0.05, single_file_extract: bool = False,
+                pages_per_territory: bool = False) -> Publication:
     """Refresh from the Parquet tables in ``tables_dir``; see ``refresh_inputs``."""
     return refresh_inputs(read_sales(spark, tables_dir), read_targets(spark, tables_dir),
-                          read_access(spark, tables_dir), publish_root, tolerance, single_file_extract)
+                          read_access(spark, tables_dir), publish_root, tolerance, single_file_extract, pages_per_territory)
 
 
 def run_refresh_from_csv(spark: SparkSession, sales_csv: str, targets_csv: str, access_csv: str, publish_root: str,
-                         tolerance: float = 0.05, single_file_extract: bool = False) -> Publication:
+                         tolerance: float = 0.05, single_file_extract: bool = False,
+                         pages_per_territory: bool = False) -> Publication:
     """Refresh from three headed CSV inputs; see ``refresh_inputs``.
 
     Columns are found by name. The typed rows are stored before anything else, so each file is parsed
@@ -122,7 +124,7 @@ def run_refresh_from_csv(spark: SparkSession, sales_csv: str, targets_csv: str,
             csv_files.read_csv_table(spark, path, columns, multi_line=True), os.path.join(loaded, name))
         for name, path, columns in [("sales", sales_csv, SALES_COLUMNS), ("targets", targets_csv, TARGET_COLUMNS),
                                     ("access", access_csv, ACCESS_COLUMNS)]])
-    return refresh_inputs(sales, targets, access, publish_root, tolerance, single_file_extract)
+    return refresh_inputs(sales, targets, access, publish_root, tolerance, single_file_extract, pages_per_territory)
 
 
 def refresh_inputs(raw: DataFrame, targets: DataFrame, access: DataFrame, publish_root: str,
@@ -236,6 +238,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tolerance", type=float, default=0.05, help="reconciliation tolerance")
     parser.add_argument("--single-file-extract", action="store_true",
                         help="write the CSV extract as one file (small facts only)")
+    parser.add_argument("--territory-pages", action="store_true", help="write a report page for each territory too")
     parser.add_argument("--shuffle-partitions", type=int, default=None,
                         help="partitions of the largest shuffle (staging); adaptive execution "
                              "coalesces smaller ones (about staged bytes / 200 MB)")
@@ -243,7 +246,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session("metricgate-refresh", shuffle_partitions=args.shuffle_partitions)
     try:
-        options = args.publish, args.tolerance, args.single_file_extract
+        options = args.publish, args.tolerance, args.single_file_extract, args.territory_pages
         run = run_refresh_from_csv(spark, *args.csv, *options) if args.csv else run_refresh(spark, args.tables, *options)
     except QualityGateError as error:
         print(f"refresh stopped: {error}", file=sys.stderr)
