@@ -4,10 +4,13 @@ The Jaccard distance of two sets obeys the triangle inequality. Sizes bound it
 from below, so documents are first dealt into regions by size, and those near a
 border go into the next region as well. Inside a region two linked sets differ
 in at most D elements; if the hash space is cut into more than D parts, they are
-equal in one of them. Sets with an equal part form a cluster, which links stay
-inside (``least_elements`` states how surely). In a cluster, one document after another becomes a pivot: its
-distance to all others yields its links, and documents that are reached become
-the next pivots, until no document is left outside. Equal sets are joined once.
+equal in one of them (``least_elements`` states how surely). Unrelated documents
+share parts as well, by common phrases. So each set has a sketch: two sketches
+differ in no more bits than their sets differ in elements, which rules out nearly
+all unrelated pairs and no link. The pairs that remain form clusters. In a cluster,
+one document after another becomes a pivot: its distance to all others yields its
+links, and documents that are reached become the next pivots, until no document is
+left outside. Equal sets are joined once.
 
 A large cluster is dealt over many tasks. All its documents are compared with a few
 pivots first; then those outside the largest component found so far are compared
@@ -21,7 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricgate.llm.words import mix, owners, shingles, text_chunks, text_hashes
@@ -39,6 +43,8 @@ _EXPECTED_PARTS = 12
 # Documents and shingles that one task compares at a time, about; larger clusters are dealt over several.
 _TASK_DOCUMENTS = 1_000
 _TASK_SHINGLES = 2_000_000
+# Sketches that one task compares, about; larger groups are dealt over several.
+_TASK_SKETCHES = 10_000
 # Pivots that all documents of a large cluster are compared with first.
 _FIRST_PIVOTS = 32
 # Links that one task connects by itself; more are connected in rounds over all tasks.
@@ -117,8 +123,22 @@ def part_keys(hashes: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.
     return owner[order], key[order]
 
 
+def sketches(hashes: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """For each set, two bits or more an element: each tells whether an odd number of elements fell on it.
+
+    Their number is a power of two, so that a longer sketch can be folded to the length of a shorter one.
+    """
+    sizes = np.diff(starts)
+    bits = 64 << np.ceil(np.log2(np.maximum(sizes, 32) / 32)).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(bits)])
+    at = np.repeat(ends[:-1], sizes) + (mix(hashes) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(at, minlength=ends[-1]).astype(np.uint8) & 1
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [
+        None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(np.packbits(odd))])
+
+
 def set_digests(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a hash of the whole set, null if empty) and the keys of its parts."""
+    """``doc_id``, ``n_shingles``, ``node`` (a hash of the whole set, null if empty), the keys of its parts and its sketch."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_chunks(batch):
@@ -131,11 +151,12 @@ def set_digests(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"), "n_shingles": pa.array(sizes),
                     "node": pa.array(node, mask=sizes == 0),
-                    "keys": pa.ListArray.from_arrays(pa.array(bounds), pa.array(key.view(np.int64)))})
+                    "keys": pa.ListArray.from_arrays(pa.array(bounds), pa.array(key.view(np.int64))),
+                    "sketch": sketches(hashes, starts)})
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        digest, f"doc_id {id_type}, n_shingles long, node long, keys array<bigint>")
+        digest, f"doc_id {id_type}, n_shingles long, node long, keys array<bigint>, sketch binary")
 
 
 def least_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,6 +207,73 @@ def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": node[node != cluster], "cluster": cluster[node != cluster]})
 
 
+def folded(sketch: pa.Array, rows: np.ndarray, width: int) -> np.ndarray:
+    """The sketches of ``rows``, each folded to ``width`` bytes, as 64-bit words."""
+    _, ends, data = sketch.buffers()
+    ends = np.frombuffer(ends, np.int32, len(sketch) + 1, 4 * sketch.offset).astype(np.int64)
+    data, widths, out = np.frombuffer(data, np.uint8), np.diff(ends)[rows], np.empty((len(rows), width), np.uint8)
+    for own in np.unique(widths):
+        some = np.flatnonzero(widths == own)
+        parts = data[ends[rows[some], None] + np.arange(own)].reshape(len(some), -1, width)
+        out[some] = np.bitwise_xor.reduce(parts, axis=1)
+    return out.view(np.uint64)
+
+
+def sketch_components(group: np.ndarray, sizes: np.ndarray, sketch: pa.Array, percent: int) -> np.ndarray:
+    """For each row, the first row of its group that pairs which may be linked lead to; ``group`` is sorted."""
+    edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
+    members, component = np.diff(edges), np.arange(len(group))
+    widths = np.minimum.reduceat(np.asarray(pc.binary_length(sketch)), edges[:-1])
+    for width in np.unique(widths):
+        rows = np.flatnonzero(np.repeat(widths == width, members))
+        bits, size, of = folded(sketch, rows, int(width)), sizes[rows], group[rows]
+        end = np.searchsorted(of, of, side="right")
+        root, left, step = np.arange(len(rows)), np.arange(len(rows)), 0
+        # Each row with the next of its group, then with the one after that, and so on.
+        while True:
+            step += 1
+            left = left[left + step < end[left]]
+            if not len(left):
+                break
+            one = left[root[left] != root[left + step]]
+            other = one + step
+            differ = np.bitwise_count(bits[one] ^ bits[other]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * (size[one] + size[other])
+            if near.any():
+                ends, least = least_connected(root[one[near]], root[other[near]])
+                lower = np.arange(len(rows))
+                lower[ends] = least
+                root = lower[root]
+        component[rows] = rows[root]
+    return component
+
+
+def possible_links(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` > ``b`` that connect all ``nodes`` which have a key in common and may be linked by their sketches."""
+    same = Window.partitionBy("key")
+    # Nodes that have many keys in common make one group, named by a hash of its members.
+    groups = store_table(nodes.select("node", F.explode("keys").alias("key")).select(
+        "node", F.bit_xor(F.xxhash64("node")).over(same).alias("group"), F.count(F.lit(1)).over(same).alias("members"))
+        .where("members > 1").distinct(), work_dir(nodes.sparkSession, "groups"))
+    # A large group is cut into parts, and each two parts of it meet in a task.
+    last = (F.col("members") / _TASK_SKETCHES).cast("int")
+    tasks = (groups.agg(F.sum(last + 1)).first()[0] or 0) // _TASK_SKETCHES + 1
+    own = F.pmod(F.xxhash64("node", F.lit(1)), last + 1).cast("int")
+    dealt = groups.select("node", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other")).select(
+        "node", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("group").combine_chunks()
+        node = np.asarray(table.column("node"))
+        first = node[sketch_components(np.asarray(table.column("group")), np.asarray(table.column("size")),
+                                       table.column("sketch").combine_chunks(), percent)]
+        differ = first != node
+        return pa.table({"a": np.maximum(node, first)[differ], "b": np.minimum(node, first)[differ]})
+
+    return (dealt.join(nodes.select("node", "size", "sketch"), "node").withColumn("task", F.pmod("group", F.lit(tasks)))
+            .groupBy("task").applyInArrow(compare, "a long, b long"))
+
+
 def pivot_components(hashes: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
     """For each set the index of the first set of its component, by links of at least ``percent``."""
     count = len(starts) - 1
@@ -296,13 +384,11 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     digests = store_table(set_digests(documents, words, percent), work_dir(spark, "shingles"))
     # Copies are one node from here on.
     nodes = store_table(digests.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.first("keys").alias("keys")),
-        work_dir(spark, "nodes"))
-    keys = nodes.select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    clusters = connected(keys.join(shared, "key").where("node > b").select(F.col("node").alias("a"), "b"))
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.first("keys").alias("keys"),
+        F.first("sketch").alias("sketch")), work_dir(spark, "nodes"))
+    clusters = connected(possible_links(nodes, percent))
     clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
-    chosen = store_table(clusters.join(nodes.drop("keys"), "node"), work_dir(spark, "clustered"))
+    chosen = store_table(clusters.join(nodes.drop("keys", "sketch"), "node"), work_dir(spark, "clustered"))
     count = chosen.count()
     slices = F.greatest(F.count(F.lit(1)) / _TASK_DOCUMENTS, F.sum("size") / _TASK_SHINGLES).cast("int") + 1
     large = chosen.groupBy("cluster").agg(slices.alias("slices")).where("slices > 1")

@@ -54,7 +54,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndar
     return pieces.take(pa.array(np.arange(0, 2 * len(begins), 2))), np.searchsorted(begins, edges)
 
 
-def text_chunks(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def text_chunks(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``size`` bytes of text each, to bound memory; a longer text is a slice alone."""
     filled = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64))
     start = 0
