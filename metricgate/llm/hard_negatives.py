@@ -258,7 +258,8 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
         packed = anchors.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).alias("block")).agg(
             F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
         dealt = packed.select("*", F.explode(F.sequence(F.lit(0), F.lit(spans - 1))).alias("span"))
-        return dealt.join(forest.repartition(spans, "span"), "span").mapInArrow(
+        # The anchors are there once for every span: a broadcast of them would grow with the square of the table.
+        return dealt.hint("merge").join(forest.repartition(spans, "span"), "span").mapInArrow(
             _search(wanted, negatives, low, high), _FOUND)
 
     def ranked(found: DataFrame, keys: list[str], most: int) -> DataFrame:

@@ -64,3 +64,10 @@ def test_tables_without_rows_or_anchors(spark):
     assert mine_hard_negatives(table.limit(0), table["vec_id"] == 1).count() == 0
     assert mine_hard_negatives(table, table["vec_id"] == 2).count() == 0
     assert mine_hard_negatives(table, table["vec_id"] == 1).count() == 0
+
+
+def test_anchors_are_not_broadcast_for_every_span(spark, capsys):
+    table = spark.createDataFrame(made_up_vectors(1), "vec_id long, embedding array<double>, label int")
+    found = mine_hard_negatives(table, table["vec_id"] % 10 == 0)
+    found.explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
