@@ -6,10 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from metricgate.operators import measures, quality, staging
 from metricgate.sources.tables import ddl, RAW_SALES_COLUMNS
-from metricgate.streaming import sales_stream as ss
+from metricgate.streaming import batches, sales_stream as ss
 from metricgate.streaming.batches import read_batch_table
 from tests.helpers import normalized
 
@@ -89,6 +90,26 @@ def test_daily_stream_matches_batch(spark, scratch, landed):
     assert normalized(ss.read_kpi_daily(spark, out).collect()) == normalized(expected.collect())
 
 
+@pytest.mark.parametrize("start", [
+    ss.start_kpi_daily_stream])
+def test_copies_are_found_without_a_state_store(spark, scratch, landed, start):
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+    start(_source(spark, landed[0]), out, checkpoint).awaitTermination()
+    assert os.path.isdir(os.path.join(checkpoint, "commits")) and not os.path.exists(os.path.join(checkpoint, "state"))
+
+
+@pytest.mark.parametrize("few", [0, 2_000_000])
+def test_only_new_rows_are_stored(spark, scratch, monkeypatch, few):
+    monkeypatch.setattr(batches, "FEW_ROWS", few)
+    stored = []
+    for n, values in enumerate([[(1, None), (1, None), (2, "a")], [(1, None), (2, "a"), (2, "b"), (3, "a")], [(3, "a")]]):
+        rows = spark.createDataFrame(values, "k int, v string")
+        new = batches.write_new_rows(rows, scratch, "t", n, "a0", "part", F.concat(F.lit("p"), "k"))
+        stored.append(sorted((r["k"], r["v"] or "") for r in new.collect()))
+        batches.commit_batch(spark, scratch, n, "a0")
+    assert stored == [[(1, ""), (2, "a")], [(2, "b"), (3, "a")], []]
+
+
 def test_quality_report_is_right_after_every_batch(spark, scratch):
     landing, out, checkpoint = (os.path.join(scratch, name) for name in ("landing", "counts", "checkpoint"))
     targets = spark.createDataFrame(TARGETS, "Month string, Region string, Department string, RevenueTarget double")
