@@ -91,7 +91,7 @@ def test_daily_stream_matches_batch(spark, scratch, landed):
 
 
 @pytest.mark.parametrize("start", [
-    ss.start_kpi_daily_stream, ss.start_quality_counts_stream])
+    ss.start_kpi_daily_stream, ss.start_quality_counts_stream, ss.start_closed_books_stream])
 def test_copies_are_found_without_a_state_store(spark, scratch, landed, start):
     out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
     start(_source(spark, landed[0]), out, checkpoint).awaitTermination()
