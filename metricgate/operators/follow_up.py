@@ -7,8 +7,6 @@ must provide the targets that are missing.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +14,8 @@ from metricgate.functions.numeric import exact_sum, round_half_away
 from metricgate.functions.text import trim_spaces
 from metricgate.operators import measures, staging
 from metricgate.operators.single_rows import with_each_row
-from metricgate.sources.tables import CELL_KEYS, DAY_KEYS
+from metricgate.sources.tables import CELL_KEYS, DAY_KEYS, UNIT_KEYS
 
-UNIT_KEYS = ["Region", "Department"]
 # Who must resolve a faulty delivery, by its reason. The last two reasons are of rows that
 # are neither staged nor quarantined.
 ISSUE_OWNERS = {
@@ -54,24 +51,21 @@ def issue_log(raw: DataFrame) -> DataFrame:
 
     ``resolved_at`` is the earliest arrival of a valid row for the same day,
     territory and unit; deliveries that lack one of the three stay open, since
-    no row can be said to replace them. All rows of a key are summed up in one
-    grouping, faulty and valid ones together.
+    no row can be said to replace them. Faulty rows are few, so their keys pick
+    the valid rows to be summed up: a task keeps the faulty keys in memory,
+    while the valid rows stream past them.
     """
     reason = F.coalesce(staging.rejection_reason(), F.when(F.col("Revenue").isNull(), "missing Revenue")
                         .when(F.col("Orders").isNull(), "missing Orders"))
-    rows = raw.select("OrderDate", *[trim_spaces(name).alias(name) for name in UNIT_KEYS], "LoadedAt",
-                      reason.alias("_reason"), staging.keep_predicate().alias("_valid"))
-    counts = rows.groupBy(*DAY_KEYS).agg(
-        F.min(F.when(F.col("_valid"), F.col("LoadedAt"))).alias("_resolved"),
-        F.array(*[F.struct(
-            F.lit(name).alias("Reason"), F.lit(owner).alias("owner"),
-            F.count_if(F.col("_reason") == name).alias("faulty_rows"),
-            F.min(F.when(F.col("_reason") == name, F.col("LoadedAt"))).alias("opened_at"))
-            for name, owner in ISSUE_OWNERS.items()]).alias("_issues"))
-    known = reduce(lambda a, b: a & b, [F.col(name).isNotNull() for name in DAY_KEYS])
-    issues = counts.select(*DAY_KEYS, F.when(known, F.col("_resolved")).alias("resolved_at"), F.inline("_issues"))
-    return issues.where("faulty_rows > 0").select(
-        *DAY_KEYS, "Reason", "owner", "faulty_rows", "opened_at", "resolved_at")
+    keys = ["OrderDate", *[trim_spaces(name).alias(name) for name in UNIT_KEYS]]
+    issues = raw.select(*keys, "LoadedAt", reason.alias("Reason")).where("Reason IS NOT NULL").groupBy(*DAY_KEYS, "Reason").agg(
+        F.count(F.lit(1)).alias("faulty_rows"), F.min("LoadedAt").alias("opened_at"))
+    faulty_keys = issues.select(*DAY_KEYS).distinct().hint("shuffle_hash")
+    resolved = staging.filter_valid_rows(raw).select(*keys, "LoadedAt").join(faulty_keys, DAY_KEYS, "left_semi").groupBy(
+        *DAY_KEYS).agg(F.min("LoadedAt").alias("resolved_at"))
+    owners = F.create_map(*[F.lit(text) for pair in ISSUE_OWNERS.items() for text in pair])
+    return issues.join(resolved, DAY_KEYS, "left").select(
+        *DAY_KEYS, "Reason", owners[F.col("Reason")].alias("owner"), "faulty_rows", "opened_at", "resolved_at")
 
 
 def managed_territories(access: DataFrame) -> DataFrame:

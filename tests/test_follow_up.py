@@ -49,6 +49,23 @@ def test_every_faulty_row_is_in_one_issue(spark, odd):
     assert all(r["resolved_at"] is None for r in rows if None in (r["OrderDate"], r["Region"], r["Department"]))
 
 
+def test_only_valid_rows_of_faulty_days_are_summed_up(spark):
+    # Made-up deliveries: a day with two faults and two later valid rows, one without a unit, and one without faults.
+    first, later, last = (LANDED + dt.timedelta(days=n) for n in range(3))
+    day = dt.date(2026, 4, 1)
+    rows = [(day, " West", "Retail", -1.0, None, 1, "POS", later), (day, "West", "Retail", None, None, 1, "POS", first),
+            (day, "West ", "Retail", 5.0, None, 1, "POS", last), (day, "West", "Retail", 6.0, None, 1, "POS", later),
+            (day, "West", None, 1.0, None, -1, "POS", first), (day, "West", None, 1.0, None, 1, "POS", first),
+            (day, "East", "Retail", 1.0, None, 1, "POS", first)]
+    log = follow_up.issue_log(spark.createDataFrame(rows, ddl(RAW_SALES_COLUMNS)))
+    got = normalized(log.select("Region", "Department", "Reason", "owner", "faulty_rows", "opened_at", "resolved_at").collect())
+    assert got == normalized([("West", "Retail", "negative Revenue", "Finance", 1, later, later),
+                              ("West", "Retail", "missing Revenue", "Finance", 1, first, later),
+                              ("West", None, "negative Orders", "Sales Operations", 1, first, None)])
+    # The join that picks the valid rows keeps the faulty keys in memory and comes before the grouping.
+    assert "ShuffledHashJoin" in log._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecasts_see_earlier_months_only(spark):
     # A made-up series with a missing month and large amounts.
     months, revenue = [1, 2, 4, 5, 9, 12], [9.1e9, 1.2e3, 7.7e9, 0.0, 5e9, 3.3e9]
