@@ -19,6 +19,10 @@ _HEAD = (
 )
 
 
+# So many pages, at most on average, are written by one task: each is a file of its own, which takes longer than its text.
+PAGES_PER_TASK = 200
+
+
 def _literal(text: Column) -> Column:
     """Any text as HTML that shows it unchanged; a bare carriage return would be read as a line feed."""
     return F.replace(escape_html(text), F.lit("\r"), F.lit("&#13;"))
@@ -78,5 +82,12 @@ def territory_html(figures: DataFrame, fact: DataFrame, report: DataFrame, refre
 
 def write_territory_pages(figures: DataFrame, fact: DataFrame, report: DataFrame, refreshed: dt.datetime, path: str,
                           tolerance: float = 0.05) -> None:
-    """Write each territory's page into the folder ``page=<its page>`` under a new ``path``."""
-    territory_html(figures, fact, report, refreshed, tolerance).write.mode("errorifexists").partitionBy("page").text(path)
+    """Write each territory's page into the folder ``page=<its page>`` under a new ``path``.
+
+    Tasks move their finished pages into place themselves, not one after another when all are done. A run
+    that fails may leave some pages there, as it may leave other tables; readers see completed runs only.
+    """
+    pages = territory_html(figures, fact, report, refreshed, tolerance)
+    tasks = 1 + figures.count() // PAGES_PER_TASK
+    (pages.repartition(tasks, "page").write.mode("errorifexists").partitionBy("page")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").text(path))

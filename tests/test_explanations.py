@@ -14,6 +14,7 @@ from metricgate.operators import adjustments, analysis, staging, target_care
 from metricgate.operators.quality import QualityGateError
 from metricgate.plans import jobs
 from metricgate.plans.refresh import refresh_inputs
+from metricgate.sources import territory_pages
 from metricgate.sources.tables import (ACCESS_COLUMNS, RAW_SALES_COLUMNS, SALES_COLUMNS, SALES_NAMES, TARGET_COLUMNS,
                                        ddl, read_drops, read_targets)
 from tests.helpers import normalized
@@ -123,6 +124,15 @@ def test_each_territory_has_a_page_that_shows_its_name(spark, scratch):
         assert part in west, part
 
 
+def test_pages_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(territory_pages, "PAGES_PER_TASK", 2)
+    names = [f"Area {n}" for n in range(12)]
+    run = refresh_inputs(*_refresh_inputs(spark, names), scratch, pages_per_territory=True)
+    # The refresh's made-up row without a date belongs to a territory without fact rows, so it has no page.
+    files = glob.glob(os.path.join(run.path("territory_pages"), "page=*", "*.txt"))
+    assert len(files) == len(names) and len({os.path.basename(f) for f in files}) > 1
+
+
 def test_a_stopped_refresh_writes_no_pages(spark, scratch):
     with pytest.raises(QualityGateError):
         refresh_inputs(*_refresh_inputs(spark, NAMES), scratch, pages_per_territory=True)
