@@ -39,7 +39,7 @@ from metricgate.operators.quality import QualityGateError
 from metricgate.operators.single_rows import side_by_side
 from metricgate.session import build_session, work_dir
 from metricgate.sources import csv_files, sinks, territory_pages
-from metricgate.sources.tables import (ACCESS_COLUMNS, SALES_COLUMNS, TARGET_COLUMNS, read_access, read_sales,
+from metricgate.sources.tables import (ACCESS_COLUMNS, SALES_COLUMNS, TARGET_COLUMNS, UNIT_KEYS, read_access, read_sales,
                                        read_targets, store_table)
 
 LOG_SCHEMA = (
@@ -144,10 +144,11 @@ def refresh_inputs(raw: DataFrame, targets: DataFrame, access: DataFrame, publis
     null_dropped = ~staging.keep_predicate() & staging.rejection_reason().isNull()
 
     # Secured reads of this publication use the access map as it was at refresh time.
+    # The fact and the checks on its cells group the staged rows by unit, so those of a unit are stored together.
     _, rejected, staged = together(
         lambda: store_table(access, run.path("access")),
         lambda: store_table(staging.quarantine_rows(raw), run.path("quarantine")),
-        lambda: store_table(staging.stage_deduplicate(raw), run.path("staged")))
+        lambda: store_table(staging.stage_deduplicate(raw, keep_together=UNIT_KEYS), run.path("staged")))
     counts, fact = together(
         lambda: store_table(quality.check_counts(raw, staged, targets,
                                                  raw_extras={"raw_rows": F.lit(True),

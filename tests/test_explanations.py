@@ -9,6 +9,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from metricgate.operators import adjustments, analysis, staging, target_care
 from metricgate.operators.quality import QualityGateError
@@ -16,7 +17,7 @@ from metricgate.plans import jobs
 from metricgate.plans.refresh import refresh_inputs
 from metricgate.sources import territory_pages
 from metricgate.sources.tables import (ACCESS_COLUMNS, RAW_SALES_COLUMNS, SALES_COLUMNS, SALES_NAMES, TARGET_COLUMNS,
-                                       ddl, read_drops, read_targets)
+                                       UNIT_KEYS, ddl, read_drops, read_targets)
 from tests.helpers import normalized
 
 DAY, LANDED = dt.date(2026, 3, 2), dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -137,3 +138,15 @@ def test_a_stopped_refresh_writes_no_pages(spark, scratch):
     with pytest.raises(QualityGateError):
         refresh_inputs(*_refresh_inputs(spark, NAMES), scratch, pages_per_territory=True)
     assert not glob.glob(os.path.join(scratch, "runs", "*", "territory_pages"))
+
+
+def test_a_refresh_stores_the_rows_of_a_unit_together(spark, scratch):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        run = refresh_inputs(*_refresh_inputs(spark, [f"Area {n}" for n in range(12)]), scratch)
+    finally:
+        spark.conf.set(merging, "true")
+    files = spark.read.parquet(run.path("staged")).withColumn("file", F.input_file_name())
+    assert files.select("file").distinct().count() > 1
+    assert files.groupBy(*UNIT_KEYS).agg(F.count_distinct("file").alias("files")).where("files > 1").isEmpty()
